@@ -19,14 +19,14 @@ def is_live(now: dt.datetime):
     return F.col("expires_at").isNull() | (F.col("expires_at") >= F.lit(now))
 
 
-def link_token(payment_id, now: dt.datetime, secret: str):
+def link_token(payment_id, issued_at, secret: str):
     """A token that is hard to guess but stable under retries of one issue:
     SHA-256 of the charge id, the issue time and a caller secret."""
-    return F.sha2(F.concat_ws("|", payment_id.cast("string"), F.lit(now.isoformat()),
+    return F.sha2(F.concat_ws("|", payment_id.cast("string"), issued_at.cast("string"),
                               F.lit(secret)), 256)
 
 
-def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime, base_url: str,
+def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, base_url: str,
                 secret: str, link_high: int | None = None) -> DataFrame:
     """One new link row per target charge.
 
@@ -34,7 +34,10 @@ def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime, base_url
     ``invoice_url``, ``charge_id``, ``pix_copy_paste``.  An existing link of
     the charge (the highest id) keeps its id and created_at; otherwise a new id
     is assigned.  The URL is the gateway's invoice URL or ``{base}/pix/{token}``.
+    Targets may carry their own ``issued_at``; otherwise ``now`` is used.
     """
+    if "issued_at" not in targets.columns:
+        targets = targets.withColumn("issued_at", F.lit(now).cast("timestamp_ntz"))
     for c in ("invoice_url", "charge_id", "pix_copy_paste"):
         if c not in targets.columns:
             targets = targets.withColumn(c, F.lit(None).cast("string"))
@@ -45,14 +48,14 @@ def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime, base_url
         "*", F.col("_old.id").alias("link_id"), F.col("_old.created_at").alias("_created"))
     high = high_water(links) if link_high is None else link_high
     fresh = assign_ids(joined.where(F.col("_old").isNull()), ["payment_id"], high, "link_id") \
-        .withColumn("_created", F.lit(now))
+        .withColumn("_created", F.col("issued_at"))
     rows = existing.unionByName(fresh)
-    token = link_token(F.col("payment_id"), now, secret)
+    token = link_token(F.col("payment_id"), F.col("issued_at"), secret)
     return rows.select(
         "payment_id", "link_id",
         token.alias("token"),
         F.coalesce(F.col("invoice_url"), F.concat(F.lit(f"{base_url}/pix/"), token)).alias("url"),
-        (F.lit(now) + F.expr(f"INTERVAL {LINK_DAYS} DAYS")).cast("timestamp_ntz").alias("expires_at"),
+        F.timestamp_add("DAY", F.lit(LINK_DAYS), F.col("issued_at")).alias("expires_at"),
         F.col("_created").alias("created_at"),
         F.col("charge_id").alias("gateway_charge_id"),
         "pix_copy_paste")
