@@ -20,7 +20,10 @@ from receivo.operators.maintenance import RECURRING_DESCRIPTION, billing_due_dat
 # A simple well-formed address: local@domain.tld, no spaces.
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
-DOC = F.col("doc")
+
+
+def _doc() -> Column:
+    return F.col("doc")
 
 
 def first_error(*rules: tuple[str, Column]) -> Column:
@@ -33,12 +36,12 @@ def first_error(*rules: tuple[str, Column]) -> Column:
 
 
 def _len_between(name: str, lo: int, hi: int) -> Column:
-    return J.is_string(DOC, name) & F.length(J.string_value(DOC, name)).between(lo, hi)
+    return J.is_string(_doc(), name) & F.length(J.string_value(_doc(), name)).between(lo, hi)
 
 
 def _optional_text(name: str, max_len: int) -> Column:
-    return J.is_absent(DOC, name) | (J.is_string(DOC, name)
-                                     & (F.length(J.string_value(DOC, name)) <= max_len))
+    return J.is_absent(_doc(), name) | (J.is_string(_doc(), name)
+                                     & (F.length(J.string_value(_doc(), name)) <= max_len))
 
 
 def _trim_or_null(text: Column) -> Column:
@@ -47,44 +50,44 @@ def _trim_or_null(text: Column) -> Column:
 
 
 def _positive_cents(name: str) -> Column:
-    return J.cents(J.numeric_value(DOC, name))
+    return J.cents(J.numeric_value(_doc(), name))
 
 
 def _positive_integer(name: str) -> Column:
-    v = J.numeric_value(DOC, name)
+    v = J.numeric_value(_doc(), name)
     return F.when(J.is_whole(v) & (v > 0), v.try_cast("bigint"))
 
 
 def validate_customer_requests(requests: DataFrame) -> DataFrame:
     """Customer create requests with parsed fields and ``error``."""
-    email = J.string_value(DOC, "email")
-    due_text = J.string_value(DOC, "due_date")
+    email = J.string_value(_doc(), "email")
+    due_text = J.string_value(_doc(), "due_date")
     amount = _positive_cents("amount")
     error = first_error(
-        ("invalid_json", DOC.isNotNull()),
+        ("invalid_json", _doc().isNotNull()),
         ("invalid_name", _len_between("name", 1, 200)),
         ("invalid_phone", _len_between("phone", 1, 50)),
-        ("invalid_email", J.is_absent(DOC, "email")
-         | (J.is_string(DOC, "email") & ((email == "") | (email.rlike(EMAIL_PATTERN)
+        ("invalid_email", J.is_absent(_doc(), "email")
+         | (J.is_string(_doc(), "email") & ((email == "") | (email.rlike(EMAIL_PATTERN)
                                                          & (F.length(email) <= 200))))),
         ("invalid_document", _optional_text("document", 20)),
         ("invalid_notes", _optional_text("notes", 1000)),
-        ("invalid_amount", J.is_absent(DOC, "amount") | (amount > 0)),
-        ("invalid_due_date", J.is_absent(DOC, "due_date")
-         | (J.is_string(DOC, "due_date") & ((due_text == "")
+        ("invalid_amount", J.is_absent(_doc(), "amount") | (amount > 0)),
+        ("invalid_due_date", J.is_absent(_doc(), "due_date")
+         | (J.is_string(_doc(), "due_date") & ((due_text == "")
                                             | J.strict_date(due_text).isNotNull()))),
         ("invalid_description", _optional_text("description", 500)),
     )
     return requests.select(
         "seq", "received_at", error.alias("error"),
-        full_trim(J.string_value(DOC, "name")).alias("name"),
-        full_trim(J.string_value(DOC, "phone")).alias("phone"),
+        full_trim(J.string_value(_doc(), "name")).alias("name"),
+        full_trim(J.string_value(_doc(), "phone")).alias("phone"),
         _trim_or_null(email).alias("email"),
-        _trim_or_null(J.string_value(DOC, "document")).alias("document"),
-        _trim_or_null(J.string_value(DOC, "notes")).alias("notes"),
+        _trim_or_null(J.string_value(_doc(), "document")).alias("document"),
+        _trim_or_null(J.string_value(_doc(), "notes")).alias("notes"),
         amount.alias("amount"),
         J.strict_date(due_text).alias("due_date"),
-        _trim_or_null(J.string_value(DOC, "description")).alias("charge_description"))
+        _trim_or_null(J.string_value(_doc(), "description")).alias("charge_description"))
 
 
 def onboard_customers(requests: DataFrame, customer_high: int, payment_high: int) -> DataFrame:
@@ -110,12 +113,12 @@ def onboard_customers(requests: DataFrame, customer_high: int, payment_high: int
 
 def validate_payment_requests(requests: DataFrame) -> DataFrame:
     """Charge create requests with parsed fields and ``error``."""
-    due_text = J.string_value(DOC, "due_date")
+    due_text = J.string_value(_doc(), "due_date")
     error = first_error(
-        ("invalid_json", DOC.isNotNull()),
+        ("invalid_json", _doc().isNotNull()),
         ("invalid_customer_id", _positive_integer("customer_id").isNotNull()),
         ("invalid_amount", _positive_cents("amount") > 0),
-        ("invalid_due_date", J.is_string(DOC, "due_date") & J.strict_date(due_text).isNotNull()),
+        ("invalid_due_date", J.is_string(_doc(), "due_date") & J.strict_date(due_text).isNotNull()),
         ("invalid_description", _optional_text("description", 500)),
     )
     return requests.select(
@@ -123,7 +126,7 @@ def validate_payment_requests(requests: DataFrame) -> DataFrame:
         _positive_integer("customer_id").alias("customer_id"),
         _positive_cents("amount").alias("amount"),
         J.strict_date(due_text).alias("due_date"),
-        _trim_or_null(J.string_value(DOC, "description")).alias("description"))
+        _trim_or_null(J.string_value(_doc(), "description")).alias("description"))
 
 
 def split_known(rows: DataFrame, parents: DataFrame, key: str,
@@ -152,10 +155,10 @@ def append_payment_requests(requests: DataFrame, customers: DataFrame,
 
 def validate_recurrence_requests(requests: DataFrame) -> DataFrame:
     """Plan create requests with parsed fields and ``error``."""
-    dom = J.numeric_value(DOC, "day_of_month")
-    dom_ok = J.is_absent(DOC, "day_of_month") | (J.is_whole(dom) & dom.between(1, 28))
+    dom = J.numeric_value(_doc(), "day_of_month")
+    dom_ok = J.is_absent(_doc(), "day_of_month") | (J.is_whole(dom) & dom.between(1, 28))
     error = first_error(
-        ("invalid_json", DOC.isNotNull()),
+        ("invalid_json", _doc().isNotNull()),
         ("invalid_customer_id", _positive_integer("customer_id").isNotNull()),
         ("invalid_amount", _positive_cents("amount") > 0),
         ("invalid_description", _optional_text("description", 500)),
@@ -165,7 +168,7 @@ def validate_recurrence_requests(requests: DataFrame) -> DataFrame:
         "seq", "received_at", error.alias("error"),
         _positive_integer("customer_id").alias("customer_id"),
         _positive_cents("amount").alias("amount"),
-        J.string_value(DOC, "description").alias("description"),
+        J.string_value(_doc(), "description").alias("description"),
         F.coalesce(dom.try_cast("int"), F.lit(1)).alias("day_of_month"))
 
 
@@ -197,7 +200,7 @@ def import_rows(requests: DataFrame, customer_high: int) -> tuple[DataFrame, Dat
     strings; it is numbered ``i + 2`` as in the uploaded file.  A request
     without a non-empty ``rows`` array is rejected whole (line_no NULL).
     """
-    rows = F.try_variant_get(DOC, "$.rows", "array<variant>")
+    rows = F.try_variant_get(_doc(), "$.rows", "array<variant>")
     usable = F.coalesce(F.size(rows) > 0, F.lit(False))
     whole_rejects = requests.where(~usable).select(
         "seq", F.lit(None).cast("int").alias("line_no"),

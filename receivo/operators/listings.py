@@ -198,7 +198,9 @@ def _statement_charges(payments: DataFrame, customers: DataFrame, start, end,
     return p.join(contact, "customer_id")
 
 
-STATEMENT_ORDER = [F.col("due_date").desc(), F.col("id").asc()]
+def statement_order() -> list:
+    """Latest due date first, then charge id."""
+    return [F.col("due_date").desc(), F.col("id").asc()]
 
 
 def statement_rows(payments: DataFrame, customers: DataFrame, start: dt.date | None = None,
@@ -252,7 +254,7 @@ def export_payments_lines(payments: DataFrame, customers: DataFrame,
                        q(fmt.br_date(F.col("due_date"))), q(fmt.status_label(F.col("status"))),
                        q(fmt.br_date(F.col("paid_at"))), q(F.col("description")),
                        q(fmt.br_date(F.col("created_at"))))
-    body = with_position(rows.select("id", "due_date", line.alias("line")), STATEMENT_ORDER,
+    body = with_position(rows.select("id", "due_date", line.alias("line")), statement_order(),
                          name="n")
     header = payments.sparkSession.createDataFrame(
         [(1, BOM + ";".join(EXPORT_HEADER))], "line_no bigint, line string")
