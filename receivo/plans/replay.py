@@ -35,10 +35,11 @@ class ReplayResult:
     outcomes: DataFrame   # route, requests, accepted, rejected
 
 
-def _checkpointed(ledger: Ledger, purpose: str) -> Ledger:
+def _checkpointed(ledger: Ledger, purpose: str, names=LEDGER_TABLES) -> Ledger:
+    """Cut the lineage of the tables a stage changed (the others are unchanged scans)."""
     spark = ledger.payments.sparkSession
-    tables = materialize(spark, {n: getattr(ledger, n) for n in LEDGER_TABLES}, purpose)
-    return Ledger(**tables)
+    tables = materialize(spark, {n: getattr(ledger, n) for n in names}, purpose)
+    return ledger.with_tables(**tables)
 
 
 def replay_log(ledger: Ledger, api_requests: DataFrame) -> ReplayResult:
@@ -46,13 +47,16 @@ def replay_log(ledger: Ledger, api_requests: DataFrame) -> ReplayResult:
     requests = materialize(spark, {"api_requests": api_requests}, "replay-requests")
     api_requests = requests["api_requests"]
     onboarded = changes.apply_customer_onboarding(ledger, api_requests)
-    after_onboarding = _checkpointed(onboarded.ledger, "replay-onboarding")
-    imported = changes.apply_import_requests(after_onboarding, api_requests)
-    charged = changes.apply_payment_intake(_checkpointed(imported.ledger, "replay-import"),
-                                           api_requests)
-    planned = changes.apply_recurrence_intake(_checkpointed(charged.ledger, "replay-charges"),
-                                              api_requests)
-    led = _checkpointed(planned.ledger, "replay-creates")
+    imported = changes.apply_import_requests(
+        _checkpointed(onboarded.ledger, "replay-onboarding",
+                      ("customers", "payments", "pix_links")), api_requests)
+    charged = changes.apply_payment_intake(
+        _checkpointed(imported.ledger, "replay-import", ("customers",)), api_requests)
+    planned = changes.apply_recurrence_intake(
+        _checkpointed(charged.ledger, "replay-charges", ("payments", "pix_links")),
+        api_requests)
+    led = _checkpointed(planned.ledger, "replay-creates",
+                        ("recurrences", "payments", "pix_links"))
     # Updates only reach rows that existed before the log.
     patches = maintenance.customer_patch_requests(api_requests)
     status = changes.valid_status_changes(api_requests, ledger.payments)
@@ -62,7 +66,7 @@ def replay_log(ledger: Ledger, api_requests: DataFrame) -> ReplayResult:
         customers=maintenance.patch_customers(led.customers, patches),
         payments=maintenance.apply_status_changes(led.payments, status),
         recurrences=maintenance.toggle_recurrences(led.recurrences, toggles))
-    led = _checkpointed(led, "replay-updates")
+    led = _checkpointed(led, "replay-updates", ("customers", "payments", "recurrences"))
     led = led.with_tables(recurrences=maintenance.delete_recurrences(
         led.recurrences, R.target_ids(api_requests, R.DELETE_RECURRENCE)))
     led = maintenance.delete_payments(led, R.target_ids(api_requests, R.DELETE_PAYMENT)).ledger
