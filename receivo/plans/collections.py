@@ -65,10 +65,16 @@ def cycle_counts(payments: DataFrame, candidates: DataFrame, as_of: dt.date) ->
 
 
 def hourly_dunning_cycle_job(spark: SparkSession, path: str,
-                             now: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
-    """The outbox of one hourly run."""
-    result = dunning_cycle(load_ledger(spark, path), now,
-                           read_table(spark, path, "model_replies"))
+                             now: dt.datetime = D.SNAPSHOT_TIME,
+                             use_model_text: bool = False) -> DataFrame:
+    """The outbox of one hourly run.
+
+    By default every message is the template wording, which always names the
+    customer and carries the charge's live link; ``use_model_text`` prefers
+    model-written text where there is some.
+    """
+    replies = read_table(spark, path, "model_replies") if use_model_text else None
+    result = dunning_cycle(load_ledger(spark, path), now, replies)
     return result.outbox.select("payment_id", "type", "channel", "day", "customer_id",
                                 "recipient", "message")
 
