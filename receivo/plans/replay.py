@@ -1,32 +1,39 @@
 """Replay the change-request log against a snapshot.
 
-Requests are routed to their jobs and applied in an order that gives the
-same final tables as applying them one by one in seq order, because clients
-only name rows that existed before the log (new ids are assigned here):
-
-1. creates (customers, imports, charges, plans) against the snapshot's
-   customers; a create for a customer deleted in the same log is removed by
-   that delete's cascade, exactly as if it had been created first;
-2. patches of customers, status changes of charges, toggles of plans (each
-   reduced to one effect per target, highest seq first);
-3. deletes of plans, charges and customers, with their cascades.
+Requests are routed to their jobs and applied as creates, then updates, then
+deletes.  This gives the same final tables as applying them one by one in seq
+order, because a request can only name rows that existed before the log (the
+ids of rows created by the log are assigned here):
+
+* creates are checked against the snapshot's customers; a create for a
+  customer deleted in the same log is removed by that delete's cascade, as if
+  it had been created before the delete;
+* patches, status changes and toggles reach only rows of the snapshot, each
+  reduced to one effect per row (highest seq, or parity of toggles);
+* deletes cascade over the snapshot and the created rows alike.
+
+The plan is flat: the log is parsed once, all created rows get their ids in
+one pass per table (dense ranges one after another), and each final table is
+one expression over the snapshot and the created rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivo.operators import maintenance
-from receivo.plans import changes
+from receivo import schemas
+from receivo.functions import jsonfields as J
+from receivo.operators import intake, links, maintenance
+from receivo.operators.ids import high_water
+from receivo.plans import defaults as D
 from receivo.sources import requests as R
 from receivo.sources.ledger import Ledger, load_ledger, read_table
 from receivo.sources.writers import materialize
 
-LEDGER_TABLES = ("customers", "payments", "recurrences", "pix_links", "message_logs")
+NULL_TS = F.lit(None).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -35,74 +42,122 @@ class ReplayResult:
     outcomes: DataFrame   # route, requests, accepted, rejected
 
 
-def _checkpointed(ledger: Ledger, purpose: str, names=LEDGER_TABLES) -> Ledger:
-    """Cut the lineage of the tables a stage changed (the others are unchanged scans)."""
-    spark = ledger.payments.sparkSession
-    tables = materialize(spark, {n: getattr(ledger, n) for n in names}, purpose)
-    return ledger.with_tables(**tables)
+def _route(parsed: DataFrame, route: str) -> DataFrame:
+    return parsed.where(F.col("route") == route)
 
 
-def replay_log(ledger: Ledger, api_requests: DataFrame) -> ReplayResult:
+def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_URL,
+               secret: str = D.LINK_SECRET) -> ReplayResult:
     spark = ledger.payments.sparkSession
-    requests = materialize(spark, {"api_requests": api_requests}, "replay-requests")
-    api_requests = requests["api_requests"]
-    onboarded = changes.apply_customer_onboarding(ledger, api_requests)
-    imported = changes.apply_import_requests(
-        _checkpointed(onboarded.ledger, "replay-onboarding",
-                      ("customers", "payments", "pix_links")), api_requests)
-    charged = changes.apply_payment_intake(
-        _checkpointed(imported.ledger, "replay-import", ("customers",)), api_requests)
-    planned = changes.apply_recurrence_intake(
-        _checkpointed(charged.ledger, "replay-charges", ("payments", "pix_links")),
-        api_requests)
-    led = _checkpointed(planned.ledger, "replay-creates",
-                        ("recurrences", "payments", "pix_links"))
-    # Updates only reach rows that existed before the log.
+    once = (api_requests.dropDuplicates(["seq"])
+            .withColumn("doc", J.parse(F.col("body"))))
+    # The log is small next to the ledger; it is parsed and stored once.
+    parsed = materialize(spark, {"requests": once.drop("doc")}, "replay-log")["requests"] \
+        .withColumn("doc", J.parse(F.col("body")))
+    customer_high = high_water(ledger.customers)
+    payment_high = high_water(ledger.payments)
+    plan_high = high_water(ledger.recurrences)
+
+    onboarded = intake.onboard_customers(_route(parsed, R.CREATE_CUSTOMER), customer_high,
+                                         payment_high)
+    onboarded = materialize(spark, {"onboarded": onboarded}, "replay-onboarded")["onboarded"]
+    n_customers = onboarded.count()
+    n_charges = onboarded.where(F.col("payment_id").isNotNull()).count()
+    imported, import_errors = intake.import_rows(_route(parsed, R.IMPORT_CUSTOMERS),
+                                                 customer_high + n_customers)
+    charged, charge_rejects = intake.append_payment_requests(
+        _route(parsed, R.CREATE_PAYMENT), ledger.customers, payment_high + n_charges)
+    charged = materialize(spark, {"charged": charged}, "replay-charged")["charged"]
+    n_charges += charged.count()
+    planned, plan_rejects = intake.add_recurrence_requests(
+        _route(parsed, R.CREATE_RECURRENCE), ledger.customers, plan_high,
+        payment_high + n_charges)
+
+    new_customers = onboarded.select(
+        F.col("customer_id").alias("id"), "name", "phone", "email", "document", "notes",
+        F.col("received_at").alias("created_at")).unionByName(
+        imported.select(*schemas.CUSTOMER_COLUMNS))
+    new_payments = (
+        onboarded.where(F.col("payment_id").isNotNull()).select(
+            F.col("payment_id").alias("id"), "customer_id", "amount", "due_date",
+            F.lit("pending").alias("status"), "description", NULL_TS.alias("paid_at"),
+            F.lit(None).cast("bigint").alias("recurrence_id"),
+            F.col("received_at").alias("created_at"))
+        .unionByName(charged.select(
+            F.col("payment_id").alias("id"), "customer_id", "amount", "due_date", "status",
+            "description", NULL_TS.alias("paid_at"),
+            F.lit(None).cast("bigint").alias("recurrence_id"), "created_at"))
+        .unionByName(planned.select(
+            F.col("payment_id").alias("id"), "customer_id", "amount",
+            F.col("first_due_date").alias("due_date"), F.lit("pending").alias("status"),
+            F.col("charge_description").alias("description"), NULL_TS.alias("paid_at"),
+            F.col("recurrence_id").cast("bigint"), F.col("received_at").alias("created_at"))))
+    new_plans = planned.select(
+        F.col("recurrence_id").alias("id"), "customer_id", "amount", "description",
+        "day_of_month", F.lit(True).alias("active"), F.col("received_at").alias("created_at"))
+    created = materialize(spark, {"customers": new_customers, "payments": new_payments,
+                                  "recurrences": new_plans}, "replay-created")
+    issued = links.issue_links(
+        ledger.pix_links,
+        created["payments"].select(F.col("id").alias("payment_id"),
+                                   F.col("created_at").alias("issued_at")),
+        None, base_url, secret)
+
+    # Updates of snapshot rows.
     patches = maintenance.customer_patch_requests(api_requests)
-    status = changes.valid_status_changes(api_requests, ledger.payments)
-    toggles = (R.route_requests(api_requests, R.TOGGLE_RECURRENCE)
-               .where(F.col("target_id").isNotNull()).select(F.col("target_id").alias("id")))
-    led = led.with_tables(
-        customers=maintenance.patch_customers(led.customers, patches),
-        payments=maintenance.apply_status_changes(led.payments, status),
-        recurrences=maintenance.toggle_recurrences(led.recurrences, toggles))
-    led = _checkpointed(led, "replay-updates", ("customers", "payments", "recurrences"))
-    led = led.with_tables(recurrences=maintenance.delete_recurrences(
-        led.recurrences, R.target_ids(api_requests, R.DELETE_RECURRENCE)))
-    led = maintenance.delete_payments(led, R.target_ids(api_requests, R.DELETE_PAYMENT)).ledger
-    led = maintenance.delete_customers(led, R.target_ids(api_requests, R.DELETE_CUSTOMER)).ledger
-    led = _checkpointed(led, "replay-final")
-    return ReplayResult(led, _outcomes(api_requests, onboarded, imported, charged, planned,
-                                       ledger))
-
-
-def _outcomes(api_requests, onboarded, imported, charged, planned, ledger) -> DataFrame:
-    once = api_requests.dropDuplicates(["seq"])
-    totals = once.groupBy("route").agg(F.count(F.lit(1)).alias("requests"))
-
-    def counted(route: str, accepted: DataFrame) -> DataFrame:
-        return accepted.agg(F.countDistinct("seq").alias("accepted")) \
-            .withColumn("route", F.lit(route))
-
-    def targets_known(route: str, table: DataFrame) -> DataFrame:
-        reqs = once.where(F.col("route") == route)
-        return (reqs.join(table.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-                .agg(F.count(F.lit(1)).alias("accepted")).withColumn("route", F.lit(route)))
-
-    status_ok = (maintenance.status_change_requests(api_requests).where(F.col("valid"))
-                 .join(ledger.payments.select("id"), "id", "left_semi")
-                 .agg(F.count(F.lit(1)).alias("accepted"))
-                 .withColumn("route", F.lit(R.CHANGE_STATUS)))
-    accepted = (counted(R.CREATE_CUSTOMER, onboarded.accepted)
-                .unionByName(counted(R.IMPORT_CUSTOMERS, imported.accepted))
-                .unionByName(counted(R.CREATE_PAYMENT, charged.accepted))
-                .unionByName(counted(R.CREATE_RECURRENCE, planned.accepted))
-                .unionByName(targets_known(R.PATCH_CUSTOMER, ledger.customers))
-                .unionByName(status_ok)
-                .unionByName(targets_known(R.TOGGLE_RECURRENCE, ledger.recurrences))
-                .unionByName(targets_known(R.DELETE_RECURRENCE, ledger.recurrences))
-                .unionByName(targets_known(R.DELETE_PAYMENT, ledger.payments))
-                .unionByName(targets_known(R.DELETE_CUSTOMER, ledger.customers)))
+    status = (maintenance.status_change_requests(api_requests).where(F.col("valid"))
+              .join(ledger.payments.select("id"), "id", "left_semi"))
+    toggles = (_route(parsed, R.TOGGLE_RECURRENCE).where(F.col("target_id").isNotNull())
+               .select(F.col("target_id").alias("id")))
+    customers = maintenance.patch_customers(ledger.customers, patches) \
+        .unionByName(created["customers"])
+    payments = maintenance.apply_status_changes(ledger.payments, status) \
+        .unionByName(created["payments"])
+    recurrences = maintenance.toggle_recurrences(ledger.recurrences, toggles) \
+        .unionByName(created["recurrences"])
+    pix_links = links.upsert_links(ledger.pix_links, issued)
+
+    # Deletes with their cascades.
+    updated = Ledger(customers=customers, payments=payments,
+                     recurrences=maintenance.delete_recurrences(
+                         recurrences, R.target_ids(api_requests, R.DELETE_RECURRENCE)),
+                     pix_links=pix_links, message_logs=ledger.message_logs)
+    after_payments = maintenance.delete_payments(
+        updated, R.target_ids(api_requests, R.DELETE_PAYMENT)).ledger
+    final = maintenance.delete_customers(
+        after_payments, R.target_ids(api_requests, R.DELETE_CUSTOMER)).ledger
+
+    outcomes = _outcomes(parsed, ledger, onboarded, imported, charged, planned)
+    return ReplayResult(final, outcomes)
+
+
+def _outcomes(parsed: DataFrame, ledger: Ledger, onboarded: DataFrame, imported: DataFrame,
+              charged: DataFrame, planned: DataFrame) -> DataFrame:
+    """Per route: requests (once per seq), accepted and rejected."""
+    totals = parsed.groupBy("route").agg(F.count(F.lit(1)).alias("requests"))
+
+    def accepted_seqs(route: str, rows: DataFrame) -> DataFrame:
+        return rows.select("seq").distinct().withColumn("route", F.lit(route))
+
+    def known_targets(route: str, table: DataFrame) -> DataFrame:
+        return (_route(parsed, route)
+                .join(table.select(F.col("id").alias("target_id")), "target_id", "left_semi")
+                .select("seq", F.lit(route).alias("route")))
+
+    valid_status = (maintenance.status_change_requests(parsed.drop("doc"))
+                    .where(F.col("valid")).join(ledger.payments.select("id"), "id", "left_semi")
+                    .select("seq", F.lit(R.CHANGE_STATUS).alias("route")))
+    accepted = (accepted_seqs(R.CREATE_CUSTOMER, onboarded)
+                .unionByName(accepted_seqs(R.IMPORT_CUSTOMERS, imported))
+                .unionByName(accepted_seqs(R.CREATE_PAYMENT, charged))
+                .unionByName(accepted_seqs(R.CREATE_RECURRENCE, planned))
+                .unionByName(known_targets(R.PATCH_CUSTOMER, ledger.customers))
+                .unionByName(valid_status)
+                .unionByName(known_targets(R.TOGGLE_RECURRENCE, ledger.recurrences))
+                .unionByName(known_targets(R.DELETE_RECURRENCE, ledger.recurrences))
+                .unionByName(known_targets(R.DELETE_PAYMENT, ledger.payments))
+                .unionByName(known_targets(R.DELETE_CUSTOMER, ledger.customers))
+                .groupBy("route").agg(F.count(F.lit(1)).alias("accepted")))
     return (totals.join(accepted, "route", "left")
             .select("route", "requests", F.coalesce("accepted", F.lit(0)).alias("accepted"),
                     (F.col("requests") - F.coalesce("accepted", F.lit(0))).alias("rejected")))
@@ -111,11 +166,11 @@ def _outcomes(api_requests, onboarded, imported, charged, planned, ledger) -> Da
 def request_log_replay_job(spark: SparkSession, path: str) -> DataFrame:
     """Per route: requests, accepted and rejected, plus the new table sizes."""
     result = replay_log(load_ledger(spark, path), read_table(spark, path, "api_requests"))
-    sizes = [getattr(result.ledger, t).agg(F.count(F.lit(1)).alias("requests"))
-             .select(F.lit(f"table {t}").alias("route"), "requests",
-                     F.col("requests").alias("accepted"), F.lit(0).cast("bigint").alias("rejected"))
-             for t in ("customers", "payments", "recurrences", "pix_links", "message_logs")]
     out = result.outcomes
-    for s in sizes:
-        out = out.unionByName(s)
+    for t in ("customers", "payments", "recurrences", "pix_links", "message_logs"):
+        out = out.unionByName(
+            getattr(result.ledger, t).agg(F.count(F.lit(1)).alias("requests"))
+            .select(F.lit(f"table {t}").alias("route"), "requests",
+                    F.col("requests").alias("accepted"),
+                    F.lit(0).cast("bigint").alias("rejected")))
     return out
