@@ -33,7 +33,10 @@ from receivo.sources import requests as R
 from receivo.sources.ledger import Ledger, load_ledger, read_table
 from receivo.sources.writers import materialize
 
-NULL_TS = F.lit(None).cast("timestamp_ntz")
+
+
+def _null_ts():
+    return F.lit(None).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -80,17 +83,17 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
     new_payments = (
         onboarded.where(F.col("payment_id").isNotNull()).select(
             F.col("payment_id").alias("id"), "customer_id", "amount", "due_date",
-            F.lit("pending").alias("status"), "description", NULL_TS.alias("paid_at"),
+            F.lit("pending").alias("status"), "description", _null_ts().alias("paid_at"),
             F.lit(None).cast("bigint").alias("recurrence_id"),
             F.col("received_at").alias("created_at"))
         .unionByName(charged.select(
             F.col("payment_id").alias("id"), "customer_id", "amount", "due_date", "status",
-            "description", NULL_TS.alias("paid_at"),
+            "description", _null_ts().alias("paid_at"),
             F.lit(None).cast("bigint").alias("recurrence_id"), "created_at"))
         .unionByName(planned.select(
             F.col("payment_id").alias("id"), "customer_id", "amount",
             F.col("first_due_date").alias("due_date"), F.lit("pending").alias("status"),
-            F.col("charge_description").alias("description"), NULL_TS.alias("paid_at"),
+            F.col("charge_description").alias("description"), _null_ts().alias("paid_at"),
             F.col("recurrence_id").cast("bigint"), F.col("received_at").alias("created_at"))))
     new_plans = planned.select(
         F.col("recurrence_id").alias("id"), "customer_id", "amount", "description",
