@@ -252,7 +252,23 @@ SELECT 1 + row_number() OVER (ORDER BY due_date DESC, id),
 FROM ({_STATEMENT_CHARGES})
 """
 
+CUSTOMER_STATEMENT = """
+WITH items AS (
+  SELECT p.customer_id, p.id, p.amount, p.due_date, p.status, p.description, p.paid_at,
+    l.url AS pix_url
+  FROM payments p LEFT JOIN pix_links l ON l.payment_id = p.id),
+g AS (
+  SELECT customer_id,
+    list({'id': id, 'amount': amount, 'due_date': due_date, 'status': status,
+          'description': description, 'paid_at': paid_at, 'pix_url': pix_url}
+         ORDER BY due_date, id, pix_url NULLS FIRST) AS payments
+  FROM items GROUP BY customer_id)
+SELECT c.id, c.name, c.phone, c.email, coalesce(g.payments, []) AS payments
+FROM customers c LEFT JOIN g ON g.customer_id = c.id
+"""
+
 ORACLES = {
+    "customer_statement": CUSTOMER_STATEMENT,
     "portfolio_summary": PORTFOLIO_SUMMARY,
     "trailing_monthly": TRAILING_MONTHLY,
     "period_summary": PERIOD_SUMMARY,
