@@ -61,3 +61,11 @@ def count_if(cond: Column) -> Column:
 
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(28,2)")
+
+
+def moment(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, whatever the session or
+    Python time zone (ledger timestamps are UTC wall-clock values)."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receivo.functions import formatting as fmt
+from receivo.functions import predicates as P
 from receivo.functions.text import html_escape, is_blank, whatsapp_number
 from receivo.operators.ids import assign_ids, high_water
 from receivo.operators.maintenance import mark_overdue
@@ -71,7 +72,7 @@ def link_per_charge(links: DataFrame, now: dt.datetime | None = None) -> DataFra
     """One URL per charge: the highest-id link (live ones only when ``now``)."""
     usable = links
     if now is not None:
-        usable = links.where(F.col("expires_at").isNull() | (F.col("expires_at") >= F.lit(now)))
+        usable = links.where(F.col("expires_at").isNull() | (F.col("expires_at") >= P.moment(now)))
     return (usable.groupBy("payment_id")
             .agg(F.max_by(F.col("url"), F.col("id")).alias("pix_url")))
 

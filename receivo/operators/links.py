@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo import schemas
+from receivo.functions import predicates as P
 from receivo.functions.text import phone_digits
 from receivo.operators.ids import assign_ids, high_water
 
@@ -16,7 +17,7 @@ DEFAULT_DESCRIPTION = "Cobrança"
 
 
 def is_live(now: dt.datetime):
-    return F.col("expires_at").isNull() | (F.col("expires_at") >= F.lit(now))
+    return F.col("expires_at").isNull() | (F.col("expires_at") >= P.moment(now))
 
 
 def link_token(payment_id, issued_at, secret: str):
@@ -37,7 +38,7 @@ def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, b
     Targets may carry their own ``issued_at``; otherwise ``now`` is used.
     """
     if "issued_at" not in targets.columns:
-        targets = targets.withColumn("issued_at", F.lit(now).cast("timestamp_ntz"))
+        targets = targets.withColumn("issued_at", P.moment(now))
     for c in ("invoice_url", "charge_id", "pix_copy_paste"):
         if c not in targets.columns:
             targets = targets.withColumn(c, F.lit(None).cast("string"))
@@ -113,7 +114,7 @@ def resolve_links(tokens: DataFrame, links: DataFrame, payments: DataFrame,
                                        F.col("name").alias("customer_name")), "customer_id"))
     joined = tokens.select("token").join(resolved, "token", "left")
     outcome = (F.when(F.col("payment_id").isNull(), "not_found")
-               .when(F.col("expires_at") < F.lit(now), "expired").otherwise("ok"))
+               .when(F.col("expires_at") < P.moment(now), "expired").otherwise("ok"))
     ok = outcome == "ok"
     return joined.select(
         "token", outcome.alias("outcome"),

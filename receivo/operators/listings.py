@@ -141,7 +141,7 @@ def upcoming_payments(payments: DataFrame, customers: DataFrame, links: DataFram
 
 def live_links(links: DataFrame, now: dt.datetime) -> DataFrame:
     """Links with no expiry or expiring at or after ``now``."""
-    return links.where(F.col("expires_at").isNull() | (F.col("expires_at") >= F.lit(now)))
+    return links.where(F.col("expires_at").isNull() | (F.col("expires_at") >= P.moment(now)))
 
 
 def localize_ledger(payments: DataFrame) -> DataFrame:

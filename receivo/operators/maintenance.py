@@ -226,7 +226,7 @@ def recurring_charges(recurrences: DataFrame, payments: DataFrame, as_of: dt.dat
     return (assign_ids(fresh, ["recurrence_id"], high, "payment_id")
             .select("recurrence_id", "payment_id", "customer_id", "amount", "due_date",
                     described.alias("description"), F.lit("pending").alias("status"),
-                    F.lit(now).alias("created_at")))
+                    P.moment(now).alias("created_at")))
 
 
 def as_payment_rows(new_charges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receivo.functions import predicates as P
 from receivo.functions.text import full_trim
 from receivo.operators.ids import assign_ids
 
@@ -74,7 +75,7 @@ def import_customer_files(files: DataFrame, customer_high: int,
         full_trim(F.col("phone")).alias("phone"),
         F.when(F.col("email") != "", F.col("email")).alias("email"),
         F.when(F.col("document") != "", F.col("document")).alias("document"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        P.moment(now).alias("created_at"))
     rejects = parsed.where(~ok).select(
         "file_id", "line_no",
         F.when(F.col("name") == "", "missing_name").otherwise("missing_phone").alias("reason"))
