@@ -101,9 +101,16 @@ def template_message(type_: Column, name: Column, amount: Column, due_date: Colu
 
 
 def render_messages(candidates: DataFrame, links: DataFrame, replies: DataFrame | None,
-                    link_now: dt.datetime | None = None) -> DataFrame:
-    """Candidates with ``pix_url``, ``source`` ('model' or 'template') and ``message``."""
+                    link_now: dt.datetime | None = None,
+                    missing_url: Column | None = None) -> DataFrame:
+    """Candidates with ``pix_url``, ``source`` ('model' or 'template') and ``message``.
+
+    ``missing_url``, when given, is the URL of charges without a (live) link,
+    for runs that issue those links in the same step.
+    """
     out = candidates.join(link_per_charge(links, link_now), "payment_id", "left")
+    if missing_url is not None:
+        out = out.withColumn("pix_url", F.coalesce(F.col("pix_url"), missing_url))
     if replies is not None:
         out = out.join(latest_model_messages(replies), "payment_id", "left")
     else:

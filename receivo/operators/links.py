@@ -27,6 +27,11 @@ def link_token(payment_id, issued_at, secret: str):
                               F.lit(secret)), 256)
 
 
+def issued_url(payment_id, issued_at, base_url: str, secret: str):
+    """URL of a link issued without a gateway answer: ``{base}/pix/{token}``."""
+    return F.concat(F.lit(f"{base_url}/pix/"), link_token(payment_id, issued_at, secret))
+
+
 def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, base_url: str,
                 secret: str, link_high: int | None = None) -> DataFrame:
     """One new link row per target charge.

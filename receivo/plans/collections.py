@@ -39,14 +39,18 @@ def dunning_cycle(ledger: Ledger, now: dt.datetime, replies: DataFrame | None =
         dunning.dunning_candidates(flagged, ledger.customers, as_of, flagged=True),
         ledger.message_logs, as_of)
     # Reissue for the standard targets, and for any candidate still without a
-    # live link, so that every message carries one.
+    # live link, so that every message carries one.  A reissued link's URL
+    # depends only on the charge, the run time and the secret, so the outbox
+    # does not wait for the links table to be rebuilt.
     live = ledger.pix_links.where(links.is_live(now)).select("payment_id").distinct()
     needy = candidates.select("payment_id").join(live, "payment_id", "left_anti")
     targets = (links.refresh_targets(flagged, ledger.pix_links, ledger.message_logs, now)
                .unionByName(needy).distinct())
     issued = links.issue_links(ledger.pix_links, targets, now, base_url, secret)
     new_links = links.upsert_links(ledger.pix_links, issued)
-    messages = dunning.render_messages(candidates, new_links, replies, link_now=now)
+    reissued = links.issued_url(F.col("payment_id"), P.moment(now), base_url, secret)
+    messages = dunning.render_messages(candidates, ledger.pix_links, replies, link_now=now,
+                                       missing_url=reissued)
     outbox = dunning.build_outbox(messages, company, as_of)
     counts = cycle_counts(ledger.payments, candidates, as_of)
     return CycleResult(flagged, new_links, outbox, counts)

@@ -253,7 +253,9 @@ def test_dunning_cycle_golden_run(spark):
     assert picked == [(2, "reminder_before"), (4, "due_today"), (5, "overdue")]
     assert result.outbox.count() == 6
     assert one(result.counts) == {"flagged": 1, "pending_reminders": 2, "overdue_reminders": 1}
-    assert all(r.message and "https://x.example/pix/" in r.message
+    live = {r.payment_id: r.url for r in result.links.collect()}
+    assert all(r.message and live[r.payment_id] in r.message
+               and live[r.payment_id].startswith("https://x.example/pix/")
                for r in result.outbox.collect())
     # Materialize the run's tables as plain rows, as a written snapshot would be.
     payments = frame(spark, "payments", [tuple(r) for r in result.payments.collect()])
