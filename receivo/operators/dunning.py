@@ -168,23 +168,26 @@ def dunning_backfill(payments: DataFrame, customers: DataFrame, logs: DataFrame,
     day are removed by one anti-join on (payment_id, type, day).
     """
     s, e = F.lit(start), F.lit(end)
-    base = payments.join(customers.select(F.col("id").alias("customer_id")), "customer_id",
-                         "left_semi")
     pending = F.col("status") == "pending"
-    before = base.where(pending).select(
-        F.date_sub(F.col("due_date"), lead_days).alias("day"), F.col("id").alias("payment_id"),
-        F.lit(REMINDER_BEFORE).alias("type"))
-    today = base.where(pending).select(
-        F.col("due_date").alias("day"), F.col("id").alias("payment_id"),
-        F.lit(DUE_TODAY).alias("type"))
+    late = pending | (F.col("status") == "overdue")
     first_overdue = F.when(pending, F.greatest(s, F.date_add(F.col("due_date"), 1))).otherwise(s)
-    late = (base.where(pending | (F.col("status") == "overdue"))
-            .select(F.col("id").alias("payment_id"), first_overdue.alias("_from"))
-            .where(F.col("_from") <= e)
-            .select(F.explode(F.sequence(F.col("_from"), e)).alias("day"), "payment_id",
-                    F.lit(OVERDUE).alias("type")))
-    candidates = (before.unionByName(today).where(F.col("day").between(s, e))
-                  .unionByName(late))
+
+    def entry(day, kind: str):
+        return F.struct(day.alias("day"), F.lit(kind).alias("type"))
+
+    exact_days = F.when(pending, F.array(
+        entry(F.date_sub(F.col("due_date"), lead_days), REMINDER_BEFORE),
+        entry(F.col("due_date"), DUE_TODAY)))
+    overdue_days = F.when(late & (first_overdue <= e), F.transform(
+        F.sequence(first_overdue, e), lambda d: entry(d, OVERDUE)))
+    empty = F.array().cast("array<struct<day:date,type:string>>")
+    reminders = F.concat(F.coalesce(exact_days, empty), F.coalesce(overdue_days, empty))
+    candidates = (payments.where(late)
+                  .join(customers.select(F.col("id").alias("customer_id")), "customer_id",
+                        "left_semi")
+                  .select(F.col("id").alias("payment_id"), F.explode(reminders).alias("_r"))
+                  .select("_r.day", "payment_id", "_r.type")
+                  .where(F.col("day").between(s, e)))
     sent = (logs.where(F.to_date("sent_at").between(s, e))
             .select(F.to_date("sent_at").alias("day"), "payment_id", "type").distinct())
     return (candidates.join(sent, ["day", "payment_id", "type"], "left_anti")

@@ -1,9 +1,11 @@
 """Stable new ids for appended rows (the snapshot's auto-increment).
 
-Rows are spread over hash buckets of their key; each bucket numbers its rows
-in key order, and a table with one row per bucket gives each bucket its offset
-above the high-water mark.  The ids are dense, unique, above every earlier id,
-and the same on every re-run over the same input, with no single-task window.
+Rows are spread over hash buckets of their key and numbered in key order
+within their bucket; row ``n`` of bucket ``b`` gets ``high + (n - 1) * B + b + 1``
+for ``B`` buckets.  The ids are unique, above every earlier id and the same on
+every re-run over the same input.  It takes one pass (one shuffle by bucket,
+no global window and no count of the input), at the price of small gaps:
+the largest new id is about ``high + rows + B``.
 """
 
 from __future__ import annotations
@@ -19,23 +21,15 @@ def high_water(df: DataFrame, column: str = "id") -> int:
 
 
 def assign_ids(rows: DataFrame, keys: list[str], high: int, name: str = "id",
-               buckets: int = 256) -> DataFrame:
+               buckets: int = 64) -> DataFrame:
     """Add ``name`` = a new id above ``high`` to each row.
 
     ``keys`` must identify a row uniquely; the id depends only on the keys,
     so a re-run gives every row the same id.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    tagged = rows.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``buckets`` rows: a running sum over them is cheap and bounded.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_n")).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
-    return (tagged.withColumn("_rn", within)
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.lit(high) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_bucket", "_rn", "_offset"))
+    new_id = F.lit(high) + (within - 1) * buckets + F.col("_bucket") + 1
+    return (rows.withColumn("_bucket", bucket)
+            .withColumn(name, new_id.cast("bigint"))
+            .drop("_bucket"))

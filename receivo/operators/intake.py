@@ -98,10 +98,8 @@ def onboard_customers(requests: DataFrame, customer_high: int, payment_high: int
     valid = validate_customer_requests(requests).where(F.col("error").isNull())
     with_customer = assign_ids(valid, ["seq"], customer_high, "customer_id")
     has_charge = F.col("amount").isNotNull() & F.col("due_date").isNotNull()
-    charged = assign_ids(with_customer.where(has_charge), ["seq"], payment_high, "payment_id")
-    uncharged = (with_customer.where(~has_charge)
-                 .withColumn("payment_id", F.lit(None).cast("bigint")))
-    both = charged.unionByName(uncharged)
+    both = (assign_ids(with_customer, ["seq"], payment_high, "_payment_id")
+            .withColumn("payment_id", F.when(has_charge, F.col("_payment_id"))))
     keep = F.col("payment_id").isNotNull()
     return both.select(
         "seq", "customer_id", "name", "phone", "email", "document", "notes", "payment_id",

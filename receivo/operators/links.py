@@ -49,13 +49,14 @@ def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, b
             targets = targets.withColumn(c, F.lit(None).cast("string"))
     current = (links.groupBy("payment_id")
                .agg(F.max_by(F.struct("id", "created_at"), F.col("id")).alias("_old")))
-    joined = targets.join(current, "payment_id", "left")
-    existing = joined.where(F.col("_old").isNotNull()).select(
-        "*", F.col("_old.id").alias("link_id"), F.col("_old.created_at").alias("_created"))
     high = high_water(links) if link_high is None else link_high
-    fresh = assign_ids(joined.where(F.col("_old").isNull()), ["payment_id"], high, "link_id") \
-        .withColumn("_created", F.col("issued_at"))
-    rows = existing.unionByName(fresh)
+    # Every target gets a candidate new id in the same pass; charges that
+    # already have a link keep theirs (new ids may therefore have gaps).
+    rows = (assign_ids(targets.join(current, "payment_id", "left"), ["payment_id"], high,
+                       "_new_id")
+            .withColumn("link_id", F.coalesce(F.col("_old.id"), F.col("_new_id")))
+            .withColumn("_created", F.when(F.col("_old").isNotNull(), F.col("_old.created_at"))
+                        .otherwise(F.col("issued_at"))))
     token = link_token(F.col("payment_id"), F.col("issued_at"), secret)
     return rows.select(
         "payment_id", "link_id",

@@ -12,9 +12,9 @@ ids of rows created by the log are assigned here):
   reduced to one effect per row (highest seq, or parity of toggles);
 * deletes cascade over the snapshot and the created rows alike.
 
-The plan is flat: the log is parsed once, all created rows get their ids in
-one pass per table (dense ranges one after another), and each final table is
-one expression over the snapshot and the created rows.
+The plan is flat: the log is parsed once, created rows get their ids in one
+pass per kind of request (each kind above the ids of the one before), and
+each final table is one expression over the snapshot and the created rows.
 """
 
 from __future__ import annotations
@@ -64,17 +64,16 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
     onboarded = intake.onboard_customers(_route(parsed, R.CREATE_CUSTOMER), customer_high,
                                          payment_high)
     onboarded = materialize(spark, {"onboarded": onboarded}, "replay-onboarded")["onboarded"]
-    n_customers = onboarded.count()
-    n_charges = onboarded.where(F.col("payment_id").isNotNull()).count()
+    customer_high = max(customer_high, high_water(onboarded, "customer_id"))
+    payment_high = max(payment_high, high_water(onboarded, "payment_id"))
     imported, import_errors = intake.import_rows(_route(parsed, R.IMPORT_CUSTOMERS),
-                                                 customer_high + n_customers)
+                                                 customer_high)
     charged, charge_rejects = intake.append_payment_requests(
-        _route(parsed, R.CREATE_PAYMENT), ledger.customers, payment_high + n_charges)
+        _route(parsed, R.CREATE_PAYMENT), ledger.customers, payment_high)
     charged = materialize(spark, {"charged": charged}, "replay-charged")["charged"]
-    n_charges += charged.count()
+    payment_high = max(payment_high, high_water(charged, "payment_id"))
     planned, plan_rejects = intake.add_recurrence_requests(
-        _route(parsed, R.CREATE_RECURRENCE), ledger.customers, plan_high,
-        payment_high + n_charges)
+        _route(parsed, R.CREATE_RECURRENCE), ledger.customers, plan_high, payment_high)
 
     new_customers = onboarded.select(
         F.col("customer_id").alias("id"), "name", "phone", "email", "document", "notes",
