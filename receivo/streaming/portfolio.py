@@ -2,8 +2,9 @@
 
 A plain streaming sum would count a charge twice once its status changes.
 Instead the last valid change per charge is kept in checkpointed streaming
-state; each micro-batch merges the updated charges into the change table,
-rewrites the payments version and recomputes the totals from it.
+state; each micro-batch merges the updated charges into the change table and
+recomputes the totals from the payments with those changes applied.  The
+payments table itself is rewritten by the status-change job, not per batch.
 """
 
 from __future__ import annotations
@@ -46,10 +47,10 @@ def summary_batch(spark: SparkSession, payments: DataFrame, out_root: str, as_of
         previous = versions.read_latest(spark, out_root, "changes")
         merged = known if previous is None else (
             previous.join(known.select("id"), "id", "left_anti").unionByName(known))
-        changed = apply_status_changes(payments, merged)
-        versions.commit_version(spark, out_root, batch_id, {
-            "changes": merged, "payments": changed,
-            "summary": portfolio_summary(changed, as_of)})
+        merged = versions.write_table(out_root, batch_id, "changes", merged)
+        summary = portfolio_summary(apply_status_changes(payments, merged), as_of)
+        versions.write_table(out_root, batch_id, "summary", summary)
+        versions.commit(spark, out_root, batch_id)
 
     return apply
 

@@ -33,9 +33,9 @@ def settlement_batch(spark: SparkSession, payments: DataFrame, out_root: str):
         merged = updated if previous is None else (
             previous.join(updated.select("payment_id"), "payment_id", "left_anti")
             .unionByName(updated))
-        settled = apply_settlements(payments, merged)
-        versions.commit_version(spark, out_root, batch_id,
-                                {"settlements": merged, "payments": settled})
+        merged = versions.write_table(out_root, batch_id, "settlements", merged)
+        versions.write_table(out_root, batch_id, "payments", apply_settlements(payments, merged))
+        versions.commit(spark, out_root, batch_id)
 
     return apply
 

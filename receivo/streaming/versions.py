@@ -25,10 +25,16 @@ def version_path(root: str, batch_id: int, name: str) -> str:
     return f"{root}/v{batch_id}/{name}.parquet"
 
 
-def commit_version(spark: SparkSession, root: str, batch_id: int,
-                   tables: dict[str, DataFrame]) -> None:
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(version_path(root, batch_id, name))
+def write_table(root: str, batch_id: int, name: str, df: DataFrame) -> DataFrame:
+    """Write one table of a version (before the version is committed) and
+    return it read back, so later steps of the batch start from the files."""
+    path = version_path(root, batch_id, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Record a version whose tables are all written."""
     (spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
      .write.mode("append").parquet(f"{root}/_versions"))
 
