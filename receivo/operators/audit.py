@@ -91,3 +91,14 @@ def distinct_reminded_customers_daily(logs: DataFrame, payments: DataFrame,
             .groupBy(F.to_date("sent_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct("customer_id", rsd).alias("customers")))
+
+
+def receivables_aging(payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open charges (pending or flagged) by days-overdue tier as of a day:
+    number of charges, amount and number of customers per tier."""
+    days = F.greatest(F.datediff(F.lit(as_of), F.col("due_date")), F.lit(0))
+    return (payments.where(P.open_())
+            .groupBy(aging_tier(days).alias("tier"))
+            .agg(F.count(F.lit(1)).alias("charges"),
+                 F.sum("amount").alias("amount"),
+                 F.countDistinct("customer_id").alias("customers")))

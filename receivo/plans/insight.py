@@ -81,3 +81,7 @@ def risk_analysis_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF)
 
 def late_payment_model_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     return late_model.late_payment_scores(read_table(spark, path, "payments"), as_of)
+
+
+def receivables_aging_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    return audit.receivables_aging(read_table(spark, path, "payments"), as_of)

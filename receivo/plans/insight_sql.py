@@ -40,7 +40,17 @@ SELECT g.customer_id, c.name, g.late_count, g.late_amount, g.oldest_due_date,
 FROM g JOIN customers c ON c.id = g.customer_id
 """
 
+RECEIVABLES_AGING = """
+WITH o AS (SELECT *, greatest(DATE '2025-06-30' - due_date, 0) AS d FROM payments
+           WHERE status IN ('pending', 'overdue'))
+SELECT CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 3 THEN '1-3' WHEN d <= 14 THEN '4-14'
+            ELSE '15+' END AS tier,
+  count(*) AS charges, sum(amount) AS amount, count(DISTINCT customer_id) AS customers
+FROM o GROUP BY 1
+"""
+
 ORACLES = {
+    "receivables_aging": RECEIVABLES_AGING,
     "ledger_integrity_audit": LEDGER_INTEGRITY_AUDIT,
     "collections_worklist": COLLECTIONS_WORKLIST,
 }
