@@ -13,6 +13,7 @@ from receivo.operators import dunning, links
 from receivo.operators.maintenance import mark_overdue
 from receivo.plans import defaults as D
 from receivo.sources.ledger import Ledger, load_ledger, read_table
+from receivo.sources.writers import write_snapshot
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,14 @@ def dunning_cycle(ledger: Ledger, now: dt.datetime, replies: DataFrame | None =
     return CycleResult(flagged, new_links, outbox, counts)
 
 
+def write_cycle(spark: SparkSession, result: CycleResult, out_dir: str) -> str:
+    """Write one run's tables together: payments, pix_links, the outbox
+    (partitioned by day) and the run counts, then the commit marker."""
+    return write_snapshot(spark, {"payments": result.payments, "pix_links": result.links,
+                                  "outbox": result.outbox, "counts": result.counts},
+                          out_dir, partition_by={"outbox": ["day"]})
+
+
 def cycle_counts(payments: DataFrame, candidates: DataFrame, as_of: dt.date) -> DataFrame:
     """One row: charges flagged, pending-type and overdue reminders to send."""
     flagged = payments.agg(P.count_if(P.lapsed(as_of)).alias("flagged"))

@@ -106,6 +106,23 @@ def test_snapshot_is_committed_last(spark):
     assert not is_committed(spark, os.path.join(out, "missing"))
 
 
+def test_dunning_run_is_written_together(spark, data_dir):
+    from receivo.plans.collections import dunning_cycle, write_cycle
+    result = dunning_cycle(load_ledger(spark, _sf(data_dir)), NOW)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "cycle")
+    write_cycle(spark, result, out)
+    assert is_committed(spark, out)
+    outbox = spark.read.parquet(os.path.join(out, "outbox.parquet"))
+    assert outbox.count() == result.outbox.count()
+    keys = outbox.groupBy("payment_id", "type", "day", "channel").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    flagged = spark.read.parquet(os.path.join(out, "payments.parquet"))
+    assert flagged.where((F.col("status") == "pending") & (F.col("due_date") < AS_OF)).count() == 0
+    counts = spark.read.parquet(os.path.join(out, "counts.parquet")).first()
+    assert counts.pending_reminders + counts.overdue_reminders == \
+        outbox.select("payment_id", "type").distinct().count()
+
+
 def test_legacy_extract_is_conformed(spark):
     # A made-up extract in the old text-dated schema.
     old = spark.createDataFrame([
