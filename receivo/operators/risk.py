@@ -71,6 +71,18 @@ def parse_risk_reports(replies: DataFrame) -> DataFrame:
                     .alias("recommendation")))
 
 
+def _money(amount: Column) -> Column:
+    """An amount as shown to people and as a plain number: 'R$ 1.234,50 (1234.50)'."""
+    return F.concat(fmt.brl(amount), F.lit(" ("),
+                    F.coalesce(amount.cast("string"), F.lit("0")), F.lit(")"))
+
+
+def _day(day: Column) -> Column:
+    """A date as shown to people and in ISO form: '05/01/2025 (2025-01-05)'."""
+    return F.concat(F.coalesce(fmt.br_date(day), F.lit("")), F.lit(" ("),
+                    F.coalesce(day.cast("string"), F.lit("")), F.lit(")"))
+
+
 def collection_prompts(payments: DataFrame, customers: DataFrame, links: DataFrame,
                        as_of: dt.date, base_url: str) -> DataFrame:
     """One text-generation input per open charge of an existing customer."""
@@ -86,8 +98,8 @@ def collection_prompts(payments: DataFrame, customers: DataFrame, links: DataFra
     link_url = F.coalesce(F.col("_url"), F.lit(f"{base_url}/pix/demo"))
     prompt = F.concat(
         F.lit("Escreva uma mensagem de cobrança educada para WhatsApp. Cliente: "),
-        F.coalesce(F.col("customer_name"), F.lit("")), F.lit(". Valor: "), fmt.brl(F.col("amount")),
-        F.lit(". Vencimento: "), fmt.br_date(F.col("due_date")), F.lit(". Dias em atraso: "),
+        F.coalesce(F.col("customer_name"), F.lit("")), F.lit(". Valor: "), _money(F.col("amount")),
+        F.lit(". Vencimento: "), _day(F.col("due_date")), F.lit(". Dias em atraso: "),
         days.cast("string"), F.lit(". Referente a: "), description,
         F.lit(". Link de pagamento: "), link_url, F.lit("."))
     return charges.select(F.col("id").alias("payment_id"), "customer_name", "amount",
@@ -102,13 +114,13 @@ def portfolio_context(customers: DataFrame, payments: DataFrame, as_of: dt.date,
     summary = reports.portfolio_summary(payments, as_of)
     totals = summary.select(F.explode(F.array(
         F.struct(F.lit(1).alias("position"),
-                 F.concat(F.lit("Total a receber: "), fmt.brl(F.col("total_to_receive"))).alias("line")),
+                 F.concat(F.lit("Total a receber: "), _money(F.col("total_to_receive"))).alias("line")),
         F.struct(F.lit(2).alias("position"),
-                 F.concat(F.lit("Total recebido: "), fmt.brl(F.col("total_received"))).alias("line")),
+                 F.concat(F.lit("Total recebido: "), _money(F.col("total_received"))).alias("line")),
         F.struct(F.lit(3).alias("position"),
-                 F.concat(F.lit("Total em atraso: "), fmt.brl(F.col("total_overdue"))).alias("line")),
+                 F.concat(F.lit("Total em atraso: "), _money(F.col("total_overdue"))).alias("line")),
         F.struct(F.lit(4).alias("position"),
-                 F.concat(F.lit("Total pendente: "), fmt.brl(F.col("total_pending"))).alias("line")),
+                 F.concat(F.lit("Total pendente: "), _money(F.col("total_pending"))).alias("line")),
     )).alias("t")).select(F.lit("totals").alias("section"),
                           F.col("t.position").cast("bigint").alias("position"),
                           F.col("t.line").alias("line"))
@@ -120,11 +132,11 @@ def portfolio_context(customers: DataFrame, payments: DataFrame, as_of: dt.date,
         F.lit("customers").alias("section"), F.col("position").cast("bigint"),
         F.concat(F.lit("Cliente: "), F.coalesce(F.col("name"), F.lit("")),
                  F.lit(" | cobranças: "), F.col("total_payments").cast("string"),
-                 F.lit(" | pago: "), fmt.brl(F.col("paid_amount"))).alias("line"))
+                 F.lit(" | pago: "), _money(F.col("paid_amount"))).alias("line"))
     latest = latest_payments(payments, customers, k).select(
         F.lit("latest").alias("section"), F.col("rank").cast("bigint").alias("position"),
         F.concat(F.coalesce(F.col("customer_name"), F.lit("")), F.lit(" | "),
-                 fmt.brl(F.col("amount")), F.lit(" | vence "), fmt.br_date(F.col("due_date")),
+                 _money(F.col("amount")), F.lit(" | vence "), _day(F.col("due_date")),
                  F.lit(" | "), F.col("status")).alias("line"))
     return totals.unionByName(count).unionByName(per_customer).unionByName(latest)
 
