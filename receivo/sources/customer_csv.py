@@ -42,7 +42,7 @@ def _last_index(names: Column, alias: str) -> Column:
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per data line: file_id, line_no (among non-empty lines, header
     1), and the name, phone, email and document picked by the aliases."""
-    body = F.regexp_replace(F.col("body"), "^﻿", "")
+    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
     lines = F.filter(F.split(body, "\r?\n", -1), lambda x: x != "")
     header = F.transform(F.split(F.element_at(F.col("_lines"), 1), SEPARATORS, -1),
                          lambda h: F.regexp_replace(F.lower(full_trim(h)), "['\"]", ""))

@@ -91,7 +91,7 @@ def test_export_is_written_with_crlf_and_bom(spark):
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     data = b"".join(open(os.path.join(out, f), "rb").read() for f in parts)
     text = data.decode("utf-8")
-    assert text.startswith("﻿Cliente;")
+    assert text.startswith("\ufeffCliente;")
     assert text.count("\r\n") == 6 and text.endswith("\r\n")
     assert '"linha\nquebrada"' in text
     dates = [line.split(";")[4] for line in text.split("\r\n")[1:-1]]

@@ -196,7 +196,7 @@ def test_phone_forms(spark):
 def test_customer_csv_rules(spark):
     # Made-up upload files for the test.
     files = spark.createDataFrame([
-        (1, "a.csv", "﻿nome;telefone\r\n\"Silva, Ana\";119\r\n\r\n;11\r\n"),
+        (1, "a.csv", "\ufeffnome;telefone\r\n\"Silva, Ana\";119\r\n\r\n;11\r\n"),
         (2, "b.csv", "\"NAME\",Phone,\"WHATSAPP\",name\nx,,5511,Bia\n"),
         (3, "c.csv", "nome;telefone\n")], "file_id bigint, file_name string, body string")
     accepted, rejects = customer_csv.import_customer_files(files, 100, TS(2024, 1, 1))
@@ -213,7 +213,7 @@ def test_export_quoting(spark):
                                                  description='a"b;c')])
     lines = [r.line for r in listings.export_payments_lines(payments, customers)
              .orderBy("line_no").collect()]
-    assert lines[0].startswith("﻿Cliente;Telefone")
+    assert lines[0].startswith("\ufeffCliente;Telefone")
     assert lines[1] == '"Ana";"1";"";"1234,50";"01/01/2024";"Pago";"";"a""b;c";""'
 
 
