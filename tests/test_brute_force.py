@@ -255,3 +255,116 @@ def test_issue_links_from_gateway_answers(spark, sf):
         old_id, expires, charge = expected[r.payment_id]
         assert r.link_id == (old_id if old_id is not None else r.link_id)
         assert r.expires_at == expires and r.gateway_charge_id == charge
+
+
+EMAIL = re.compile(r"[^\s@]+@[^\s@]+\.[^\s@]+")
+
+
+def _optional_text(doc, key, limit):
+    return key not in doc or (isinstance(doc[key], str) and len(doc[key]) <= limit)
+
+
+def _cents(v):
+    n = _number(v)
+    return None if n is None else n.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def _customer_request(doc):
+    """Customer create rules in plain Python: the accepted fields, or None."""
+    if not isinstance(doc, dict):
+        return None
+    name, phone, email = doc.get("name"), doc.get("phone"), doc.get("email")
+    amount = _cents(doc.get("amount")) if "amount" in doc else None
+    due = doc.get("due_date")
+    ok = (isinstance(name, str) and 1 <= len(name) <= 200
+          and isinstance(phone, str) and 1 <= len(phone) <= 50
+          and ("email" not in doc or (isinstance(email, str) and (
+              email == "" or (EMAIL.fullmatch(email) and len(email) <= 200))))
+          and _optional_text(doc, "document", 20) and _optional_text(doc, "notes", 1000)
+          and _optional_text(doc, "description", 500)
+          and ("amount" not in doc or (amount is not None and amount > 0))
+          and ("due_date" not in doc or (isinstance(due, str) and (due == "" or _date(due)))))
+    if not ok:
+        return None
+
+    def clean(key):
+        v = doc.get(key)
+        return (v.strip() or None) if isinstance(v, str) else None
+
+    charge = amount is not None and bool(due)
+    return (name.strip(), phone.strip(), clean("email"), clean("document"), clean("notes"),
+            amount if charge else None, _date(due) if charge else None,
+            clean("description") if charge else None)
+
+
+def test_customer_onboarding(spark, sf):
+    path, con = sf
+    expected = {}
+    for seq, body in con.execute("""SELECT DISTINCT seq, body FROM api_requests
+                                    WHERE route = 'POST /customers'""").fetchall():
+        try:
+            parsed = _customer_request(json.loads(body))
+        except (TypeError, ValueError):
+            parsed = None
+        if parsed is not None:
+            expected[seq] = parsed
+    rows = changes.customer_onboarding_job(spark, path).collect()
+    got = {r.seq: (r.name, r.phone, r.email, r.document, r.notes, r.amount, r.due_date,
+                   r.description) for r in rows}
+    assert got == expected
+    assert all((r.payment_id is None) == (r.amount is None) for r in rows)
+
+
+def test_recurrence_intake(spark, sf):
+    path, con = sf
+    customers = {r[0] for r in con.execute("SELECT id FROM customers").fetchall()}
+    expected = {}
+    for seq, body, at in con.execute("""SELECT DISTINCT seq, body, received_at FROM api_requests
+                                        WHERE route = 'POST /recurrences'""").fetchall():
+        try:
+            doc = json.loads(body)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(doc, dict):
+            continue
+        cid, amount = _number(doc.get("customer_id")), _cents(doc.get("amount"))
+        dom = _number(doc.get("day_of_month")) if "day_of_month" in doc else Decimal(1)
+        if (cid is None or cid != cid.to_integral_value() or int(cid) not in customers
+                or cid <= 0 or amount is None or amount <= 0
+                or not _optional_text(doc, "description", 500)
+                or dom is None or dom != dom.to_integral_value() or not 1 <= dom <= 28):
+            continue
+        day = at.date()
+        month = dt.date(day.year, day.month, 1)
+        if day.day > int(dom):
+            month = dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        expected[seq] = (int(cid), amount, doc.get("description"), int(dom),
+                         month.replace(day=int(dom)))
+    got = {r.seq: (r.customer_id, r.amount, r.description, r.day_of_month, r.first_due_date)
+           for r in changes.recurrence_intake_job(spark, path).collect()}
+    assert got == expected
+
+
+def test_import_request_rows(spark, sf):
+    path, con = sf
+    expected = set()
+    for seq, body in con.execute("""SELECT DISTINCT seq, body FROM api_requests
+                                    WHERE route = 'POST /customers/import'""").fetchall():
+        try:
+            rows = json.loads(body).get("rows")
+        except (TypeError, ValueError, AttributeError):
+            continue
+        if not isinstance(rows, list):
+            continue
+        for i, row in enumerate(rows):
+            if not isinstance(row, dict):
+                continue
+            name, phone = row.get("name"), row.get("phone")
+            if isinstance(name, str) and name and isinstance(phone, str) and phone:
+                sent = [row.get(k) if row.get(k) not in ("", None) else None
+                        for k in ("email", "document", "notes")]
+                expected.add((seq, i + 2, name.strip(), phone.strip(),
+                              *[None if v is None else str(v) for v in sent]))
+    got = {(r.seq, r.line_no, r.name, r.phone, r.email, r.document, r.notes)
+           for r in changes.import_request_rows_job(spark, path).collect()}
+    assert got == expected
