@@ -102,3 +102,34 @@ def receivables_aging(payments: DataFrame, as_of: dt.date) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("charges"),
                  F.sum("amount").alias("amount"),
                  F.countDistinct("customer_id").alias("customers")))
+
+
+def collection_rate_monthly(payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per due month before ``as_of``: amount billed (not cancelled), amount
+    paid, amount paid by the due date, and the on-time share of the billed
+    amount, to track how well collections keep up."""
+    on_time = P.paid() & (F.to_date("paid_at") <= F.col("due_date"))
+    monthly = (payments.where(F.col("due_date") < F.lit(as_of))
+               .groupBy(F.date_format("due_date", "yyyy-MM").alias("month"))
+               .agg(P.sum_if(P.billed()).alias("billed"),
+                    P.sum_if(P.paid()).alias("paid"),
+                    P.sum_if(on_time).alias("paid_on_time")))
+    rate = F.when(F.col("billed") > 0,
+                  F.round(F.col("paid_on_time").cast("double") / F.col("billed").cast("double"),
+                          4))
+    return monthly.withColumn("on_time_rate", rate)
+
+
+def recurring_revenue_forecast(recurrences: DataFrame, as_of: dt.date,
+                               months: int = 6) -> DataFrame:
+    """What active plans will bill in each of the next ``months`` billing
+    months, starting with the month the next daily run bills."""
+    from receivo.operators.maintenance import billing_due_date
+    first = F.trunc(billing_due_date(F.lit(as_of), F.col("day_of_month")), "MM")
+    plans = (recurrences.where(F.col("active"))
+             .select("id", "amount",
+                     F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_k"), first
+                     .alias("_first")))
+    return (plans.groupBy(F.date_format(F.add_months("_first", F.col("_k")), "yyyy-MM")
+                          .alias("month"))
+            .agg(F.count(F.lit(1)).alias("plans"), F.sum("amount").alias("amount")))

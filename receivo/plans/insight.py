@@ -85,3 +85,14 @@ def late_payment_model_job(spark: SparkSession, path: str, as_of: dt.date = D.AS
 
 def receivables_aging_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     return audit.receivables_aging(read_table(spark, path, "payments"), as_of)
+
+
+def collection_rate_monthly_job(spark: SparkSession, path: str,
+                                as_of: dt.date = D.AS_OF) -> DataFrame:
+    return audit.collection_rate_monthly(read_table(spark, path, "payments"), as_of)
+
+
+def recurring_revenue_forecast_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
+                                   months: int = 6) -> DataFrame:
+    return audit.recurring_revenue_forecast(read_table(spark, path, "recurrences"), as_of,
+                                            months)

@@ -49,7 +49,32 @@ SELECT CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 3 THEN '1-3' WHEN d <= 14 THEN
 FROM o GROUP BY 1
 """
 
+COLLECTION_RATE_MONTHLY = """
+WITH m AS (
+  SELECT strftime(due_date, '%Y-%m') AS month,
+    coalesce(sum(amount) FILTER (WHERE status <> 'cancelled'), 0) AS billed,
+    coalesce(sum(amount) FILTER (WHERE status = 'paid'), 0) AS paid,
+    coalesce(sum(amount) FILTER (WHERE status = 'paid' AND CAST(paid_at AS DATE) <= due_date), 0)
+      AS paid_on_time
+  FROM payments WHERE due_date < DATE '2025-06-30' GROUP BY 1)
+SELECT *, CASE WHEN billed > 0 THEN round(CAST(paid_on_time AS DOUBLE) / CAST(billed AS DOUBLE), 4)
+               END AS on_time_rate
+FROM m
+"""
+
+RECURRING_REVENUE_FORECAST = """
+WITH p AS (
+  SELECT id, amount, date_trunc('month', DATE '2025-06-30')
+      + INTERVAL (CASE WHEN 30 > day_of_month THEN 1 ELSE 0 END) MONTH AS first
+  FROM recurrences WHERE active)
+SELECT strftime(first + INTERVAL (k) MONTH, '%Y-%m') AS month, count(*) AS plans,
+  sum(amount) AS amount
+FROM p, range(6) r(k) GROUP BY 1
+"""
+
 ORACLES = {
+    "collection_rate_monthly": COLLECTION_RATE_MONTHLY,
+    "recurring_revenue_forecast": RECURRING_REVENUE_FORECAST,
     "receivables_aging": RECEIVABLES_AGING,
     "ledger_integrity_audit": LEDGER_INTEGRITY_AUDIT,
     "collections_worklist": COLLECTIONS_WORKLIST,
