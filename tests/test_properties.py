@@ -135,3 +135,13 @@ def test_legacy_extract_is_conformed(spark):
     assert rows[1].paid_at == TS(2024, 1, 5, 10, 30) and rows[1].created_at == TS(2024, 1, 1, 8)
     assert rows[1].recurrence_id is None and str(rows[1].amount) == "10.00"
     assert rows[2].due_date is None and rows[2].paid_at is None
+
+
+def test_portfolio_totals_add_up(spark, data_dir):
+    from receivo.operators import reports
+    for folder in ("sf0.01", "odd"):
+        payments = read_table(spark, os.path.join(data_dir, folder), "payments")
+        totals = reports.portfolio_summary(payments, AS_OF).first()
+        flagged = payments.where(F.col("status") == "overdue").agg(F.sum("amount")).first()[0]
+        assert totals.total_to_receive == (totals.total_received + totals.total_overdue
+                                           + totals.total_pending + (flagged or 0))
