@@ -87,7 +87,7 @@ def hourly_dunning_cycle_job(spark: SparkSession, path: str,
     model-written text where there is some.
     """
     replies = read_table(spark, path, "model_replies") if use_model_text else None
-    result = dunning_cycle(load_ledger(spark, path), now, replies)
+    result = dunning_cycle(_ledger_for_day(spark, path, now.date()), now, replies)
     return result.outbox.select("payment_id", "type", "channel", "day", "customer_id",
                                 "recipient", "message")
 
@@ -97,8 +97,15 @@ def dunning_candidates_job(spark: SparkSession, path: str, as_of: dt.date = D.AS
     return dunning.dunning_candidates(led.payments, led.customers, as_of)
 
 
+def _ledger_for_day(spark: SparkSession, path: str, day: dt.date) -> Ledger:
+    """The ledger with only the message logs of ``day`` (enough for the
+    once-a-day checks; whole days are skipped when logs are partitioned)."""
+    return load_ledger(spark, path).with_tables(
+        message_logs=read_table(spark, path, "message_logs", days=(day, day)))
+
+
 def _unsent(spark: SparkSession, path: str, as_of: dt.date) -> tuple[Ledger, DataFrame]:
-    led = load_ledger(spark, path)
+    led = _ledger_for_day(spark, path, as_of)
     cands = dunning.dunning_candidates(led.payments, led.customers, as_of)
     return led, dunning.suppress_already_sent(cands, led.message_logs, as_of)
 
@@ -127,7 +134,8 @@ def build_outbox_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
 def dunning_backfill_job(spark: SparkSession, path: str, start: dt.date = dt.date(2025, 6, 15),
                          end: dt.date = dt.date(2025, 7, 5)) -> DataFrame:
     led = load_ledger(spark, path)
-    return dunning.dunning_backfill(led.payments, led.customers, led.message_logs, start, end)
+    logs = read_table(spark, path, "message_logs", days=(start, end))
+    return dunning.dunning_backfill(led.payments, led.customers, logs, start, end)
 
 
 def delivery_receipt_logging_job(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +146,7 @@ def delivery_receipt_logging_job(spark: SparkSession, path: str) -> DataFrame:
 
 def payment_link_refresh_job(spark: SparkSession, path: str, now: dt.datetime = D.SNAPSHOT_TIME,
                              base_url: str = D.BASE_URL) -> DataFrame:
-    led = load_ledger(spark, path)
+    led = _ledger_for_day(spark, path, now.date())
     return links.refresh_links(led.payments, led.pix_links, led.message_logs, now, base_url,
                                D.LINK_SECRET)
 

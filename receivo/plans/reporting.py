@@ -16,34 +16,48 @@ from receivo.plans import defaults as D
 from receivo.sources.ledger import load_ledger, read_table
 
 
+def _both(start, end):
+    """Month bounds for scans of a period that applies only with both bounds."""
+    return (start, end) if start is not None and end is not None else None
+
+
+def _months_back(as_of: dt.date, months: int) -> dt.date:
+    index = as_of.year * 12 + as_of.month - 1 - months
+    return dt.date(index // 12, index % 12 + 1, 1)
+
+
 def portfolio_summary_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     return reports.portfolio_summary(read_table(spark, path, "payments"), as_of)
 
 
 def trailing_monthly_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
-    return reports.trailing_monthly(read_table(spark, path, "payments"), as_of)
+    payments = read_table(spark, path, "payments", months=(_months_back(as_of, 6), None))
+    return reports.trailing_monthly(payments, as_of)
 
 
 def period_summary_job(spark: SparkSession, path: str, start: dt.date | None = D.PERIOD_START,
                        end: dt.date | None = D.PERIOD_END) -> DataFrame:
-    return reports.period_summary(read_table(spark, path, "payments"), start, end)
+    payments = read_table(spark, path, "payments", months=_both(start, end))
+    return reports.period_summary(payments, start, end)
 
 
 def period_monthly_job(spark: SparkSession, path: str, start: dt.date | None = D.PERIOD_START,
                        end: dt.date | None = D.PERIOD_END) -> DataFrame:
-    return reports.period_monthly(read_table(spark, path, "payments"), start, end)
+    payments = read_table(spark, path, "payments", months=_both(start, end))
+    return reports.period_monthly(payments, start, end)
 
 
 def monthly_share_of_peak_job(spark: SparkSession, path: str,
                               start: dt.date | None = D.PERIOD_START,
                               end: dt.date | None = D.PERIOD_END) -> DataFrame:
-    monthly = reports.period_monthly(read_table(spark, path, "payments"), start, end)
+    payments = read_table(spark, path, "payments", months=_both(start, end))
+    monthly = reports.period_monthly(payments, start, end)
     return reports.monthly_share_of_peak(monthly)
 
 
 def top_debtors_job(spark: SparkSession, path: str, start: dt.date | None = D.PERIOD_START,
                     end: dt.date | None = D.PERIOD_END, k: int = 10) -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=_both(start, end))
     return reports.top_debtors(led.customers, led.payments, start, end, k)
 
 
@@ -85,8 +99,8 @@ def search_customers_job(spark: SparkSession, path: str, term: str = "Jo%o") ->
 def filter_payments_job(spark: SparkSession, path: str, status: str | None = "overdue",
                         customer_id: int | None = 1, start: dt.date | None = D.PERIOD_START,
                         end: dt.date | None = D.PERIOD_END) -> DataFrame:
-    return reports.filter_payments(read_table(spark, path, "payments"), status, customer_id,
-                                   start, end)
+    payments = read_table(spark, path, "payments", months=(start, end))
+    return reports.filter_payments(payments, status, customer_id, start, end)
 
 
 def flag_late_payments_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
@@ -96,7 +110,7 @@ def flag_late_payments_job(spark: SparkSession, path: str, as_of: dt.date = D.AS
 def payment_ledger_job(spark: SparkSession, path: str, status: str | None = None,
                        customer_id: int | None = None, start: dt.date | None = None,
                        end: dt.date | None = None, search: str | None = None) -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=(start, end))
     return listings.payment_ledger(led.payments, led.customers, led.pix_links, status,
                                    customer_id, start, end, search)
 
@@ -127,7 +141,7 @@ def latest_payments_job(spark: SparkSession, path: str, k: int = 20) -> DataFram
 
 
 def upcoming_payments_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=(as_of, as_of + dt.timedelta(days=7)))
     return listings.upcoming_payments(led.payments, led.customers, led.pix_links, as_of)
 
 
@@ -149,14 +163,14 @@ def payment_aging_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF)
 
 def statement_rows_job(spark: SparkSession, path: str, start: dt.date | None = D.PERIOD_START,
                        end: dt.date | None = D.PERIOD_END, status: str | None = "all") -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=(start, end))
     return listings.statement_rows(led.payments, led.customers, start, end, status)
 
 
 def statement_totals_job(spark: SparkSession, path: str, start: dt.date | None = D.PERIOD_START,
                          end: dt.date | None = D.PERIOD_END,
                          status: str | None = "all") -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=(start, end))
     return listings.statement_totals(led.payments, led.customers, start, end, status)
 
 
@@ -164,5 +178,5 @@ def payments_csv_export_job(spark: SparkSession, path: str,
                             start: dt.date | None = D.PERIOD_START,
                             end: dt.date | None = D.PERIOD_END,
                             status: str | None = "all") -> DataFrame:
-    led = load_ledger(spark, path)
+    led = load_ledger(spark, path, months=(start, end))
     return listings.export_payments_lines(led.payments, led.customers, start, end, status)

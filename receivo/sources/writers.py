@@ -27,6 +27,21 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     return out_dir
 
 
+def write_ledger(spark: SparkSession, ledger, out_dir: str) -> str:
+    """Write a ledger snapshot with payments partitioned by due month and
+    message logs by day, so period reports and daily reminder checks read
+    only the folders they need."""
+    from receivo.sources.ledger import PARTITIONS, partition_value
+    tables = {}
+    for name in ("customers", "payments", "recurrences", "pix_links", "message_logs"):
+        df = getattr(ledger, name)
+        if name in PARTITIONS:
+            df = df.select("*", partition_value(name))
+        tables[name] = df
+    return write_snapshot(spark, tables, out_dir,
+                          partition_by={n: [c[0]] for n, c in PARTITIONS.items()})
+
+
 def is_committed(spark: SparkSession, out_dir: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
