@@ -129,7 +129,7 @@ def validate_payment_requests(requests: DataFrame) -> DataFrame:
 
 def split_known(rows: DataFrame, parents: DataFrame, key: str,
                 parent_key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Rows whose parent exists, and the others (the reference's 404s)."""
+    """Rows whose parent exists, and the others (requests naming an unknown row)."""
     ids = parents.select(F.col(parent_key).alias(key))
     return rows.join(ids, key, "left_semi"), rows.join(ids, key, "left_anti")
 

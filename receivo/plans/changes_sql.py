@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic change jobs."""
+"""Expected results as SQL (DuckDB dialect) for the deterministic change jobs."""
 
 MARK_OVERDUE = """
 SELECT * REPLACE (CASE WHEN status = 'pending' AND due_date < DATE '2025-06-30'

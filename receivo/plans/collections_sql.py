@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic collections jobs."""
+"""Expected results as SQL (DuckDB dialect) for the deterministic collections jobs."""
 
 _FLAGGED = """
 SELECT * REPLACE (CASE WHEN status = 'pending' AND due_date < DATE '2025-06-30'

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic analytics jobs."""
+"""Expected results as SQL (DuckDB dialect) for the deterministic analytics jobs."""
 
 LEDGER_INTEGRITY_AUDIT = """
 SELECT 'payments' AS table_name, id, 'orphan_customer' AS problem FROM payments

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+"""Expected results as SQL (DuckDB dialect): what the report jobs return.
 
 Each constant is a plain SQL restatement of one job with its default
 parameters, over views named after the snapshot tables.  The tests run both

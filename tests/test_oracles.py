@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with it row for row.
+"""Every job with an SQL statement of its expected result agrees with it row for row.
 
 Run at sf0.01 and on the ``odd`` tables (nulls, repeated rows and keys).
 """
