@@ -85,7 +85,14 @@ def score(model: LogisticRegressionModel, history: DataFrame, base_rate: float,
         vector_to_array(F.col("probability"))[1].alias("p_late"))
 
 
+def known_before(as_of: dt.date):
+    """Outcomes known before ``as_of``: payments settled before that day, or
+    charges left open past their due date."""
+    return F.col("paid_at").isNull() | (F.to_date("paid_at") < F.lit(as_of))
+
+
 def late_payment_scores(payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Train on all labeled history and score every charge not yet due."""
-    model, history, base = train(labeled_charges(payments, as_of))
+    """Train on the labeled history known before ``as_of`` and score every
+    charge not yet due."""
+    model, history, base = train(labeled_charges(payments, as_of).where(known_before(as_of)))
     return score(model, history, base, to_score(payments, as_of))
