@@ -14,7 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from receivo import schemas
 
-WATERMARK = "2 days"
+# Candidates more than two days behind the latest day are stale.  Spark counts
+# an event at exactly the watermark as late, and day timestamps are whole
+# days, so a delay just under three days drops only those candidates and
+# keeps the ones two days behind.  (Spark filters late rows with the
+# watermark of the previous batch, so a stale row may still pass once; the
+# dedup state keeps it from ever appearing twice.)
+WATERMARK = "2 days 23 hours"
 
 
 def reminder_dedup(candidates: DataFrame, delay: str = WATERMARK) -> DataFrame:
