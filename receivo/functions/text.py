@@ -18,11 +18,6 @@ def full_trim(col: Column) -> Column:
     return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
 
 
-def blank_to_null(col: Column) -> Column:
-    """NULL for NULL or '' (no trimming)."""
-    return F.when(col != "", col)
-
-
 def is_blank(col: Column) -> Column:
     return col.isNull() | (full_trim(col) == "")
 

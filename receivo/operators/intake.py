@@ -7,8 +7,6 @@ the input.  New rows get stable ids from :mod:`receivo.operators.ids`.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,7 +223,3 @@ def import_rows(requests: DataFrame, customer_high: int) -> tuple[DataFrame, Dat
         "seq", "line_no", F.concat(F.lit("Linha "), F.col("line_no").cast("string"),
                                    F.lit(": nome e telefone obrigatórios")).alias("error"))
     return accepted, whole_rejects.unionByName(errors)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

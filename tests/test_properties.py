@@ -145,3 +145,32 @@ def test_portfolio_totals_add_up(spark, data_dir):
         flagged = payments.where(F.col("status") == "overdue").agg(F.sum("amount")).first()[0]
         assert totals.total_to_receive == (totals.total_received + totals.total_overdue
                                            + totals.total_pending + (flagged or 0))
+
+
+def test_run_reports(spark, data_dir):
+    import json as _json
+
+    from receivo.functions.formatting import message_type_label
+    from receivo.operators.links import gateway_request_bodies
+    from receivo.plans import changes as jobs
+    from receivo.plans.collections import gateway_charge_requests_job
+    from receivo.sources.customer_csv import created_per_file
+    path = _sf(data_dir)
+    payments = read_table(spark, path, "payments")
+    flagged = maintenance.count_lapsed(payments, AS_OF).first().flagged
+    assert flagged == payments.where((F.col("status") == "pending")
+                                     & (F.col("due_date") < AS_OF)).count()
+    led = load_ledger(spark, path)
+    files = jobs.apply_customer_files(
+        led, read_table(spark, path, "customer_files"))
+    per_file = created_per_file(files.accepted).agg(F.sum("created")).first()[0]
+    assert per_file == files.accepted.count()
+    imports = jobs.apply_import_requests(led, read_table(spark, path, "api_requests"))
+    report = jobs.import_reports(imports).collect()
+    assert sum(r.created for r in report) == imports.accepted.count()
+    assert all(e.startswith("Linha ") or e.startswith("rows") for r in report for e in r.errors)
+    bodies = gateway_request_bodies(gateway_charge_requests_job(spark, path)).limit(20).collect()
+    assert all(_json.loads(b.body)["billingType"] == "PIX" for b in bodies)
+    labels = spark.createDataFrame([("reminder_before",), ("due_today",), ("overdue",), ("x",)],
+                                   "t string").select(message_type_label(F.col("t"))).collect()
+    assert [r[0] for r in labels] == ["Lembrete", "Vence hoje", "Em atraso", "x"]
