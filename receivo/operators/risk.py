@@ -154,14 +154,13 @@ def portfolio_risk_score(customers: DataFrame, payments: DataFrame, as_of: dt.da
                           P.sum_if(P.paid()).alias("received"),
                           P.count_if(P.late(as_of)).alias("late_count"))
     features = reports.customer_risk_features(customers, payments, as_of)
+    # Largest amount owed first, ties to the lower id: sort structs keyed by
+    # the negated amount, then the id.
     risky = (features.where(F.col("overdue") > 0)
              .orderBy(F.col("total_owed").desc(), F.col("id").asc()).limit(top)
-             .agg(F.collect_list(F.struct(F.col("total_owed"), F.col("id"), F.col("name")))
-                  .alias("_r"))
-             .select(F.transform(F.array_sort(F.col("_r"), lambda a, b: F.when(
-                 a["total_owed"] > b["total_owed"], -1).when(a["total_owed"] < b["total_owed"], 1)
-                 .otherwise(F.when(a["id"] < b["id"], -1).otherwise(1))),
-                 lambda x: x["name"]).alias("high_risk_customers")))
+             .agg(F.array_sort(F.collect_list(F.struct(
+                 (-F.col("total_owed")).alias("key"), F.col("id"), F.col("name")))).alias("_r"))
+             .select(F.transform("_r", lambda x: x["name"]).alias("high_risk_customers")))
     share = F.when(F.col("billed") > 0, F.col("late") / F.col("billed")).otherwise(F.lit(0))
     score = F.round((1 - share) * 100, 1).cast("double")
     report = totals.select(

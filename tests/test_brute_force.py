@@ -368,3 +368,25 @@ def test_import_request_rows(spark, sf):
     got = {(r.seq, r.line_no, r.name, r.phone, r.email, r.document, r.notes)
            for r in changes.import_request_rows_job(spark, path).collect()}
     assert got == expected
+
+
+def test_portfolio_risk_score(spark, sf):
+    path, con = sf
+    report = insight.customer_risk_score_job(spark, path).first()
+    names = [r[0] for r in con.execute("""
+        SELECT c.name FROM customers c JOIN payments p ON p.customer_id = c.id
+        GROUP BY c.id, c.name
+        HAVING count(*) FILTER (WHERE p.status = 'overdue'
+                                OR (p.status = 'pending' AND p.due_date < DATE '2025-06-30')) > 0
+        ORDER BY coalesce(sum(p.amount) FILTER (WHERE p.status NOT IN ('paid', 'cancelled')), 0)
+                 DESC, c.id
+        LIMIT 5""").fetchall()]
+    assert report.high_risk_customers == names
+    billed, late = con.execute("""
+        SELECT sum(amount) FILTER (WHERE status <> 'cancelled'),
+               sum(amount) FILTER (WHERE status = 'overdue'
+                                   OR (status = 'pending' AND due_date < DATE '2025-06-30'))
+        FROM payments""").fetchone()
+    assert report.score == round(float((1 - late / billed) * 100), 1)
+    assert report.band == ("green" if report.score >= 70 else
+                           "amber" if report.score >= 40 else "red")
