@@ -390,3 +390,33 @@ def test_portfolio_risk_score(spark, sf):
     assert report.score == round(float((1 - late / billed) * 100), 1)
     assert report.band == ("green" if report.score >= 70 else
                            "amber" if report.score >= 40 else "red")
+
+
+def test_payment_link_refresh(spark, sf):
+    path, con = sf
+    rows = collections.payment_link_refresh_job(spark, path).collect()
+    expected = {r[0]: r[1:] for r in con.execute("""
+        WITH t AS (
+          SELECT id FROM payments p WHERE (status = 'pending' OR (status = 'overdue' AND NOT EXISTS (
+              SELECT 1 FROM message_logs m WHERE m.payment_id = p.id
+                AND CAST(m.sent_at AS DATE) = DATE '2025-06-30')))
+            AND NOT EXISTS (SELECT 1 FROM pix_links l WHERE l.payment_id = p.id AND
+                (l.expires_at IS NULL OR l.expires_at >= TIMESTAMP '2025-06-30 12:00:00')))
+        SELECT t.id, (SELECT max(id) FROM pix_links l WHERE l.payment_id = t.id),
+          (SELECT arg_max(created_at, id) FROM pix_links l WHERE l.payment_id = t.id)
+        FROM t""").fetchall()}
+    assert {r.payment_id for r in rows} == set(expected)
+    high = con.execute("SELECT max(id) FROM pix_links").fetchone()[0]
+    tokens = con.execute("SELECT list(token) FROM pix_links").fetchone()[0]
+    assert len({r.token for r in rows}) == len(rows) and not ({r.token for r in rows} & set(tokens))
+    new_ids = [r.link_id for r in rows if expected[r.payment_id][0] is None]
+    assert len(set(new_ids)) == len(new_ids) and all(i > high for i in new_ids)
+    for r in rows:
+        old_id, old_created = expected[r.payment_id]
+        if old_id is not None:
+            assert (r.link_id, r.created_at) == (old_id, old_created)
+        else:
+            assert r.created_at == dt.datetime(2025, 6, 30, 12)
+        assert r.url == "https://cobranca.example.com/pix/" + r.token
+        assert r.expires_at == dt.datetime(2025, 7, 3, 12)
+        assert r.gateway_charge_id is None and r.pix_copy_paste is None
