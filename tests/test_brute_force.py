@@ -420,3 +420,32 @@ def test_payment_link_refresh(spark, sf):
         assert r.url == "https://cobranca.example.com/pix/" + r.token
         assert r.expires_at == dt.datetime(2025, 7, 3, 12)
         assert r.gateway_charge_id is None and r.pix_copy_paste is None
+
+
+def test_hourly_dunning_cycle(spark, sf):
+    path, con = sf
+    outbox = collections.hourly_dunning_cycle_job(spark, path)
+    sql = f"""
+    WITH s AS ({collections_sql.SUPPRESS_ALREADY_SENT}),
+    d AS (SELECT s.payment_id, s.type, c.id AS customer_id, c.phone, c.email,
+            regexp_replace(c.phone, '[^0-9]', '', 'g') AS digits
+          FROM s JOIN payments p ON p.id = s.payment_id JOIN customers c ON c.id = p.customer_id)
+    SELECT payment_id, type, 'whatsapp' AS channel, DATE '2025-06-30' AS day, customer_id,
+      CASE WHEN starts_with(digits, '55') THEN digits ELSE '55' || digits END AS recipient FROM d
+    UNION ALL
+    SELECT payment_id, type, 'email', DATE '2025-06-30', customer_id, email FROM d
+    WHERE email IS NOT NULL AND email <> ''
+    """
+    assert_same(outbox.drop("message"), con, sql)
+    live = {}
+    for pid, url in con.execute("""
+            SELECT payment_id, arg_max(url, id) FROM pix_links
+            WHERE expires_at IS NULL OR expires_at >= TIMESTAMP '2025-06-30 12:00:00'
+            GROUP BY payment_id""").fetchall():
+        live[pid] = url
+    names = dict(con.execute("SELECT p.id, c.name FROM payments p JOIN customers c "
+                             "ON c.id = p.customer_id").fetchall())
+    for r in outbox.collect():
+        assert names[r.payment_id] in r.message
+        url = live.get(r.payment_id)
+        assert (url in r.message) if url else "https://cobranca.example.com/pix/" in r.message
