@@ -24,15 +24,18 @@ def _requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mark_overdue_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Payments with every pending charge past due flagged overdue."""
     return maintenance.mark_overdue(read_table(spark, path, "payments"), as_of)
 
 
 def settle_gateway_events_job(spark: SparkSession, path: str) -> DataFrame:
+    """Payments after settling the received-payment webhook events."""
     return maintenance.settle_payments(read_table(spark, path, "payments"),
                                        read_table(spark, path, "gateway_events"))
 
 
 def gateway_settlement_reconciliation_job(spark: SparkSession, path: str) -> DataFrame:
+    """Per charge named by events: counts, span, status and issue."""
     return maintenance.settlement_reconciliation(read_table(spark, path, "payments"),
                                                  read_table(spark, path, "gateway_events"))
 
@@ -44,39 +47,46 @@ def valid_status_changes(api_requests: DataFrame, payments: DataFrame) -> DataFr
 
 
 def payment_status_changes_job(spark: SparkSession, path: str) -> DataFrame:
+    """Payments after the manual status changes of the request log."""
     payments = read_table(spark, path, "payments")
     return maintenance.apply_status_changes(
         payments, valid_status_changes(_requests(spark, path), payments))
 
 
 def recurrence_toggles_job(spark: SparkSession, path: str) -> DataFrame:
+    """Plans after the pause/resume toggles of the request log."""
     toggles = (R.route_requests(_requests(spark, path), R.TOGGLE_RECURRENCE)
                .where(F.col("target_id").isNotNull()).select(F.col("target_id").alias("id")))
     return maintenance.toggle_recurrences(read_table(spark, path, "recurrences"), toggles)
 
 
 def recurrence_deletion_job(spark: SparkSession, path: str) -> DataFrame:
+    """Plans left after the plan deletes of the request log."""
     ids = R.target_ids(_requests(spark, path), R.DELETE_RECURRENCE)
     return maintenance.delete_recurrences(read_table(spark, path, "recurrences"), ids)
 
 
 def customer_deletion_cascade_job(spark: SparkSession, path: str) -> DataFrame:
+    """Rows removed by the customer deletes, per table."""
     ids = R.target_ids(_requests(spark, path), R.DELETE_CUSTOMER)
     return maintenance.delete_customers(load_ledger(spark, path), ids).removed
 
 
 def payment_deletion_job(spark: SparkSession, path: str) -> DataFrame:
+    """Rows removed by the charge deletes, per table."""
     ids = R.target_ids(_requests(spark, path), R.DELETE_PAYMENT)
     return maintenance.delete_payments(load_ledger(spark, path), ids).removed
 
 
 def customer_patching_job(spark: SparkSession, path: str) -> DataFrame:
+    """Customers after the patch requests of the log."""
     patches = maintenance.customer_patch_requests(_requests(spark, path))
     return maintenance.patch_customers(read_table(spark, path, "customers"), patches)
 
 
 def daily_recurring_billing_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                                 now: dt.datetime = D.BILLING_TIME) -> DataFrame:
+    """New charges of the daily plan billing run."""
     return maintenance.recurring_charges(read_table(spark, path, "recurrences"),
                                          read_table(spark, path, "payments"), as_of, now)
 
@@ -84,6 +94,7 @@ def daily_recurring_billing_job(spark: SparkSession, path: str, as_of: dt.date =
 def recurring_billing_backfill_job(spark: SparkSession, path: str,
                                    start: dt.date = dt.date(2025, 6, 1),
                                    end: dt.date = dt.date(2025, 7, 15)) -> DataFrame:
+    """New charges of the daily billing replayed over a range of days."""
     return maintenance.recurring_backfill(read_table(spark, path, "recurrences"),
                                           read_table(spark, path, "payments"), start, end)
 
@@ -139,6 +150,7 @@ def apply_customer_onboarding(ledger: Ledger, api_requests: DataFrame,
 
 
 def customer_onboarding_job(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted customer create requests with their new ids and first charge."""
     return apply_customer_onboarding(load_ledger(spark, path), _requests(spark, path)).accepted
 
 
@@ -159,6 +171,7 @@ def apply_payment_intake(ledger: Ledger, api_requests: DataFrame,
 
 
 def payment_intake_job(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted charge create requests with their new ids."""
     return apply_payment_intake(load_ledger(spark, path), _requests(spark, path)).accepted
 
 
@@ -185,6 +198,7 @@ def apply_recurrence_intake(ledger: Ledger, api_requests: DataFrame,
 
 
 def recurrence_intake_job(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted plan create requests with their first charge."""
     return apply_recurrence_intake(load_ledger(spark, path), _requests(spark, path)).accepted
 
 
@@ -196,6 +210,7 @@ def apply_import_requests(ledger: Ledger, api_requests: DataFrame) -> IntakeResu
 
 
 def import_request_rows_job(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted rows of the bulk import requests with their new ids."""
     return apply_import_requests(load_ledger(spark, path), _requests(spark, path)).accepted
 
 
@@ -223,5 +238,6 @@ def apply_customer_files(ledger: Ledger, files: DataFrame,
 
 def customer_csv_import_job(spark: SparkSession, path: str,
                             now: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
+    """Accepted customers of the uploaded spreadsheets with their new ids."""
     return apply_customer_files(load_ledger(spark, path),
                                 read_table(spark, path, "customer_files"), now).accepted

@@ -93,6 +93,7 @@ def hourly_dunning_cycle_job(spark: SparkSession, path: str,
 
 
 def dunning_candidates_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Charges due a reminder on a day, after flagging, with contact fields."""
     led = load_ledger(spark, path)
     return dunning.dunning_candidates(led.payments, led.customers, as_of)
 
@@ -112,10 +113,12 @@ def _unsent(spark: SparkSession, path: str, as_of: dt.date) -> tuple[Ledger, Dat
 
 def suppress_already_sent_job(spark: SparkSession, path: str,
                               as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Candidates of the day not yet reminded for that charge and type."""
     return _unsent(spark, path, as_of)[1].select("payment_id", "type")
 
 
 def render_reminders_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Reminder text for each unsent candidate, model-written when available."""
     led, unsent = _unsent(spark, path, as_of)
     rendered = dunning.render_messages(unsent, led.pix_links,
                                        read_table(spark, path, "model_replies"))
@@ -124,6 +127,7 @@ def render_reminders_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_O
 
 def build_outbox_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                      company: str = D.COMPANY_NAME) -> DataFrame:
+    """WhatsApp and e-mail outbox rows for the day's reminders."""
     led, unsent = _unsent(spark, path, as_of)
     rendered = dunning.render_messages(unsent, led.pix_links,
                                        read_table(spark, path, "model_replies"))
@@ -133,12 +137,14 @@ def build_outbox_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
 
 def dunning_backfill_job(spark: SparkSession, path: str, start: dt.date = dt.date(2025, 6, 15),
                          end: dt.date = dt.date(2025, 7, 5)) -> DataFrame:
+    """The daily reminder decision replayed over a range of days."""
     led = load_ledger(spark, path)
     logs = read_table(spark, path, "message_logs", days=(start, end))
     return dunning.dunning_backfill(led.payments, led.customers, logs, start, end)
 
 
 def delivery_receipt_logging_job(spark: SparkSession, path: str) -> DataFrame:
+    """New message-log rows for successful delivery receipts."""
     led = load_ledger(spark, path)
     return dunning.log_deliveries(led.message_logs, read_table(spark, path, "delivery_receipts"),
                                   led.payments, led.customers, led.pix_links)
@@ -146,6 +152,7 @@ def delivery_receipt_logging_job(spark: SparkSession, path: str) -> DataFrame:
 
 def payment_link_refresh_job(spark: SparkSession, path: str, now: dt.datetime = D.SNAPSHOT_TIME,
                              base_url: str = D.BASE_URL) -> DataFrame:
+    """Reissued links for charges without a live one."""
     led = _ledger_for_day(spark, path, now.date())
     return links.refresh_links(led.payments, led.pix_links, led.message_logs, now, base_url,
                                D.LINK_SECRET)
@@ -153,18 +160,21 @@ def payment_link_refresh_job(spark: SparkSession, path: str, now: dt.datetime =
 
 def issue_links_job(spark: SparkSession, path: str, now: dt.datetime = D.LINK_ISSUE_TIME,
                     base_url: str = D.BASE_URL) -> DataFrame:
+    """Links built from the gateway's answers to charge requests."""
     led = load_ledger(spark, path)
     answers = links.gateway_answers(read_table(spark, path, "gateway_results"), led.payments)
     return links.issue_links(led.pix_links, answers, now, base_url, D.LINK_SECRET)
 
 
 def gateway_customer_matching_job(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer matched at the gateway by name, or a create request."""
     return links.gateway_matches(read_table(spark, path, "customers"),
                                  read_table(spark, path, "gateway_customers"))
 
 
 def gateway_charge_requests_job(spark: SparkSession, path: str,
                                 now: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
+    """Gateway charge requests for open charges without a live link."""
     led = load_ledger(spark, path)
     return links.gateway_charge_requests(led.payments, led.customers, led.pix_links,
                                          read_table(spark, path, "gateway_customers"), now)

@@ -13,41 +13,49 @@ from receivo.sources.ledger import load_ledger, read_table
 
 
 def ledger_integrity_audit_job(spark: SparkSession, path: str) -> DataFrame:
+    """Every broken reference and inconsistency of the snapshot."""
     return audit.integrity_audit(load_ledger(spark, path))
 
 
 def collections_worklist_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                              now: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
+    """Collector work list: late debt, age, tier and contact per customer."""
     led = load_ledger(spark, path)
     return audit.collections_worklist(led.customers, led.payments, led.pix_links, as_of, now)
 
 
 def days_to_pay_quantiles_job(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to pay per month."""
     return audit.days_to_pay_quantiles(read_table(spark, path, "payments"))
 
 
 def distinct_reminded_customers_daily_job(spark: SparkSession, path: str) -> DataFrame:
+    """Messages and approximate distinct customers reminded per day."""
     return audit.distinct_reminded_customers_daily(read_table(spark, path, "message_logs"),
                                                    read_table(spark, path, "payments"))
 
 
 def parse_risk_reports_job(spark: SparkSession, path: str) -> DataFrame:
+    """Model risk replies parsed into score, band and text fields."""
     return risk.parse_risk_reports(read_table(spark, path, "model_replies"))
 
 
 def collection_prompts_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                            base_url: str = D.BASE_URL) -> DataFrame:
+    """One text-generation prompt per open charge."""
     led = load_ledger(spark, path)
     return risk.collection_prompts(led.payments, led.customers, led.pix_links, as_of, base_url)
 
 
 def portfolio_context_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                           k: int = 20) -> DataFrame:
+    """The assistant's portfolio digest as (section, position, line) rows."""
     led = load_ledger(spark, path)
     return risk.portfolio_context(led.customers, led.payments, as_of, k)
 
 
 def customer_risk_score_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """A rule-based portfolio risk report in the model's report shape."""
     led = load_ledger(spark, path)
     return risk.portfolio_risk_score(led.customers, led.payments, as_of)
 
@@ -80,19 +88,23 @@ def risk_analysis_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF)
 
 
 def late_payment_model_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Probability of late payment for every charge not yet due."""
     return late_model.late_payment_scores(read_table(spark, path, "payments"), as_of)
 
 
 def receivables_aging_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Open charges by days-overdue tier."""
     return audit.receivables_aging(read_table(spark, path, "payments"), as_of)
 
 
 def collection_rate_monthly_job(spark: SparkSession, path: str,
                                 as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Billed, paid and paid-on-time amounts per due month."""
     return audit.collection_rate_monthly(read_table(spark, path, "payments"), as_of)
 
 
 def recurring_revenue_forecast_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                                    months: int = 6) -> DataFrame:
+    """What active plans will bill in each coming month."""
     return audit.recurring_revenue_forecast(read_table(spark, path, "recurrences"), as_of,
                                             months)
