@@ -55,7 +55,7 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
     once = (api_requests.dropDuplicates(["seq"])
             .withColumn("doc", J.parse(F.col("body"))))
     # The log is small next to the ledger; it is parsed and stored once.
-    parsed = materialize(spark, {"requests": once.drop("doc")}, "replay-log")["requests"] \
+    parsed = materialize({"requests": once.drop("doc")}, "replay-log")["requests"] \
         .withColumn("doc", J.parse(F.col("body")))
     customer_high = high_water(ledger.customers)
     payment_high = high_water(ledger.payments)
@@ -63,14 +63,14 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
 
     onboarded = intake.onboard_customers(_route(parsed, R.CREATE_CUSTOMER), customer_high,
                                          payment_high)
-    onboarded = materialize(spark, {"onboarded": onboarded}, "replay-onboarded")["onboarded"]
+    onboarded = materialize({"onboarded": onboarded}, "replay-onboarded")["onboarded"]
     customer_high = max(customer_high, high_water(onboarded, "customer_id"))
     payment_high = max(payment_high, high_water(onboarded, "payment_id"))
     imported, import_errors = intake.import_rows(_route(parsed, R.IMPORT_CUSTOMERS),
                                                  customer_high)
     charged, charge_rejects = intake.append_payment_requests(
         _route(parsed, R.CREATE_PAYMENT), ledger.customers, payment_high)
-    charged = materialize(spark, {"charged": charged}, "replay-charged")["charged"]
+    charged = materialize({"charged": charged}, "replay-charged")["charged"]
     payment_high = max(payment_high, high_water(charged, "payment_id"))
     planned, plan_rejects = intake.add_recurrence_requests(
         _route(parsed, R.CREATE_RECURRENCE), ledger.customers, plan_high, payment_high)
@@ -97,8 +97,8 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
     new_plans = planned.select(
         F.col("recurrence_id").alias("id"), "customer_id", "amount", "description",
         "day_of_month", F.lit(True).alias("active"), F.col("received_at").alias("created_at"))
-    created = materialize(spark, {"customers": new_customers, "payments": new_payments,
-                                  "recurrences": new_plans}, "replay-created")
+    created = materialize({"customers": new_customers, "payments": new_payments,
+                           "recurrences": new_plans}, "replay-created")
     issued = links.issue_links(
         ledger.pix_links,
         created["payments"].select(F.col("id").alias("payment_id"),

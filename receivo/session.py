@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run
 # time (broadcasting a side only once its measured size is below the threshold)
@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
 }
 
 
+DEFAULT_CHECKPOINTS = "/tmp/receivo-checkpoints"
+
+
 def build_session(master: str | None = None, app_name: str = "receivo",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings (plus ``conf``)."""
@@ -32,21 +35,28 @@ def build_session(master: str | None = None, app_name: str = "receivo",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and stage tables.
 
-    Jobs that cut lineage or keep streaming state write below it.  It must be
-    set (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); a
-    machine-local default would not survive the loss of an executor.
+    It is the one the cluster names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).  Where neither is set, a folder on
+    Hadoop's default file system serves, which all executors share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir() or DEFAULT_CHECKPOINTS)
     return root.rstrip("/")
 
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/receivo-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back.
+
+    Later steps then start from files that outlive a lost executor, and
+    nothing before them is computed twice.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receivo.session import stored
+
 MARKER = "_COMMITTED"
 
 
@@ -58,24 +60,7 @@ def write_lines(lines: DataFrame, out_dir: str, order: str = "line_no",
      .select("line").write.mode("errorifexists").option("lineSep", line_sep).text(out_dir))
 
 
-def materialize(spark: SparkSession, tables: dict[str, DataFrame],
-                purpose: str) -> dict[str, DataFrame]:
-    """Cut the lineage of several tables at once.
-
-    With a checkpoint folder configured the tables are written below it and
-    read back, so later stages start from files that survive executor loss.
-    Without one they are persisted (memory and disk) and computed once.
-    """
-    from receivo.session import new_scratch_dir
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        out = new_scratch_dir(spark, purpose)
-        for name, df in tables.items():
-            df.write.parquet(f"{out}/{name}.parquet")
-        return {name: spark.read.parquet(f"{out}/{name}.parquet") for name in tables}
-    result = {}
-    for name, df in tables.items():
-        kept = df.persist()
-        kept.count()
-        result[name] = kept
-    return result
+def materialize(tables: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """Write several tables below the checkpoint folder and read them back, so
+    later stages start from files that survive executor loss."""
+    return {name: stored(df, f"{purpose}-{name}") for name, df in tables.items()}
