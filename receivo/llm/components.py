@@ -27,14 +27,15 @@ def components(links: DataFrame) -> DataFrame:
     neighbours is only ever aggregated or joined, never gathered.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b").distinct()
-    before = None
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b")
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, larger_only=True).distinct()
         links = stored(_to_smallest(large, larger_only=False).filter("a > b").distinct(), "components")
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        # Done when every node hangs directly on one root.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).filter(
+                "hangs + holds > 1").isEmpty():
             roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
             return roots.union(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state

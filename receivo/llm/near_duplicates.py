@@ -59,7 +59,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(sizes)
         set_id = np.zeros(len(sizes), np.uint64)
         bands = np.zeros((len(sizes), BANDS), np.uint64)
-        bits = np.zeros((len(sizes), ROWS * BANDS), bool)
+        bits = np.zeros((len(sizes), -(-ROWS * BANDS // 64) * 64), bool)      # filled up to whole words
         if len(full):
             starts = bounds[:-1][full]
             set_id[full] = mix(np.add.reduceat(mix(hashes + np.uint64(77)), starts) + sizes[full].astype(np.uint64))
@@ -90,36 +90,43 @@ def _least_estimate() -> float:
 
 
 def _linked(group: pd.DataFrame) -> pd.DataFrame:
-    """Links among the sets of one group that connect all that belong together: a, b.
+    """Each linked set of a group and the smallest set_id it is linked with, directly or through others: a, b.
 
     A search from each set reaches the sets not yet reached, so a group of n sets gives fewer
-    than n links.
+    than n links, and sets that belong together already are never compared.
     """
     group = group.drop_duplicates("set_id")
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-    bits = np.array([np.frombuffer(b, np.uint8) for b in group["bits"]])
-    ids, sizes = group["set_id"].to_numpy(), np.array([len(s) for s in sets])
+    ids = group["set_id"].to_numpy()
+    sizes = group["shingles"].map(len).to_numpy() // 8
+    _, codes = np.unique(np.frombuffer(b"".join(group["shingles"]), np.uint64), return_inverse=True)
+    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    bits = np.array([np.frombuffer(b, np.uint64) for b in group["bits"]])
+    mine = np.zeros(len(codes) + 1, bool)
     left, least, found = np.arange(len(ids)), _least_estimate(), []
     while len(left):
-        queue, left = [left[0]], left[1:]
+        queue, together, left = [left[0]], [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = (estimate(bits[at], bits[left]) >= least) & (
-                100 * np.minimum(sizes[at], sizes[left]) >= LINK_PERCENT * np.maximum(sizes[at], sizes[left]))
-            reached = np.zeros(len(left), bool)
-            for i in np.flatnonzero(near):
-                other = sets[left[i]]
-                place = np.minimum(np.searchsorted(sets[at], other), sizes[at] - 1)
-                common = int((sets[at][place] == other).sum())
-                reached[i] = 100 * common >= LINK_PERCENT * (sizes[at] + len(other) - common)
-            found += [(ids[at], ids[j]) for j in left[reached]]
-            queue += list(left[reached])
-            left = left[~reached]
+            near = np.flatnonzero((estimate(bits[at], bits[left]) >= least) & (
+                100 * np.minimum(sizes[at], sizes[left]) >= LINK_PERCENT * np.maximum(sizes[at], sizes[left])))
+            if not len(near):
+                continue
+            others = left[near]
+            mine[sets[at]] = True
+            common = np.add.reduceat(mine[np.concatenate([sets[i] for i in others])].astype(np.int64),
+                                     np.cumsum(sizes[others]) - sizes[others])
+            mine[sets[at]] = False
+            reached = 100 * common >= LINK_PERCENT * (sizes[at] + sizes[others] - common)
+            queue += list(others[reached])
+            together += list(others[reached])
+            left = np.delete(left, near[reached])
+        root = ids[together].min()
+        found += [(i, root) for i in ids[together] if i != root]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """Links a, b among stored members of families (family, set_id, bits, shingles), on full sets.
+def _groups(members: DataFrame) -> DataFrame:
+    """Groups among stored members of families (family, set_id, bits, shingles), on full sets: node, root.
 
     A family over GROUP_SETS is cut into parts that share some hubs.  Its sets that don't end up
     in its largest component are then compared with every part, so no link is missed.
@@ -136,10 +143,12 @@ def _links(members: DataFrame) -> DataFrame:
     shared = F.when(is_hub & (F.col("parts") > 1), every_part).otherwise(F.array("part"))
     links = compared(members.withColumn("part", F.explode(shared)), "part")
     large = members.filter("parts > 1")
+    groups = links.union(links.select("b", "b").distinct()).toDF("node", "root")
     if large.isEmpty():
-        return links
+        return groups
 
-    found = components(links.join(large.select(F.col("set_id").alias("a")).distinct(), "a", "left_semi"))
+    in_large = large.select(F.col("set_id").alias("node"))
+    found = components(groups.join(in_large, "node", "left_semi"))
     placed = (large.select("family", "set_id").join(found, large.set_id == found.node, "left")
               .select("family", "set_id", F.coalesce("root", "set_id").alias("root")))
     main = (placed.groupBy("family", "root").agg(F.count("*").alias("n"))
@@ -151,7 +160,8 @@ def _links(members: DataFrame) -> DataFrame:
     alone = large.join(apart, ["family", "set_id"], "left_semi").withColumn(
         "block", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("blocks")).cast("int"))
     pairs = large.withColumn("block", every_block).unionByName(alone.withColumn("part", F.explode(every_part)))
-    return links.union(compared(pairs, "part", "block"))
+    more = compared(pairs, "part", "block").toDF("node", "root")
+    return groups.join(in_large, "node", "left_anti").union(components(found.union(more)))
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +200,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
                      .select("family", "set_id", "bits", "text")
                      .mapInArrow(_with_shingles, "family long, set_id long, bits binary, shingles binary"),
                      "near-members")
-    groups = components(_links(members))
+    groups = _groups(members)
     firsts = classes.join(groups, classes.set_id == groups.node).groupBy("root").agg(F.min("first").alias("group_first"))
     linked = groups.join(firsts, "root").select(F.col("node").alias("set_id"), "group_first")
     named = classes.select("set_id", "first").join(linked, "set_id", "left").select(
