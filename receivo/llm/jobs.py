@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.llm import (approximate_search, exact_search, language_model, line_templates, mixing, near_duplicates,
-                         packing, personal_data, toxicity, vectors)
+                         packing, personal_data, repeated_text, toxicity, vectors)
 
 
 def source_mix_job(spark: SparkSession, path: str) -> DataFrame:
@@ -89,3 +89,9 @@ def approximate_search_job(spark: SparkSession, path: str) -> DataFrame:
     """Ten near neighbours of every hundredth vector."""
     data = spark.read.parquet(f"{path}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
     return approximate_search.nearest(data.filter("vec_id % 100 = 0"), data, 10)
+
+
+def repeated_text_job(spark: SparkSession, path: str) -> DataFrame:
+    """What stays of every document once strings of 200 bytes that repeat anywhere are removed."""
+    cut = repeated_text.remove_repeated(spark.read.parquet(f"{path}/documents.parquet"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -51,7 +51,8 @@ def _pairs(tokens: Words) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + tokens.hash)
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the counts of equal ones added up."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
@@ -67,14 +68,14 @@ def _counted(take: Callable[[Words], np.ndarray], batches: Iterator[pa.RecordBat
         size += len(waiting[-1])
         if size > FLUSH_ENTRIES:
             new = np.concatenate(waiting)
-            keys, counts = _merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            keys, counts = merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
             waiting, size = [], 0
             if len(keys) > FLUSH_ENTRIES:
                 yield keys, counts
                 keys, counts = keys[:0], counts[:0]
     if waiting or len(keys):
         new = np.concatenate([keys[:0], *waiting])
-        yield _merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+        yield merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def build_filter(docs: DataFrame, segments: int) -> CountFilter:
 
     def levels(group: pd.DataFrame) -> pd.DataFrame:
         keys, counts = (np.concatenate([np.frombuffer(x, "<u4") for x in group[c]]) for c in ("keys", "counts"))
-        keys, counts = _merged(keys, counts.astype(np.int64))
+        keys, counts = merged(keys, counts.astype(np.int64))
         level = _level(counts)
         order = np.argsort(-level, kind="stable")
         sizes = np.bincount(level, minlength=LEVELS + 1)
