@@ -1,7 +1,7 @@
 """Dropping lines whose template recurs across documents.
 
 Lines go down a tree of fixed depth: first by their number of words, then by their leading words,
-with words that hold a digit taken as variable.  In a leaf, the word that most lines share at a
+with numbers taken as variable.  In a leaf, the word that most lines share at a
 position is part of the leaf's template; a line that agrees with enough of it is an instance of
 the template, and any other line stands for itself.
 """
@@ -17,25 +17,30 @@ LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_DOCUMENTS = 3
 AGREEMENT = 0.7
-VARIABLE = "<*>"
+VARIABLE = "#"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line of at least MIN_WORDS words: row, pos, words, leaf and id of the exact wording."""
+    """Each line of at least MIN_WORDS words: row, pos, masked line, leaf and id of the exact wording.
+
+    Words are what single spaces separate.  Digits count as one variable mark, so "item 12" and
+    "item 7" are worded alike.
+    """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    masked = F.regexp_replace("line", r"[^\s]*[0-9][^\s]*", VARIABLE)
-    words = F.filter(F.split(masked, r"\s+"), lambda w: w != "")
-    return (lines.select("row", "pos", words.alias("words")).filter(F.size("words") >= MIN_WORDS)
-            .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)))
-            .withColumn("wording", F.xxhash64("words", F.lit(1))))
+    lines = lines.select("row", "pos", F.regexp_replace(F.trim("line"), "[0-9]+", VARIABLE).alias("masked"))
+    words = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
+    return (lines.filter(words >= MIN_WORDS)
+            .withColumn("leaf", F.xxhash64(words, F.substring_index("masked", " ", LEADING_WORDS)))
+            .withColumn("wording", F.xxhash64("masked", F.lit(1))))
 
 
 def _instances(lines: DataFrame, wordings: DataFrame) -> DataFrame:
     """Wordings that are instances of their leaf's template: leaf, wording."""
-    mixed = (wordings.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("lines").alias("lines"))
-             .filter((F.col("n") > 1) & (F.col("lines") >= MIN_DOCUMENTS)).select("leaf"))
+    # Stored first, so that its measured size decides whether the lines must be shuffled to it.
+    mixed = stored(wordings.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("lines").alias("lines"))
+                   .filter((F.col("n") > 1) & (F.col("lines") >= MIN_DOCUMENTS)).select("leaf"), "line-leaves")
     texts = stored(lines.join(mixed, "leaf").groupBy("leaf", "wording")
-                   .agg(F.count("*").alias("lines"), F.first("words").alias("words")), "line-wordings")
+                   .agg(F.count("*").alias("lines"), F.split(F.first("masked"), " ").alias("words")), "line-wordings")
     at_position = (texts.select("leaf", "lines", F.posexplode("words").alias("pos", "word"))
                    .groupBy("leaf", "pos", "word").agg(F.sum("lines").alias("lines"))
                    .groupBy("leaf", "pos").agg(F.max(F.struct("lines", "word")).alias("top"),
