@@ -2,7 +2,7 @@
 
 Sorted suffixes bring repeated strings together.  Sorting the suffix of every byte would send the
 corpus many times over, so a suffix stands for a stretch of strings: each 200-byte string is
-represented by the place in it whose 40-byte gram has the least hash.  Equal strings share that
+represented by the place in it whose 100-byte gram has the least hash.  Equal strings share that
 place, so their suffixes start alike and meet in the sort.
 
 Tasks sort their suffixes and exchange them as front-coded runs: of each suffix, only what differs
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +27,14 @@ from receivo.llm.language_model import bit_of, merged, segment_of
 from receivo.session import stored
 
 LENGTH = 200
-GRAM = 40
+GRAM = 100
 STARTS = LENGTH - GRAM + 1           # grams in a string
 SLICE = 1 << 22                      # strings handled at once; places must fit 24 bits
-RUN_BYTES = 48 << 20                 # suffixes a task sorts before it sends a run
+RUN_BYTES = 32 << 20                 # suffixes a task sorts before it sends a run
 FILTER_SEGMENTS = 64
 MAX_FILTER_BYTES = 64 << 20
 SAMPLE_GRAMS = 20_000                # picks the bounds of the sorted ranges
-RANGE_GRAMS = 40_000                 # repeated grams in a range
+RANGE_GRAMS = 10_000                 # repeated grams in a range
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -170,6 +171,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 def _runs(bounds: list[bytes], filter_) -> callable:
     """A function that sends a task's suffixes as sorted, front-coded runs, one for each range."""
     def send(found: dict) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(3).compress
         keys = sorted(found)
         ranges = np.searchsorted(np.array(bounds, dtype=object), np.array([k[0][:GRAM] for k in keys], dtype=object),
                                  side="right") if keys else np.zeros(0, int)
@@ -178,8 +180,8 @@ def _runs(bounds: list[bytes], filter_) -> callable:
             own = keys[np.searchsorted(ranges, range_):np.searchsorted(ranges, range_, side="right")]
             shared, tails, lengths = front_coded([forward for forward, _ in own])
             places = np.array([(i, *place) for i, key in enumerate(own) for place in found[key]], "<i8")
-            out.append({"range": int(range_), "shared": shared.tobytes(), "tails": tails, "lengths": lengths.tobytes(),
-                        "backs": b"".join(back for _, back in own),
+            out.append({"range": int(range_), "shared": shared.tobytes(), "tails": pack(tails), "lengths": lengths.tobytes(),
+                        "backs": pack(b"".join(back for _, back in own)),
                         "back_lengths": np.array([len(back) for _, back in own], "<u2").tobytes(),
                         "places": places.tobytes()})
         yield pd.DataFrame(out, columns=["range", "shared", "tails", "lengths", "backs", "back_lengths", "places"])
@@ -217,11 +219,12 @@ def _repeated(contexts: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
     """Merge a range's runs and find the repeated stretches: doc_id, text_id, start, end in bytes."""
-    runs, backs, places = [], [], []
+    runs, backs, places, unpack = [], [], [], zstandard.ZstdDecompressor().decompress
     for r in group.itertuples():
-        runs.append(_decoded(np.frombuffer(r.shared, "<u2"), r.tails, np.frombuffer(r.lengths, "<u2")))
+        runs.append(_decoded(np.frombuffer(r.shared, "<u2"), unpack(r.tails), np.frombuffer(r.lengths, "<u2")))
         ends = np.cumsum(np.frombuffer(r.back_lengths, "<u2"), dtype=np.int64)
-        backs.append(iter([r.backs[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
+        before = unpack(r.backs)
+        backs.append(iter([before[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
         place = np.frombuffer(r.places, "<i8").reshape(-1, 4)
         places.append(iter(np.split(place[:, 1:], np.searchsorted(place[:, 0], np.arange(1, len(ends))))))
     out: list[np.ndarray] = []
