@@ -131,16 +131,15 @@ def build_outbox(messages: DataFrame, company: str, as_of: dt.date) -> DataFrame
     value = fmt.brl(F.col("amount"))
     due = F.coalesce(fmt.br_date(F.col("due_date")), F.lit(""))
     subject = F.when(F.col("type") == DUE_TODAY,
-                     F.concat(F.lit(f"[{company}] Cobrança de "), value, F.lit(" vence hoje"))) \
-        .otherwise(F.concat(F.lit(f"[{company}] Cobrança de "), value,
-                            F.lit(" — vencimento "), due))
+                     F.concat(F.lit(f"{company}: último dia para pagar "), value)) \
+        .otherwise(F.concat(F.lit(f"{company}: lembrete de "), value, F.lit(" com data "), due))
     url = F.coalesce(F.col("pix_url"), F.lit(""))
     html = F.concat(
         F.lit("<!DOCTYPE html><html lang=\"pt-BR\"><body><h1>"), F.lit(company),
         F.lit("</h1><p>Olá, <strong>"), html_escape(F.coalesce(F.col("name"), F.lit(""))),
-        F.lit("</strong></p><p>"), value, F.lit(" — vencimento "), due,
+        F.lit("</strong></p><p>Valor: "), value, F.lit("<br>Data: "), due,
         F.lit("</p><div style=\"white-space: pre-line\">"), html_escape(F.col("message")),
-        F.lit("</div><p><a href=\""), html_escape(url), F.lit("\">Pagar agora via Pix</a></p>"),
+        F.lit("</div><p><a href=\""), html_escape(url), F.lit("\">Abrir o link de pagamento</a></p>"),
         F.lit("</body></html>"))
     whatsapp = F.struct(F.lit("whatsapp").alias("channel"),
                         whatsapp_number(F.col("phone")).alias("recipient"),

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKETS = 1 << 16     # the most tasks that can number rows at once
+
+
 def high_water(df: DataFrame, column: str = "id") -> int:
     """Largest value of ``column`` (0 for an empty table): one scalar."""
     value = df.agg(F.max(column)).first()[0]
@@ -21,7 +24,7 @@ def high_water(df: DataFrame, column: str = "id") -> int:
 
 
 def assign_ids(rows: DataFrame, keys: list[str], high: int, name: str = "id",
-               buckets: int = 64) -> DataFrame:
+               buckets: int = BUCKETS) -> DataFrame:
     """Add ``name`` = a new id above ``high`` to each row.
 
     ``keys`` must identify a row uniquely; the id depends only on the keys,

@@ -200,7 +200,7 @@ def import_rows(requests: DataFrame, customer_high: int) -> tuple[DataFrame, Dat
     usable = F.coalesce(F.size(rows) > 0, F.lit(False))
     whole_rejects = requests.where(~usable).select(
         "seq", F.lit(None).cast("int").alias("line_no"),
-        F.lit("rows[] obrigatório").alias("error"))
+        F.lit("a requisição não traz linhas").alias("error"))
     elements = (requests.where(usable)
                 .select("seq", "received_at", F.posexplode(rows).alias("_i", "_row")))
     el = F.col("_row")
@@ -221,5 +221,5 @@ def import_rows(requests: DataFrame, customer_high: int) -> tuple[DataFrame, Dat
         F.col("received_at").alias("created_at"))
     errors = numbered.where(~ok).select(
         "seq", "line_no", F.concat(F.lit("Linha "), F.col("line_no").cast("string"),
-                                   F.lit(": nome e telefone obrigatórios")).alias("error"))
+                                   F.lit(": falta nome ou telefone")).alias("error"))
     return accepted, whole_rejects.unionByName(errors)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["log_amount", "due_day", "due_weekday", "recurring", "lead_days",
+FEATURES = ["log_amount", "due_day", "due_weekday", "recurring", "log_lead_days",
             "customer_late_rate", "log_customer_history"]
 PRIOR_WEIGHT = 5.0
 
@@ -60,7 +60,7 @@ def _features(rows: DataFrame, history: DataFrame, base_rate: float,
         F.dayofmonth("due_date").cast("double").alias("due_day"),
         F.dayofweek("due_date").cast("double").alias("due_weekday"),
         F.col("recurrence_id").isNotNull().cast("double").alias("recurring"),
-        F.greatest(F.least(lead, F.lit(365)), F.lit(-365)).cast("double").alias("lead_days"),
+        (F.signum(lead) * F.log1p(F.abs(lead))).alias("log_lead_days"),
         rate.alias("customer_late_rate"),
         F.log1p(n).alias("log_customer_history"))
 

@@ -198,11 +198,6 @@ def _statement_charges(payments: DataFrame, customers: DataFrame, start, end,
     return p.join(contact, "customer_id")
 
 
-def statement_order() -> list:
-    """Latest due date first, then charge id."""
-    return [F.col("due_date").desc(), F.col("id").asc()]
-
-
 def statement_rows(payments: DataFrame, customers: DataFrame, start: dt.date | None = None,
                    end: dt.date | None = None, status: str | None = None) -> DataFrame:
     """Printable statement rows, latest due first, numbered from 1."""
@@ -213,7 +208,7 @@ def statement_rows(payments: DataFrame, customers: DataFrame, start: dt.date | N
         fmt.status_label(F.col("status")).alias("status_text"),
         F.coalesce(F.when(F.col("description") != "", F.col("description")),
                    F.lit("—")).alias("description_text"))
-    positioned = with_position(rows, [F.col("due_date").desc(), F.col("payment_id").asc()])
+    positioned = with_position(rows, "payment_id", "due_date")
     return positioned.select("position", "payment_id", "customer_name", "customer_phone",
                              "amount_text", "due_text", "status_text", "description_text")
 
@@ -254,7 +249,7 @@ def export_payments_lines(payments: DataFrame, customers: DataFrame,
                        q(fmt.br_date(F.col("due_date"))), q(fmt.status_label(F.col("status"))),
                        q(fmt.br_date(F.col("paid_at"))), q(F.col("description")),
                        q(fmt.br_date(F.col("created_at"))))
-    body = with_position(rows.select("id", "due_date", line.alias("line")), statement_order(),
+    body = with_position(rows.select("id", "due_date", line.alias("line")), "id", "due_date",
                          name="n")
     header = payments.sparkSession.createDataFrame(
         [(1, BOM + ";".join(EXPORT_HEADER))], "line_no bigint, line string")

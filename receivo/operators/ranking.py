@@ -1,38 +1,38 @@
 """Global row positions without a single-partition window.
 
-A window with no PARTITION BY moves every row into one task.  Instead the rows
-are range-partitioned and sorted on the order key, each task numbers its own
-rows, and a tiny table of per-partition counts (one row per partition) gives
-each partition its offset.
+A window with no PARTITION BY moves every row into one task.  Instead rows are grouped by values
+they carry: the day, and a fixed range of ids within it.  Only the counts of the groups are added
+up in order; each row then adds its number inside its group.  Positions follow from the values
+alone, never from how Spark happens to partition the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+IDS_PER_GROUP = 100_000
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+def with_position(df: DataFrame, id_column: str, day_column: str | None = None,
+                  name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based position, latest day first, then by ascending id.
 
-    ``order`` must be a total order (end it with a unique key).
+    Without ``day_column`` the order is by id alone.  Ids must be unique; a
+    missing day comes last.
     """
-    ranged = (df.repartitionByRange(partitions, *order) if partitions
-              else df.repartitionByRange(*order))
-    numbered = (ranged.sortWithinPartitions(*order)
-                .withColumn("_rowid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright(F.col("_rowid"), _LOCAL_BITS))
-                .withColumn("_local", F.col("_rowid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running count before it is its offset.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_n")).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local") + 1)
-            .drop("_rowid", "_part", "_local", "_offset"))
+    day = (F.coalesce(F.unix_date(F.col(day_column)), F.lit(-2**31)) if day_column
+           else F.lit(0)).cast("int")
+    grouped = df.withColumn("_day", day).withColumn(
+        "_range", F.floor(F.col(id_column) / IDS_PER_GROUP))
+    sizes = grouped.groupBy("_day", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    in_day = Window.partitionBy("_day").orderBy("_range")
+    # One row per day.
+    days = sizes.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+    later = F.sum("_day_n").over(Window.orderBy(F.desc("_day"))) - F.col("_day_n")
+    offsets = sizes.join(days.select("_day", later.alias("_later")), "_day").select(
+        "_day", "_range", (F.col("_later") + F.sum("_n").over(in_day) - F.col("_n")).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_day", "_range").orderBy(id_column))
+    return (grouped.withColumn("_inside", inside).join(offsets, ["_day", "_range"])
+            .withColumn(name, F.col("_before") + F.col("_inside"))
+            .drop("_day", "_range", "_inside", "_before"))

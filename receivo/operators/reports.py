@@ -207,11 +207,13 @@ def quick_search(customers: DataFrame, payments: DataFrame, term: str | None,
                  k: int = 6) -> DataFrame:
     """First k matching customer balances, newest first; none for a blank or
     one-character term."""
-    balances = customer_balances(customers, payments, term if term else None)
-    if term is None or not term.strip() or len(term) < 2:
-        balances = balances.where(F.lit(False))
     order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
-    top = balances.orderBy(*order).limit(k)
+    shown = search_customers(customers, term or "").orderBy(*order).limit(k)
+    if term is None or not term.strip() or len(term) < 2:
+        shown = shown.where(F.lit(False))
+    # The order rests on customers alone, so only the charges of those shown are added up.
+    own = payments.join(F.broadcast(shown.select(F.col("id").alias("customer_id"))), "customer_id", "left_semi")
+    top = customer_balances(shown, own)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "id", "name", "phone", "total_payments", "total_amount",
                       "paid_amount", "overdue_amount")

@@ -128,7 +128,7 @@ def portfolio_context(customers: DataFrame, payments: DataFrame, as_of: dt.date,
         F.lit("totals").alias("section"), F.lit(5).cast("bigint").alias("position"),
         F.concat(F.lit("Clientes cadastrados: "), F.col("n").cast("string")).alias("line"))
     paid_totals = reports.customer_paid_totals(customers, payments)
-    per_customer = with_position(paid_totals, [F.col("id").asc()]).select(
+    per_customer = with_position(paid_totals, "id").select(
         F.lit("customers").alias("section"), F.col("position").cast("bigint"),
         F.concat(F.lit("Cliente: "), F.coalesce(F.col("name"), F.lit("")),
                  F.lit(" | cobranças: "), F.col("total_payments").cast("string"),

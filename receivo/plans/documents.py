@@ -2,8 +2,8 @@
 
 Every part is a bounded aggregate (one summary row, one row per month, a
 top-k list), so the document never gathers an unbounded table into one row.
-The dashboard shows the earliest upcoming charges; the full list is the
-upcoming-payments listing.
+Upcoming charges are unbounded, so the dashboard document counts and sums them
+per due day, and each charge is a JSON row of its own beside it.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from receivo.operators import listings, reports
 from receivo.plans import defaults as D
 from receivo.sources.ledger import load_ledger
 
-UPCOMING_SHOWN = 50
-
-
 def _as_array(df: DataFrame, name: str, order: list[str]) -> DataFrame:
     """A small frame as one row holding its rows as a sorted array of structs."""
     return df.agg(F.array_sort(F.collect_list(F.struct(*order, *[
@@ -34,28 +31,29 @@ def _one_row(*parts: DataFrame) -> DataFrame:
     return out.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
 
 
-def dashboard_document(ledger, as_of: dt.date, messages: int = 10,
-                       upcoming_shown: int = UPCOMING_SHOWN) -> DataFrame:
+def dashboard_document(ledger, as_of: dt.date, messages: int = 10) -> DataFrame:
+    """One ``dashboard`` row and an ``upcoming_charge`` row for each charge due soon."""
     summary = reports.portfolio_summary(ledger.payments, as_of)
     monthly = _as_array(reports.trailing_monthly(ledger.payments, as_of), "monthly", ["month"])
     upcoming = listings.upcoming_payments(ledger.payments, ledger.customers, ledger.pix_links,
                                           as_of)
-    upcoming_count = upcoming.agg(F.count(F.lit(1)).alias("upcoming_count"))
-    upcoming_top = _as_array(upcoming.orderBy("due_date", "id").limit(upcoming_shown),
-                             "upcoming", ["due_date", "id"])
+    per_day = _as_array(upcoming.groupBy("due_date").agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("amount")), "upcoming", ["due_date"])
     recent = _as_array(listings.recent_messages(ledger.message_logs, ledger.payments,
                                                 ledger.customers, messages)
                        .drop("amount"), "messages", ["rank"])
     doc = _one_row(summary.select(F.struct(*summary.columns).alias("summary")), monthly,
-                   upcoming_count, upcoming_top, recent)
-    return doc.select(F.lit(as_of).alias("as_of"),
+                   per_day, recent)
+    charges = upcoming.select(F.lit(as_of).alias("as_of"), F.lit("upcoming_charge").alias("part"),
+                              F.to_json(F.struct(*upcoming.columns), {"ignoreNullFields": "false"})
+                              .alias("document"))
+    return doc.select(F.lit(as_of).alias("as_of"), F.lit("dashboard").alias("part"),
                       F.to_json(F.struct(
                           "summary",
                           F.coalesce("monthly", F.array()).alias("monthly"),
-                          "upcoming_count",
                           F.coalesce("upcoming", F.array()).alias("upcoming"),
                           F.coalesce("messages", F.array()).alias("messages")),
-                          {"ignoreNullFields": "false"}).alias("document"))
+                          {"ignoreNullFields": "false"}).alias("document")).unionByName(charges)
 
 
 def period_document(ledger, start: dt.date | None, end: dt.date | None,

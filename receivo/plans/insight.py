@@ -54,13 +54,16 @@ def portfolio_context_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_
     return risk.portfolio_context(led.customers, led.payments, as_of, k)
 
 
-def customer_risk_score_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
-    """A rule-based portfolio risk report in the model's report shape."""
+def customer_risk_score_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
+                            top: int = 5) -> DataFrame:
+    """A rule-based portfolio risk report in the model's report shape, naming the
+    ``top`` customers with the largest late debt."""
     led = load_ledger(spark, path)
-    return risk.portfolio_risk_score(led.customers, led.payments, as_of)
+    return risk.portfolio_risk_score(led.customers, led.payments, as_of, top)
 
 
-def risk_analysis_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def risk_analysis_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
+                      top: int = 5) -> DataFrame:
     """The risk screen: portfolio totals and at-risk count sent to the model,
     with the latest parsed model report (or the rule-based score without one)."""
     led = load_ledger(spark, path)
@@ -75,7 +78,7 @@ def risk_analysis_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF)
                                      "high_risk_customers", "recommendation"),
                             F.struct("created_at", "reply_id")).alias("r"))
               .select(F.lit("model").alias("source"), "r.*"))
-    fallback = risk.portfolio_risk_score(led.customers, led.payments, as_of) \
+    fallback = risk.portfolio_risk_score(led.customers, led.payments, as_of, top) \
         .select(F.lit("rules").alias("source"), F.lit(None).cast("bigint").alias("reply_id"), "*")
     report = (parsed.where(F.col("reply_id").isNotNull()).unionByName(fallback)
               .orderBy(F.col("source")).limit(1))

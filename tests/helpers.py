@@ -20,20 +20,21 @@ def payment(id, customer_id, amount, due, status, paid_at=None, description=None
             recurrence_id, created_at)
 
 
-def seed_ledger(spark):
-    """Three customers and six charges around 2024-03-15 (all reminder types)."""
+def small_ledger(spark):
+    """Three made-up customers with charges on both sides of 2024-03-15, one for each reminder type."""
     customers = frame(spark, "customers", [
-        (1, "Ana Silva", "(11) 99999-0001", "ana@example.com", None, None, TS(2024, 1, 1)),
-        (2, "Bruno Lima", "(21) 98888-0002", "bruno@example.com", None, None, TS(2024, 1, 2)),
-        (3, "Carla Dias", "(31) 97777-0003", "carla@example.com", None, None, TS(2024, 1, 3)),
+        (1, "Padaria Aurora", "(31) 3555-0142", "caixa@aurora.example", None, None, TS(2023, 11, 6)),
+        (2, "Escola Horizonte", "(85) 3555-0178", "adm@horizonte.example", None, None, TS(2023, 12, 4)),
+        (3, "Oficina Trevo", "(51) 3555-0193", "trevo@oficina.example", None, None, TS(2024, 1, 9)),
     ])
     payments = frame(spark, "payments", [
-        payment(1, 1, 1500, D(2024, 2, 14), "paid", TS(2024, 2, 14, 10, 30)),
-        payment(2, 1, 1500, D(2024, 3, 17), "pending"),
-        payment(3, 2, 2500, D(2024, 2, 9), "paid", TS(2024, 2, 9, 14, 20)),
-        payment(4, 2, 2500, D(2024, 3, 15), "pending"),
-        payment(5, 3, 800, D(2024, 3, 10), "pending"),
-        payment(6, 3, 800, D(2024, 3, 22), "pending"),
+        payment(1, 2, "310.40", D(2024, 1, 20), "paid", TS(2024, 1, 22, 8, 5)),
+        payment(2, 1, "95.00", D(2024, 3, 17), "pending"),
+        payment(3, 3, "1210.00", D(2024, 2, 5), "paid", TS(2024, 2, 3, 17, 40)),
+        payment(4, 3, "400.00", D(2024, 3, 15), "pending"),
+        payment(5, 2, "77.60", D(2024, 3, 2), "pending"),
+        payment(6, 1, "640.00", D(2024, 3, 21), "pending"),
+        payment(7, 1, "250.00", D(2024, 4, 30), "pending"),
     ])
     return Ledger(customers=customers, payments=payments,
                   recurrences=frame(spark, "recurrences", []),

@@ -4,6 +4,7 @@ checked against exact brute-force versions."""
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,14 +15,19 @@ from receivo.plans import defaults as D
 from receivo.sources.ledger import read_table
 
 
-def test_position_equals_row_number(spark):
-    df = spark.range(0, 5000, numPartitions=7).select(
-        F.col("id"), (F.col("id") * 7919 % 97).alias("k"))
-    got = with_position(df, [F.col("k").desc(), F.col("id").asc()], partitions=5)
-    brute = df.withColumn("position", F.row_number().over(
-        Window.orderBy(F.col("k").desc(), F.col("id").asc())))
-    assert got.select("id", "position").exceptAll(brute.select("id", "position")).count() == 0
-    assert got.count() == 5000
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_position_equals_row_number(spark, coalesce):
+    df = spark.range(0, 300_000, 7, numPartitions=7).select(
+        "id", F.date_add(F.lit("2025-01-01"), (F.col("id") * 7919 % 97).cast("int")).alias("day"),
+        F.repeat(F.lit("x"), 20).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        for day, order in (("day", [F.desc("day"), "id"]), (None, ["id"])):
+            got = {r.id: r.position for r in with_position(df, "id", day).select("id", "position").collect()}
+            wanted = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+            assert got == {r.id: r.position for r in wanted.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_assign_ids_laws(spark):

@@ -1,4 +1,4 @@
-"""Jobs without a full reference statement, checked against brute-force
+"""Jobs without an SQL statement of their whole result, checked against brute-force
 versions: DuckDB for their fixed columns, plain Python for parsing rules."""
 
 import datetime as dt
@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from receivo.plans import changes, collections, collections_sql, insight
+from receivo.sources.customer_csv import import_customer_files
 from tests.oracle import assert_same, duck
 
 
@@ -104,38 +105,20 @@ def test_daily_recurring_billing(spark, sf):
     assert len(ids) == len(set(ids)) and all(i > high for i in ids)
 
 
-def _csv_rows(body: str):
-    """The upload rules, written out in plain Python."""
-    body = body[1:] if body.startswith("\ufeff") else body
-    lines = [x for x in re.split(r"\r?\n", body) if x != ""]
-    if len(lines) < 2:
-        return []
-    headers = [re.sub("['\"]", "", h.strip().lower()) for h in re.split("[;,]", lines[0])]
-    out = []
-    for i, line in enumerate(lines[1:]):
-        vals = [re.sub("^[\"']|[\"']$", "", v.strip()) for v in re.split("[;,]", line)]
-        obj = {}
-        for j, h in enumerate(headers):
-            obj[h] = vals[j] if j < len(vals) else ""
-
-        def first(*keys):
-            return next((obj[k] for k in keys if obj.get(k)), "")
-
-        name, phone = first("nome", "name"), first("telefone", "phone", "whatsapp")
-        if name and phone:
-            out.append((i + 2, name.strip(), phone.strip(), first("email") or None,
-                        first("cpf", "cnpj", "documento", "document") or None))
-    return out
-
-
-def test_customer_csv_import(spark, sf):
-    path, con = sf
-    got = {(r.file_id, r.line_no, r.name, r.phone, r.email, r.document)
-           for r in changes.customer_csv_import_job(spark, path).collect()}
-    expected = set()
-    for file_id, body in con.execute("SELECT file_id, body FROM customer_files").fetchall():
-        expected |= {(file_id, *row) for row in _csv_rows(body)}
-    assert got == expected
+def test_customer_file_lines(spark):
+    # Made-up uploads: each body is followed by the customers it should give.
+    uploads = {
+        1: ("Nome;Telefone;E-mail;CPF\r\nLia Prado;(11) 5550-0101;;111\r\n;(11) 5550-0102;;\r\n",
+            [(2, "Lia Prado", "(11) 5550-0101", None, "111")]),
+        2: ("\ufeff\"WHATSAPP\", name ,email\n5550-0103, Rui Sá ,rui@example.com\n\n5550-0104,Eva,",
+            [(2, "Rui Sá", "5550-0103", "rui@example.com", None), (3, "Eva", "5550-0104", None, None)]),
+        3: ("nome;telefone", []),
+    }
+    files = spark.createDataFrame([(i, "upload.csv", body) for i, (body, _) in uploads.items()],
+                                  "file_id long, file_name string, body string")
+    accepted, _ = import_customer_files(files, 0, dt.datetime(2025, 7, 1))
+    got = {(r.file_id, r.line_no, r.name, r.phone, r.email, r.document) for r in accepted.collect()}
+    assert got == {(i, *row) for i, (_, rows) in uploads.items() for row in rows}
 
 
 def _number(v):

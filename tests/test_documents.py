@@ -12,15 +12,17 @@ def _rows(df):
 
 def test_dashboard_document(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
-    doc = json.loads(documents.dashboard_report_job(spark, path).first().document)
+    rows = documents.dashboard_report_job(spark, path).collect()
+    [doc] = [json.loads(r.document) for r in rows if r.part == "dashboard"]
     summary = _rows(reporting.portfolio_summary_job(spark, path))[0]
     assert {k: float(v) for k, v in doc["summary"].items()} == \
         {k: float(v) for k, v in summary.items()}
     monthly = _rows(reporting.trailing_monthly_job(spark, path))
     assert [m["month"] for m in doc["monthly"]] == [m["month"] for m in monthly]
     upcoming = _rows(reporting.upcoming_payments_job(spark, path))
-    assert doc["upcoming_count"] == len(upcoming)
-    assert [u["id"] for u in doc["upcoming"]] == [u["id"] for u in upcoming][:50]
+    charges = [json.loads(r.document) for r in rows if r.part == "upcoming_charge"]
+    assert len(charges) > 50 and {c["id"] for c in charges} == {u["id"] for u in upcoming}
+    assert sum(day["charges"] for day in doc["upcoming"]) == len(upcoming)
     recent = _rows(reporting.recent_messages_job(spark, path))
     assert [m["id"] for m in doc["messages"]] == [m["id"] for m in recent]
 

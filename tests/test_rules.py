@@ -10,7 +10,7 @@ from receivo.operators import dunning, intake, links, listings, maintenance, rep
 from receivo.operators.maintenance import billing_due_date
 from receivo.plans.collections import dunning_cycle
 from receivo.sources import customer_csv, gateway
-from tests.helpers import TS, D, frame, payment, seed_ledger
+from tests.helpers import TS, D, frame, payment, small_ledger
 
 AS_OF = D(2024, 3, 15)
 
@@ -22,35 +22,36 @@ def one(df):
 
 
 def test_portfolio_summary_before_and_after_flagging(spark):
-    led = seed_ledger(spark)
+    led = small_ledger(spark)
     before = one(reports.portfolio_summary(led.payments, AS_OF))
     assert (before["total_to_receive"], before["total_received"], before["total_overdue"],
-            before["total_pending"]) == (9600, 4000, 800, 4800)
+            before["total_pending"]) == (2983, Decimal("1520.40"), Decimal("77.60"), 1385)
     assert (before["total_payments"], before["count_paid"], before["count_overdue"],
-            before["count_pending"]) == (6, 2, 1, 3)
+            before["count_pending"]) == (7, 2, 1, 4)
     after = one(reports.portfolio_summary(maintenance.mark_overdue(led.payments, AS_OF), AS_OF))
     assert after["total_overdue"] == 0 and after["count_overdue"] == 0
 
 
 def test_period_figures_and_top_debtors(spark):
-    led = seed_ledger(spark)
+    led = small_ledger(spark)
     summary = one(reports.period_summary(led.payments))
     assert (summary["total_received"], summary["total_pending"], summary["total_overdue"]) == \
-        (4000, 5600, 0)
+        (Decimal("1520.40"), Decimal("1462.60"), 0)
     monthly = [tuple(r) for r in reports.period_monthly(led.payments).collect()]
-    assert monthly == [("2024-02", 4000, 0, 2), ("2024-03", 0, 5600, 4)]
+    assert monthly == [("2024-01", Decimal("310.40"), 0, 1), ("2024-02", 1210, 0, 1),
+                       ("2024-03", 0, Decimal("1212.60"), 4), ("2024-04", 0, 250, 1)]
     flagged = maintenance.mark_overdue(led.payments, AS_OF)
-    assert one(reports.period_summary(flagged))["total_overdue"] == 800
+    assert one(reports.period_summary(flagged))["total_overdue"] == Decimal("77.60")
     ids = [r.id for r in reports.top_debtors(led.customers, led.payments).collect()]
     assert ids == [1, 2, 3]
     ids = [r.id for r in reports.top_debtors(led.customers, flagged).collect()]
-    assert ids == [3, 1, 2]
+    assert ids == [2, 1, 3]
 
 
 def test_period_needs_both_bounds(spark):
-    led = seed_ledger(spark)
-    assert one(reports.period_summary(led.payments, D(2024, 3, 1), None))["total_payments"] == 6
-    assert reports.filter_payments(led.payments, start=D(2024, 3, 1)).count() == 4
+    led = small_ledger(spark)
+    assert one(reports.period_summary(led.payments, D(2024, 3, 1), None))["total_payments"] == 7
+    assert reports.filter_payments(led.payments, start=D(2024, 3, 1)).count() == 5
 
 
 def test_top_debtors_ties_and_customers_without_charges(spark):
@@ -92,7 +93,7 @@ def test_search_folds_ascii_only(spark):
 
 
 def test_upcoming_payments_window(spark):
-    led = seed_ledger(spark)
+    led = small_ledger(spark)
     ids = [r.id for r in listings.upcoming_payments(led.payments, led.customers, led.pix_links,
                                                     AS_OF).collect()]
     assert ids == [4, 2, 6]
@@ -247,7 +248,7 @@ def test_patch_cannot_clear_a_field(spark):
 
 
 def test_dunning_cycle_golden_run(spark):
-    led = seed_ledger(spark)
+    led = small_ledger(spark)
     now = TS(2024, 3, 15, 12)
     result = dunning_cycle(led, now, base_url="https://x.example")
     picked = sorted((r.payment_id, r.type) for r in result.outbox
@@ -285,7 +286,7 @@ def test_reminder_days_are_exact(spark):
 
 
 def test_dunning_backfill_equals_day_by_day(spark):
-    led = seed_ledger(spark)
+    led = small_ledger(spark)
     logs = frame(spark, "message_logs", [(1, 5, "overdue", "sent", None, TS(2024, 3, 12, 9))])
     start, end = D(2024, 3, 8), D(2024, 3, 18)
     got = {(r.day, r.payment_id, r.type) for r in
