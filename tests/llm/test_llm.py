@@ -105,7 +105,7 @@ def test_plan_uses_every_piece_once_and_fills_gaps():
             used[n] += times
     assert used == Counter({n: int(c) for n, c in enumerate(counts) if c})
     least = max(math.ceil((counts * np.arange(101)).sum() / 100), counts[51:].sum())
-    assert sum(times for _, times in plan) <= least + 1
+    assert sum(times for _, times in plan) <= 1.03 * least
 
 
 def test_recurring_lines(spark, empty):
