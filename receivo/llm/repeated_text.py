@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivo.llm.hashing import ByteHashes, text_bytes, text_chunks
+from receivo.llm.hashing import ByteHashes, mix, text_bytes, text_chunks
 from receivo.llm.language_model import bit_of, merged, segment_of
 from receivo.session import stored
 
@@ -63,11 +63,16 @@ def suffixes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, ByteHashes, np.n
     return data, offsets, hashes, np.concatenate(found)
 
 
+def grams_at(hashes: ByteHashes, places: np.ndarray) -> np.ndarray:
+    """Keys of the grams at places; mixed once more, since the least hashes were picked."""
+    return mix(hashes.of(places, places + GRAM) + np.uint64(1))
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = [np.zeros(0, np.uint64)]
     for batch in text_chunks(batches):
         _, _, hashes, found = suffixes(batch["text"])
-        waiting.append(hashes.of(found[:, 3], found[:, 3] + GRAM))
+        waiting.append(grams_at(hashes, found[:, 3]))
     keys = np.concatenate(waiting)
     keys, counts = merged(keys, np.ones(len(keys), np.int64))
     for at in range(0, len(keys), 100_000):
@@ -191,7 +196,7 @@ def _runs(bounds: list[bytes], filter_) -> callable:
         for batch in text_chunks(batches):
             doc_ids, text_ids = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "text_id"))
             data, offsets, hashes, suffix = suffixes(batch["text"])
-            suffix = suffix[filter_.value.holds(hashes.of(suffix[:, 3], suffix[:, 3] + GRAM))]
+            suffix = suffix[filter_.value.holds(grams_at(hashes, suffix[:, 3]))]
             text = data.tobytes()
             for row, low, strings, place in suffix.tolist():
                 key = text[place:low + strings - 1 + LENGTH], text[low:place]
@@ -272,7 +277,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     def some_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             data, _, hashes, suffix = suffixes(batch["text"])
-            keys = hashes.of(suffix[:, 3], suffix[:, 3] + GRAM)
+            keys = grams_at(hashes, suffix[:, 3])
             places = suffix[(keys % np.uint64(one_in) == 0) & filter_.value.holds(keys), 3]
             yield pa.RecordBatch.from_arrays([pa.array([data[p:p + GRAM].tobytes() for p in places], pa.binary())],
                                              ["gram"])
