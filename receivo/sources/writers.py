@@ -1,8 +1,8 @@
 """Writing snapshots and text exports.
 
 A snapshot is a folder of Parquet tables plus a ``_COMMITTED`` marker written
-last.  Readers take a snapshot only once its marker exists, so several tables
-change together or not at all; an input snapshot is never overwritten.
+last.  ``is_committed`` tells whether it is there; a caller that asks before it
+reads sees several tables change together or not at all; an input snapshot is never overwritten.
 """
 
 from __future__ import annotations
