@@ -176,7 +176,8 @@ def mix_sources(docs: DataFrame, weights=lambda position, source: position % 3 +
                  .withColumn("first_word", F.greatest(F.col("block") * length - F.col("start"), F.lit(0)))
                  .withColumn("n_words", F.least((F.col("block") + 1) * length - F.col("start"), "size")
                              - F.col("first_word")))
-    pieces = drawn.join(in_blocks, ["source_no", "block"]).select(
+    # Spark takes the slots for as small as the list of shards; without the hint it would broadcast them all.
+    pieces = drawn.hint("merge").join(in_blocks, ["source_no", "block"]).select(
         "shard", "slot", "doc_id", "text_id", "row", "epoch", "first_word", "n_words")
     return rows.drop("source_no"), pieces
 
