@@ -156,6 +156,29 @@ def build_outbox(messages: DataFrame, company: str, as_of: dt.date) -> DataFrame
                          F.col("message"))
 
 
+def delivery_roundtrip(unsent: DataFrame, receipts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Compare the messages of one day's run with their delivery receipts.
+
+    ``unsent`` holds the day's reminders (payment_id, type, email).  A message counts as sent if
+    any receipt says so, else as failed if it has one that does, else as missing.  One row for
+    each channel, also where nothing was to be sent.
+    """
+    has_email = F.col("email").isNotNull() & (F.col("email") != "")
+    channels = F.when(has_email, F.array(F.lit("whatsapp"), F.lit("email"))).otherwise(
+        F.array(F.lit("whatsapp")))
+    messages = unsent.select("payment_id", "type", F.explode(channels).alias("channel"))
+    answered = (receipts.where(F.col("day") == F.lit(as_of)).groupBy("payment_id", "type", "channel")
+                .agg(F.max(F.col("status").isin("sent", "mock")).alias("_sent"),
+                     F.max(F.col("status") == "failed").alias("_failed")))
+    sent, failed = (F.coalesce(F.col(c), F.lit(False)) for c in ("_sent", "_failed"))
+    counts = (messages.join(answered, ["payment_id", "type", "channel"], "left").groupBy("channel")
+              .agg(F.count(F.lit(1)).alias("messages"), F.count_if(sent).alias("sent"),
+                   F.count_if(~sent & failed).alias("failed"),
+                   F.count_if(~sent & ~failed).alias("missing")))
+    both = unsent.sparkSession.createDataFrame([("whatsapp",), ("email",)], "channel string")
+    return both.join(counts, "channel", "left").na.fill(0)
+
+
 def dunning_backfill(payments: DataFrame, customers: DataFrame, logs: DataFrame,
                      start: dt.date, end: dt.date, lead_days: int = LEAD_DAYS) -> DataFrame:
     """Replay the daily reminder decision for each day of [start, end].

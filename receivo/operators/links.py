@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def is_live(now: dt.datetime):
     return F.col("expires_at").isNull() | (F.col("expires_at") >= P.moment(now))
 
 
+def new_secret() -> str:
+    """A random secret for the links of one run."""
+    return secrets.token_hex(32)
+
+
 def link_token(payment_id, issued_at, secret: str):
     """A token that is hard to guess but stable under retries of one issue:
     SHA-256 of the charge id, the issue time and a caller secret."""
@@ -33,9 +39,11 @@ def issued_url(payment_id, issued_at, base_url: str, secret: str):
 
 
 def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, base_url: str,
-                secret: str, link_high: int | None = None) -> DataFrame:
+                secret: str | None = None, link_high: int | None = None) -> DataFrame:
     """One new link row per target charge.
 
+    Tokens derive from ``secret``; without one, a random secret is drawn for this call.
+
     ``targets`` has ``payment_id`` and optional gateway answer columns
     ``invoice_url``, ``charge_id``, ``pix_copy_paste``.  An existing link of
     the charge (the highest id) keeps its id and created_at; otherwise a new id
@@ -57,7 +65,7 @@ def issue_links(links: DataFrame, targets: DataFrame, now: dt.datetime | None, b
             .withColumn("link_id", F.coalesce(F.col("_old.id"), F.col("_new_id")))
             .withColumn("_created", F.when(F.col("_old").isNotNull(), F.col("_old.created_at"))
                         .otherwise(F.col("issued_at"))))
-    token = link_token(F.col("payment_id"), F.col("issued_at"), secret)
+    token = link_token(F.col("payment_id"), F.col("issued_at"), secret or new_secret())
     return rows.select(
         "payment_id", "link_id",
         token.alias("token"),
@@ -91,7 +99,7 @@ def refresh_targets(payments: DataFrame, links: DataFrame, logs: DataFrame,
 
 
 def refresh_links(payments: DataFrame, links: DataFrame, logs: DataFrame, now: dt.datetime,
-                  base_url: str, secret: str) -> DataFrame:
+                  base_url: str, secret: str | None = None) -> DataFrame:
     """Reissued links for charges without a live one (see :func:`refresh_targets`)."""
     return issue_links(links, refresh_targets(payments, links, logs, now), now, base_url, secret)
 

@@ -130,6 +130,14 @@ def _removed(name: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), F.col("id"))
 
 
+def remove_recurrences(ledger: Ledger, ids: DataFrame) -> Deletion:
+    """Remove plans from the ledger and report the ids that name none."""
+    doomed = ledger.recurrences.select("id").join(ids.select("id").distinct(), "id", "left_semi")
+    unknown = ids.select("id").distinct().join(ledger.recurrences.select("id"), "id", "left_anti")
+    left = delete_recurrences(ledger.recurrences, ids)
+    return Deletion(ledger.with_tables(recurrences=left), _removed("recurrences", doomed), unknown)
+
+
 def delete_payments(ledger: Ledger, ids: DataFrame) -> Deletion:
     """Remove charges with their message logs and payment links."""
     doomed = ledger.payments.select("id").join(ids.select("id").distinct(), "id", "left_semi")

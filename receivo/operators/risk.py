@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo.functions import formatting as fmt
+from receivo.functions import jsonfields as J
 from receivo.functions import predicates as P
 from receivo.operators import reports
 from receivo.operators.listings import latest_payments
@@ -32,9 +33,9 @@ def parse_risk_reports(replies: DataFrame) -> DataFrame:
     a span that is not JSON is marked ``parse_error``.
     """
     text = F.trim(F.col("text"))
-    whole = F.try_parse_json(text)
+    whole = J.parse(text)
     span = F.regexp_extract(F.coalesce(text, F.lit("")), r"(?s)\{.*\}", 0)
-    doc = F.coalesce(whole, F.when(span != "", F.try_parse_json(span)))
+    doc = F.coalesce(whole, F.when(span != "", J.parse(span)))
     no_span = whole.isNull() & (span == "")
     error = whole.isNull() & (span != "") & doc.isNull()
     score_type = F.schema_of_variant(F.variant_get(doc, "$.score", "variant"))

@@ -16,6 +16,7 @@ from receivo.operators.ids import assign_ids, high_water
 from receivo.plans import defaults as D
 from receivo.sources import customer_csv
 from receivo.sources import requests as R
+from receivo.session import stored
 from receivo.sources.ledger import Ledger, load_ledger, read_table
 
 
@@ -116,14 +117,16 @@ class IntakeResult:
     rejected: DataFrame
 
 
-def _new_links(ledger: Ledger, charges: DataFrame, base_url: str) -> DataFrame:
+def _new_links(ledger: Ledger, charges: DataFrame, base_url: str,
+               secret: str | None) -> DataFrame:
     """Three-day links for new charges (payment_id, issued_at)."""
-    issued = links.issue_links(ledger.pix_links, charges, None, base_url, D.LINK_SECRET)
+    issued = links.issue_links(ledger.pix_links, charges, None, base_url, secret)
     return links.upsert_links(ledger.pix_links, issued)
 
 
 def apply_customer_onboarding(ledger: Ledger, api_requests: DataFrame,
-                              base_url: str = D.BASE_URL) -> IntakeResult:
+                              base_url: str = D.BASE_URL,
+                              secret: str | None = None) -> IntakeResult:
     """Valid customer requests become customers, with a first pending charge
     and link when amount and due date are both given."""
     reqs = R.route_requests(api_requests, R.CREATE_CUSTOMER)
@@ -141,7 +144,7 @@ def apply_customer_onboarding(ledger: Ledger, api_requests: DataFrame,
         F.col("received_at").alias("created_at")))
     new_links = _new_links(ledger, charges.select("payment_id",
                                                   F.col("received_at").alias("issued_at")),
-                           base_url)
+                           base_url, secret)
     rejected = (intake.validate_customer_requests(reqs).where(F.col("error").isNotNull())
                 .select("seq", "error"))
     return IntakeResult(ledger.with_tables(customers=customers, payments=payments,
@@ -149,13 +152,46 @@ def apply_customer_onboarding(ledger: Ledger, api_requests: DataFrame,
                         accepted.drop("received_at"), rejected)
 
 
+def apply_daily_billing(ledger: Ledger, as_of: dt.date, now: dt.datetime,
+                        base_url: str = D.BASE_URL, secret: str | None = None) -> Ledger:
+    """The ledger after the daily plan billing, with a three-day link for each new charge.
+
+    Running it again on the result adds nothing.
+    """
+    new = stored(maintenance.recurring_charges(ledger.recurrences, ledger.payments, as_of, now),
+                 "billed")
+    issued = _new_links(ledger, new.select("payment_id", F.col("created_at").alias("issued_at")),
+                        base_url, secret)
+    payments = ledger.payments.unionByName(maintenance.as_payment_rows(new))
+    return ledger.with_tables(payments=payments, pix_links=issued)
+
+
+def apply_status_requests(ledger: Ledger, api_requests: DataFrame) -> IntakeResult:
+    """Payments after the manual status changes; rejects are (seq, id, error)."""
+    changes = maintenance.status_change_requests(api_requests)
+    known = ledger.payments.select("id", F.lit(True).alias("_known"))
+    checked = changes.join(known, "id", "left").withColumn(
+        "error", F.when(~F.col("valid"), "invalid status")
+        .when(F.col("_known").isNull(), "unknown charge"))
+    accepted = checked.where(F.col("error").isNull()).select("seq", "id", "new_status", "received_at")
+    payments = maintenance.apply_status_changes(ledger.payments, accepted)
+    return IntakeResult(ledger.with_tables(payments=payments), accepted,
+                        checked.where(F.col("error").isNotNull()).select("seq", "id", "error"))
+
+
+def apply_recurrence_deletion(ledger: Ledger, api_requests: DataFrame) -> maintenance.Deletion:
+    """The ledger without the deleted plans, the removed ids and the unknown ones."""
+    return maintenance.remove_recurrences(
+        ledger, R.target_ids(api_requests, R.DELETE_RECURRENCE))
+
+
 def customer_onboarding_job(spark: SparkSession, path: str) -> DataFrame:
     """Accepted customer create requests with their new ids and first charge."""
     return apply_customer_onboarding(load_ledger(spark, path), _requests(spark, path)).accepted
 
 
 def apply_payment_intake(ledger: Ledger, api_requests: DataFrame,
-                         base_url: str = D.BASE_URL) -> IntakeResult:
+                         base_url: str = D.BASE_URL, secret: str | None = None) -> IntakeResult:
     reqs = R.route_requests(api_requests, R.CREATE_PAYMENT)
     accepted, rejected = intake.append_payment_requests(reqs, ledger.customers,
                                                         high_water(ledger.payments))
@@ -165,7 +201,7 @@ def apply_payment_intake(ledger: Ledger, api_requests: DataFrame,
         F.lit(None).cast("bigint").alias("recurrence_id"), "created_at"))
     new_links = _new_links(ledger, accepted.select("payment_id",
                                                    F.col("created_at").alias("issued_at")),
-                           base_url)
+                           base_url, secret)
     return IntakeResult(ledger.with_tables(payments=payments, pix_links=new_links),
                         accepted, rejected)
 
@@ -176,7 +212,8 @@ def payment_intake_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_recurrence_intake(ledger: Ledger, api_requests: DataFrame,
-                            base_url: str = D.BASE_URL) -> IntakeResult:
+                            base_url: str = D.BASE_URL,
+                            secret: str | None = None) -> IntakeResult:
     reqs = R.route_requests(api_requests, R.CREATE_RECURRENCE)
     accepted, rejected = intake.add_recurrence_requests(
         reqs, ledger.customers, high_water(ledger.recurrences), high_water(ledger.payments))
@@ -191,7 +228,7 @@ def apply_recurrence_intake(ledger: Ledger, api_requests: DataFrame,
         F.col("recurrence_id").cast("bigint"), F.col("received_at").alias("created_at")))
     new_links = _new_links(ledger, accepted.select("payment_id",
                                                    F.col("received_at").alias("issued_at")),
-                           base_url)
+                           base_url, secret)
     return IntakeResult(ledger.with_tables(recurrences=recurrences, payments=payments,
                                            pix_links=new_links),
                         accepted.drop("charge_description", "received_at"), rejected)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receivo import schemas
 from receivo.functions import predicates as P
 from receivo.operators import dunning, links
 from receivo.operators.maintenance import mark_overdue
@@ -28,12 +29,14 @@ class CycleResult:
 
 def dunning_cycle(ledger: Ledger, now: dt.datetime, replies: DataFrame | None = None,
                   base_url: str = D.BASE_URL, company: str = D.COMPANY_NAME,
-                  secret: str = D.LINK_SECRET) -> CycleResult:
+                  secret: str | None = None) -> CycleResult:
     """The hourly collections run as one plan.
 
     Flag late charges, reissue missing or expired links, select today's
-    reminders not yet logged, render them and fan them out per channel.
+    reminders not yet logged, render them and fan them out per channel.  Link
+    tokens derive from ``secret``, or from a random one drawn for the run.
     """
+    secret = secret or links.new_secret()
     as_of = now.date()
     flagged = mark_overdue(ledger.payments, as_of)
     candidates = dunning.suppress_already_sent(
@@ -150,20 +153,35 @@ def delivery_receipt_logging_job(spark: SparkSession, path: str) -> DataFrame:
                                   led.payments, led.customers, led.pix_links)
 
 
+def apply_deliveries(ledger: Ledger, receipts: DataFrame) -> Ledger:
+    """The ledger with delivered reminders added to its message log, so that the
+    next run of the same day doesn't send them again."""
+    new = dunning.log_deliveries(ledger.message_logs, receipts, ledger.payments,
+                                 ledger.customers, ledger.pix_links)
+    return ledger.with_tables(message_logs=ledger.message_logs.unionByName(
+        new.select(*schemas.LOG_COLUMNS)))
+
+
+def dunning_outbox_receipts_roundtrip_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Per channel: messages of the day's reminder run that were sent, failed or have no receipt."""
+    _, unsent = _unsent(spark, path, as_of)
+    return dunning.delivery_roundtrip(unsent, read_table(spark, path, "delivery_receipts"), as_of)
+
+
 def payment_link_refresh_job(spark: SparkSession, path: str, now: dt.datetime = D.SNAPSHOT_TIME,
-                             base_url: str = D.BASE_URL) -> DataFrame:
+                             base_url: str = D.BASE_URL, secret: str | None = None) -> DataFrame:
     """Reissued links for charges without a live one."""
     led = _ledger_for_day(spark, path, now.date())
     return links.refresh_links(led.payments, led.pix_links, led.message_logs, now, base_url,
-                               D.LINK_SECRET)
+                               secret)
 
 
 def issue_links_job(spark: SparkSession, path: str, now: dt.datetime = D.LINK_ISSUE_TIME,
-                    base_url: str = D.BASE_URL) -> DataFrame:
+                    base_url: str = D.BASE_URL, secret: str | None = None) -> DataFrame:
     """Links built from the gateway's answers to charge requests."""
     led = load_ledger(spark, path)
     answers = links.gateway_answers(read_table(spark, path, "gateway_results"), led.payments)
-    return links.issue_links(led.pix_links, answers, now, base_url, D.LINK_SECRET)
+    return links.issue_links(led.pix_links, answers, now, base_url, secret)
 
 
 def gateway_customer_matching_job(spark: SparkSession, path: str) -> DataFrame:

@@ -69,7 +69,23 @@ SELECT s.payment_id, s.type, CASE WHEN r.text IS NULL THEN 'template' ELSE 'mode
 FROM ({SUPPRESS_ALREADY_SENT}) s LEFT JOIN r ON r.payment_id = s.payment_id
 """
 
+DELIVERY_ROUNDTRIP = f"""
+WITH due AS (
+  SELECT s.payment_id, s.type, c.email FROM ({SUPPRESS_ALREADY_SENT}) s
+  JOIN payments p ON p.id = s.payment_id JOIN customers c ON c.id = p.customer_id),
+m AS (SELECT payment_id, type, 'whatsapp' AS channel FROM due
+      UNION ALL SELECT payment_id, type, 'email' FROM due WHERE email <> ''),
+s AS (
+  SELECT m.*, (SELECT max(CASE WHEN r.status IN ('sent', 'mock') THEN 2 WHEN r.status = 'failed' THEN 1 END)
+               FROM delivery_receipts r WHERE r.payment_id = m.payment_id AND r.type = m.type
+                 AND r.channel = m.channel AND r.day = DATE '2025-06-30') AS best FROM m)
+SELECT k.channel, count(s.payment_id) AS messages, count(*) FILTER (best = 2) AS sent,
+  count(*) FILTER (best = 1) AS failed, count(s.payment_id) FILTER (best IS NULL) AS missing
+FROM (VALUES ('whatsapp'), ('email')) k(channel) LEFT JOIN s ON s.channel = k.channel GROUP BY 1
+"""
+
 ORACLES = {
+    "dunning_outbox_receipts_roundtrip": DELIVERY_ROUNDTRIP,
     "dunning_candidates": DUNNING_CANDIDATES,
     "suppress_already_sent": SUPPRESS_ALREADY_SENT,
     "dunning_backfill": DUNNING_BACKFILL,

@@ -18,4 +18,3 @@ PERIOD_END = dt.date(2025, 6, 30)
 BASE_URL = "https://cobranca.example.com"
 DEFAULT_PIX_KEY = "pagamentos@empresa.example"
 COMPANY_NAME = "Empresa Exemplo"
-LINK_SECRET = "receivo-link-secret"

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivo.operators import audit, late_model, reports, risk
+from receivo.operators import audit, history, late_model, reports, risk
 from receivo.plans import defaults as D
+from receivo.plans.changes import valid_status_changes
 from receivo.sources.ledger import load_ledger, read_table
 
 
@@ -17,6 +18,26 @@ def ledger_integrity_audit_job(spark: SparkSession, path: str) -> DataFrame:
     return audit.integrity_audit(load_ledger(spark, path))
 
 
+def customer_monthly_statement_job(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's account by due month, with the balance carried forward."""
+    led = load_ledger(spark, path)
+    return history.monthly_statement(led.customers, led.payments, led.pix_links)
+
+
+def charge_status_history_job(spark: SparkSession, path: str,
+                              since: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
+    """Each charge's status over time since the snapshot was taken."""
+    payments = read_table(spark, path, "payments")
+    changes = valid_status_changes(read_table(spark, path, "api_requests"), payments)
+    return history.status_history(payments, read_table(spark, path, "gateway_events"), changes, since)
+
+
+def reminder_response_job(spark: SparkSession, path: str) -> DataFrame:
+    """Which reminders were followed by payment, per month and type."""
+    return history.reminder_response(read_table(spark, path, "message_logs"),
+                                     read_table(spark, path, "payments"))
+
+
 def collections_worklist_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF,
                              now: dt.datetime = D.SNAPSHOT_TIME) -> DataFrame:
     """Collector work list: late debt, age, tier and contact per customer."""

@@ -72,7 +72,43 @@ SELECT strftime(first + INTERVAL (k) MONTH, '%Y-%m') AS month, count(*) AS plans
 FROM p, range(6) r(k) GROUP BY 1
 """
 
+CUSTOMER_MONTHLY_STATEMENT = """
+WITH sums AS (
+  SELECT customer_id, strftime(due_date, '%Y-%m') AS month,
+    coalesce(sum(amount) FILTER (status <> 'cancelled'), 0) AS billed,
+    coalesce(sum(amount) FILTER (status = 'paid'), 0) AS received,
+    coalesce(sum(amount) FILTER (status IN ('pending', 'overdue')), 0) AS open
+  FROM payments GROUP BY ALL),
+lists AS (
+  SELECT customer_id, strftime(due_date, '%Y-%m') AS month,
+    list({'id': p.id, 'amount': amount, 'due_date': due_date, 'status': status,
+          'description': description, 'paid_at': paid_at, 'pix_url': url}
+         ORDER BY due_date, p.id, url) AS charges
+  FROM payments p LEFT JOIN pix_links l ON l.payment_id = p.id GROUP BY ALL)
+SELECT s.customer_id, s.month, c.name, l.charges, billed, received, open,
+  sum(open) OVER (PARTITION BY s.customer_id ORDER BY s.month) AS balance
+FROM sums s JOIN lists l ON l.customer_id = s.customer_id AND l.month = s.month
+JOIN customers c ON c.id = s.customer_id
+"""
+
+REMINDER_RESPONSE = """
+WITH r AS (
+  SELECT payment_id, type, CAST(sent_at AS DATE) AS day, min(sent_at) AS at FROM message_logs
+  WHERE sent_at IS NOT NULL AND payment_id IN (SELECT id FROM payments) GROUP BY ALL),
+credit AS (
+  SELECT DISTINCT ON (p.id) r.*, p.amount, CAST(p.paid_at AS DATE) - r.day AS days
+  FROM r JOIN payments p ON p.id = r.payment_id AND p.status = 'paid' AND r.at <= p.paid_at
+  ORDER BY p.id, r.at DESC, r.type)
+SELECT strftime(r.day, '%Y-%m') AS month, r.type, count(*) AS reminders,
+  count(DISTINCT r.payment_id) AS charges, count(c.payment_id) AS paid,
+  coalesce(sum(c.amount), 0) AS paid_amount, avg(c.days) AS avg_days
+FROM r LEFT JOIN credit c ON c.payment_id = r.payment_id AND c.type = r.type AND c.day = r.day
+GROUP BY 1, 2
+"""
+
 ORACLES = {
+    "customer_monthly_statement": CUSTOMER_MONTHLY_STATEMENT,
+    "reminder_response": REMINDER_RESPONSE,
     "collection_rate_monthly": COLLECTION_RATE_MONTHLY,
     "recurring_revenue_forecast": RECURRING_REVENUE_FORECAST,
     "receivables_aging": RECEIVABLES_AGING,

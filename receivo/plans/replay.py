@@ -50,7 +50,7 @@ def _route(parsed: DataFrame, route: str) -> DataFrame:
 
 
 def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_URL,
-               secret: str = D.LINK_SECRET) -> ReplayResult:
+               secret: str | None = None) -> ReplayResult:
     spark = ledger.payments.sparkSession
     once = (api_requests.dropDuplicates(["seq"])
             .withColumn("doc", J.parse(F.col("body"))))
@@ -135,30 +135,49 @@ def replay_log(ledger: Ledger, api_requests: DataFrame, base_url: str = D.BASE_U
 
 def _outcomes(parsed: DataFrame, ledger: Ledger, onboarded: DataFrame, imported: DataFrame,
               charged: DataFrame, planned: DataFrame) -> DataFrame:
-    """Per route: requests (once per seq), accepted and rejected."""
+    """Per route: requests (once per seq), accepted and rejected.
+
+    A request for a row that an earlier one deleted, directly or with its customer, is rejected.
+    """
+    def deleted(route: str, key: str, at: str) -> DataFrame:
+        return _route(parsed, route).groupBy(F.col("target_id").alias(key)).agg(F.min("seq").alias(at))
+
+    def lives(table: DataFrame, route: str) -> DataFrame:
+        return (table.select("id", "customer_id").join(deleted(route, "id", "_at"), "id", "left")
+                .join(customers_gone, "customer_id", "left")
+                .select("id", F.least("_at", "_customer_at").alias("gone_at")))
+
+    customers_gone = deleted(R.DELETE_CUSTOMER, "customer_id", "_customer_at")
+    customers = ledger.customers.select("id").join(deleted(R.DELETE_CUSTOMER, "id", "gone_at"), "id", "left")
+    payments = lives(ledger.payments, R.DELETE_PAYMENT)
+    plans = lives(ledger.recurrences, R.DELETE_RECURRENCE)
     totals = parsed.groupBy("route").agg(F.count(F.lit(1)).alias("requests"))
 
     def accepted_seqs(route: str, rows: DataFrame) -> DataFrame:
         return rows.select("seq").distinct().withColumn("route", F.lit(route))
 
-    def known_targets(route: str, table: DataFrame) -> DataFrame:
-        return (_route(parsed, route)
-                .join(table.select(F.col("id").alias("target_id")), "target_id", "left_semi")
+    def in_time(rows: DataFrame, route: str, table: DataFrame) -> DataFrame:
+        return (rows.join(table, "id").where(F.col("gone_at").isNull() | (F.col("seq") <= F.col("gone_at")))
                 .select("seq", F.lit(route).alias("route")))
 
-    valid_status = (maintenance.status_change_requests(parsed.drop("doc"))
-                    .where(F.col("valid")).join(ledger.payments.select("id"), "id", "left_semi")
-                    .select("seq", F.lit(R.CHANGE_STATUS).alias("route")))
+    def known_targets(route: str, table: DataFrame) -> DataFrame:
+        return in_time(_route(parsed, route).select("seq", F.col("target_id").alias("id")), route, table)
+
+    def for_customers(route: str, rows: DataFrame) -> DataFrame:
+        return in_time(rows.select("seq", F.col("customer_id").alias("id")), route, customers)
+
+    valid_status = in_time(maintenance.status_change_requests(parsed.drop("doc")).where(F.col("valid"))
+                           .select("seq", "id"), R.CHANGE_STATUS, payments)
     accepted = (accepted_seqs(R.CREATE_CUSTOMER, onboarded)
                 .unionByName(accepted_seqs(R.IMPORT_CUSTOMERS, imported))
-                .unionByName(accepted_seqs(R.CREATE_PAYMENT, charged))
-                .unionByName(accepted_seqs(R.CREATE_RECURRENCE, planned))
-                .unionByName(known_targets(R.PATCH_CUSTOMER, ledger.customers))
+                .unionByName(for_customers(R.CREATE_PAYMENT, charged))
+                .unionByName(for_customers(R.CREATE_RECURRENCE, planned))
+                .unionByName(known_targets(R.PATCH_CUSTOMER, customers))
                 .unionByName(valid_status)
-                .unionByName(known_targets(R.TOGGLE_RECURRENCE, ledger.recurrences))
-                .unionByName(known_targets(R.DELETE_RECURRENCE, ledger.recurrences))
-                .unionByName(known_targets(R.DELETE_PAYMENT, ledger.payments))
-                .unionByName(known_targets(R.DELETE_CUSTOMER, ledger.customers))
+                .unionByName(known_targets(R.TOGGLE_RECURRENCE, plans))
+                .unionByName(known_targets(R.DELETE_RECURRENCE, plans))
+                .unionByName(known_targets(R.DELETE_PAYMENT, payments))
+                .unionByName(known_targets(R.DELETE_CUSTOMER, customers))
                 .groupBy("route").agg(F.count(F.lit(1)).alias("accepted")))
     return (totals.join(accepted, "route", "left")
             .select("route", "requests", F.coalesce("accepted", F.lit(0)).alias("accepted"),

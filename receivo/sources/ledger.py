@@ -47,6 +47,8 @@ def read_table(spark: SparkSession, path: str, name: str,
     underlying column.  The scan is lazy: Catalyst prunes columns and pushes
     filters into the Parquet reader.
     """
+    # Clients may repeat a key in a JSON body, which is legal: the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     location = f"{path}/{name}.parquet"
     schema = schemas.TABLES[name]
     part = PARTITIONS.get(name)

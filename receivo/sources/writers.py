@@ -1,8 +1,8 @@
 """Writing snapshots and text exports.
 
 A snapshot is a folder of Parquet tables plus a ``_COMMITTED`` marker written
-last.  ``is_committed`` tells whether it is there; a caller that asks before it
-reads sees several tables change together or not at all; an input snapshot is never overwritten.
+last.  ``read_snapshot`` refuses a folder without it, so readers see several tables
+change together or not at all; an input snapshot is never overwritten.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.session import stored
+from receivo.sources.ledger import PARTITIONS, Ledger, load_ledger, partition_value
 
 MARKER = "_COMMITTED"
 
@@ -29,11 +30,10 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     return out_dir
 
 
-def write_ledger(spark: SparkSession, ledger, out_dir: str) -> str:
+def write_ledger(spark: SparkSession, ledger: Ledger, out_dir: str) -> str:
     """Write a ledger snapshot with payments partitioned by due month and
     message logs by day, so period reports and daily reminder checks read
     only the folders they need."""
-    from receivo.sources.ledger import PARTITIONS, partition_value
     tables = {}
     for name in ("customers", "payments", "recurrences", "pix_links", "message_logs"):
         df = getattr(ledger, name)
@@ -51,6 +51,13 @@ def is_committed(spark: SparkSession, out_dir: str) -> bool:
     return bool(path.getFileSystem(conf).exists(path))
 
 
+def read_snapshot(spark: SparkSession, out_dir: str) -> Ledger:
+    """The ledger written to ``out_dir``; refuses a folder without its commit marker."""
+    if not is_committed(spark, out_dir):
+        raise FileNotFoundError(f"{out_dir} has no {MARKER} marker: its snapshot is incomplete")
+    return load_ledger(spark, out_dir)
+
+
 def write_lines(lines: DataFrame, out_dir: str, order: str = "line_no",
                 line_sep: str = "\r\n") -> None:
     """Write (order, line) rows as UTF-8 text part files, in order, each line

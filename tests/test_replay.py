@@ -50,11 +50,14 @@ def _one_by_one(con):
 
     requests = con.execute("""SELECT DISTINCT seq, route, target_id, body, received_at
                               FROM api_requests ORDER BY seq""").fetchall()
+    accepted = Counter()
     for seq, route, target, body, at in requests:
         try:
             doc = json.loads(body) if body is not None else None
         except ValueError:
             doc = None
+        if ":id" in route and target in {"customers": c, "payments": p, "recurrences": r}[route.split("/")[1]]:
+            accepted[route] += "status" not in route or (isinstance(doc, dict) and doc.get("status") in STATUSES)
         if route == "POST /customers":
             parsed = _customer_request(doc)
             if parsed:
@@ -84,10 +87,12 @@ def _one_by_one(con):
                 if due is not None:
                     text = (doc.get("description") or "").strip() or None
                     add_charge(int(cid), amount, due, text, at)
+                    accepted[route] += 1
                 continue
             dom = _number(doc.get("day_of_month")) if "day_of_month" in doc else 1
             if dom is None or dom != int(dom) or not 1 <= dom <= 28:
                 continue
+            accepted[route] += 1
             rid = new_id("r")
             r[rid] = dict(id=rid, customer_id=int(cid), amount=amount,
                           description=doc.get("description"), day_of_month=int(dom),
@@ -118,7 +123,7 @@ def _one_by_one(con):
                 del r[k]
             for k in [k for k, v in p.items() if v["customer_id"] == target]:
                 drop_payment(k)
-    return c, p, r, links, logs
+    return c, p, r, links, logs, accepted
 
 
 def test_replay_equals_one_by_one(spark, data_dir):
@@ -126,9 +131,11 @@ def test_replay_equals_one_by_one(spark, data_dir):
     con = duck(path)
     base = {t: {row[0] for row in con.execute(f"SELECT id FROM {t}").fetchall()}
             for t in ("customers", "payments", "recurrences", "pix_links", "message_logs")}
-    c, p, r, links, logs = _one_by_one(con)
+    c, p, r, links, logs, accepted = _one_by_one(con)
     result = replay.replay_log(load_ledger(spark, path), read_table(spark, path, "api_requests"))
     led = result.ledger
+    counted = {row.route: row.accepted for row in result.outcomes.collect()}
+    assert {route: counted[route] for route in accepted} == dict(accepted)
 
     def canon(col, value):
         # Created customers get different (but equally valid) ids on each side.

@@ -3,13 +3,16 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from receivo.functions import jsonfields as J
 from receivo.functions.text import contains_term
-from receivo.operators import dunning, intake, links, listings, maintenance, reports, risk
+from receivo.operators import dunning, history, intake, links, listings, maintenance, reports, risk
 from receivo.operators.maintenance import billing_due_date
+from receivo.plans import changes, collections
 from receivo.plans.collections import dunning_cycle
-from receivo.sources import customer_csv, gateway
+from receivo.sources import customer_csv, gateway, writers
 from tests.helpers import TS, D, frame, payment, small_ledger
 
 AS_OF = D(2024, 3, 15)
@@ -344,3 +347,75 @@ def test_issue_links_keeps_id_and_created_at(spark):
     assert rows[2].link_id > 9 and rows[2].created_at == now
     assert rows[2].url == "https://b/pix/" + rows[2].token
     assert rows[1].expires_at == now + dt.timedelta(days=3)
+
+
+def test_only_a_whole_text_is_json(spark):
+    # Bodies made up for the test: valid, followed by other text, cut short, empty or missing.
+    bodies = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} lixo', '{"a": 1}}', '{"a": 1}, {"a": 2}', '72 {"a": 1}',
+              '{"a"', "", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    found = df.select("n", F.variant_get(J.parse(F.col("body")), "$.a", "string").alias("a")).collect()
+    assert {r.n for r in found if r.a == "1"} == {0, 1}
+
+
+def test_status_history_joins_equal_stretches(spark):
+    noon = dt.datetime(2024, 3, 1, 12)
+    payments = frame(spark, "payments", [payment(1, 1, 10, D(2024, 3, 5), "pending"),
+                                         payment(2, 1, 10, D(2024, 3, 5), "paid")])
+    # Made-up gateway events: one before the snapshot, one repeated, one for an unknown charge.
+    event = '{{"event": "PAYMENT_RECEIVED", "payment": {{"externalReference": "{}"}}}}'.format
+    at = [noon + dt.timedelta(hours=h) for h in range(5)]
+    events = frame(spark, "gateway_events", [(noon - dt.timedelta(hours=1), event(1)), (at[1], event(1)),
+                                             (at[2], event("1x")), (at[2], event(9)), (at[3], event(2))])
+    changes = spark.createDataFrame([(7, 1, "overdue", at[3]), (8, 1, "cancelled", at[3]), (9, 2, "paid", at[4])],
+                                    "seq long, id long, new_status string, received_at timestamp_ntz")
+    rows = history.status_history(payments, events, changes, noon).orderBy("payment_id", "valid_from").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "pending", noon, at[1]), (1, "paid", at[1], at[3]), (1, "cancelled", at[3], None), (2, "paid", noon, None)]
+
+
+def test_applied_steps_take_effect_once(spark, tmp_path):
+    ledger = small_ledger(spark)
+    day, now = D(2024, 3, 15), dt.datetime(2024, 3, 15, 6)
+    ledger = ledger.with_tables(recurrences=frame(spark, "recurrences", [
+        (1, 1, payment(1, 1, "80.00", day, "")[2], None, 20, True, None)]))
+    billed = changes.apply_daily_billing(ledger, day, now)
+    new = billed.payments.where("recurrence_id = 1").collect()
+    assert len(new) == 1 and billed.pix_links.where(F.col("payment_id") == new[0].id).count() == 1
+    assert changes.apply_daily_billing(billed, day, now).payments.count() == billed.payments.count()
+
+    receipts = frame(spark, "delivery_receipts", [(4, "due_today", day, "whatsapp", "sent", now)])
+    logged = collections.apply_deliveries(ledger, receipts)
+    before = collections.dunning_cycle(ledger, now).outbox.where("payment_id = 4").count()
+    after = collections.dunning_cycle(logged, now).outbox.where("payment_id = 4").count()
+    assert (before, after) == (2, 0)
+
+    # Made-up requests: an unknown status, an unknown charge, a valid change and two plan deletes.
+    requests = frame(spark, "api_requests", [
+        (1, "PATCH /payments/:id/status", 4, '{"status": "PAID"}', now),
+        (2, "PATCH /payments/:id/status", 99, '{"status": "paid"}', now),
+        (3, "PATCH /payments/:id/status", 4, '{"status": "paid"}', now),
+        (4, "DELETE /recurrences/:id", 1, None, now), (5, "DELETE /recurrences/:id", 50, None, now)])
+    result = changes.apply_status_requests(ledger, requests)
+    assert {r.seq for r in result.rejected.collect()} == {1, 2}
+    assert result.ledger.payments.where("id = 4").first().status == "paid"
+    deletion = changes.apply_recurrence_deletion(ledger, requests)
+    assert [r.id for r in deletion.unknown.collect()] == [50] and deletion.ledger.recurrences.isEmpty()
+
+    folder = str(tmp_path / "snapshot")
+    ledger.customers.write.parquet(f"{folder}/customers.parquet")
+    with pytest.raises(FileNotFoundError):
+        writers.read_snapshot(spark, folder)
+    whole = writers.write_ledger(spark, ledger, str(tmp_path / "whole"))
+    assert writers.read_snapshot(spark, whole).payments.count() == ledger.payments.count()
+
+
+def test_links_use_the_secret_given_or_a_new_one(spark):
+    ledger = small_ledger(spark)
+    target = ledger.payments.where("id = 4").select(F.col("id").alias("payment_id"))
+
+    def token(secret=None):
+        return links.issue_links(ledger.pix_links, target, dt.datetime(2024, 3, 15), "", secret).first().token
+
+    assert token("made-up") == token("made-up")
+    assert token() != token()
