@@ -25,6 +25,8 @@ from receivo.session import stored
 CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
+SEPARATOR = b"\x01"
 PIECES_PER_BUCKET = 20_000
 
 
@@ -39,19 +41,38 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.separator, = self._encoded(SEPARATOR)
+
+    def _encoded(self, text: bytes) -> np.ndarray:
+        found, = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4")
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode many words as one text, which costs half as much as one by one.
+
+        A control character, a token of its own, stands after each word; words that hold it
+        themselves are encoded alone.
+        """
+        for word in [w for w in new if SEPARATOR in w]:
+            self.known[word] = self._encoded(word).tobytes()
+        plain = [w for w in new if SEPARATOR not in w]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            group = plain[at:at + WORDS_AT_ONCE]
+            ids = self._encoded(b"".join([word + b" " + SEPARATOR + b" " for word in group]))
+            ends = 4 * np.flatnonzero(ids == self.separator)
+            starts = np.concatenate([[0], ends[:-1] + 4])
+            cells = ids.tobytes()
+            for word, start, end in zip(group, starts.tolist(), ends.tolist(), strict=True):
+                self.known[word] = cells[start:end]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         cut = [text.encode().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        new = list({word for words in cut for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                                     add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(list(set().union(*cut) - self.known.keys()))
         for words in cut:
-            yield b"".join([known[word] for word in words])
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from receivo.llm import (approximate_search, exact_search, language_model, line_templates, mixing, near_duplicates,
                          packing, personal_data, repeated_text, toxicity)
@@ -246,3 +247,17 @@ def test_toxicity(spark, docs, texts, empty):
     assert len(odd) == len(texts) and all(0 <= r.toxicity <= 1 for r in odd)
     untrained = toxicity.train_on(empty, spark.createDataFrame([], "doc_id long, label int"))
     assert toxicity.score_toxicity(empty, untrained).count() == 0
+
+
+def test_cached_ids_equal_those_of_whole_texts():
+    # Texts made up for the test, with control characters, combining marks and odd spaces.
+    texts = ["", " ", "It's don't \x01 a\x01b \x01\x01", "e\u0301 \u0301x a\u00a0b\u2003c\x1cd\x85e", "<|endoftext|> x",
+             "日本語 مرحبا 🙂🙂 12,5!?", "Same same SAME same", "\x00\x01\x02 \x01."]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        cached = packing.CachedTokenizer(file.read())
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in cached.ids(texts)]
+        assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
