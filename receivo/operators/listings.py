@@ -60,23 +60,17 @@ def payment_ledger(payments: DataFrame, customers: DataFrame, links: DataFrame,
 
 
 def customer_statement(customers: DataFrame, payments: DataFrame,
-                       links: DataFrame, salt_buckets: int = 64) -> DataFrame:
+                       links: DataFrame) -> DataFrame:
     """Each customer with the sorted array of its charges and link URLs.
 
-    Charges are gathered in two steps, first per (customer, salt) and then
-    per customer, so a customer that owns a large share of all charges is
-    not gathered by one task from raw rows.  The final array of that customer
-    is still one row, as the statement requires.
+    A customer's whole array is one row; where customers may own very many
+    charges, ``history.monthly_statement`` splits them by due month.
     """
     items = (payments.join(_link_urls(links), F.col("id") == F.col("payment_id"), "left")
              .select("customer_id",
                      F.struct("due_date", "id", "pix_url", "amount", "status",
                               "description", "paid_at").alias("item")))
-    salted = items.withColumn("_salt", F.pmod(F.xxhash64("item.id", "item.pix_url"),
-                                              F.lit(salt_buckets)))
-    partial = salted.groupBy("customer_id", "_salt").agg(F.collect_list("item").alias("items"))
-    grouped = (partial.groupBy("customer_id")
-               .agg(F.array_sort(F.flatten(F.collect_list("items"))).alias("items")))
+    grouped = items.groupBy("customer_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
     element = F.transform(F.col("items"), lambda x: F.struct(
         x["id"].alias("id"), x["amount"].alias("amount"), x["due_date"].alias("due_date"),
         x["status"].alias("status"), x["description"].alias("description"),
