@@ -3,7 +3,8 @@
 The filter holds word and word-pair counts rounded to powers of two: an entry that occurs c times
 is put in once for each level up to log2(c).  A reader probes level after level and takes the
 last one found as the count.  The filter never outgrows MAX_FILTER_BYTES: the least frequent
-entries stay outside, by a count threshold that follows from the corpus, and score as unseen.
+entries stay outside, by a count threshold that follows from the corpus.  Their levels are looked
+up in the stored counts instead, so every entry counts alike, however large the corpus is.
 
 The plain unigram score beside it rests on exact counts of all words.
 """
@@ -16,8 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from receivo.llm.hashing import Words, mix, text_chunks, words
 from receivo.session import stored
@@ -32,6 +35,7 @@ ADDED = 0.1                              # added to every count
 PAIR_WEIGHT = 0.4
 FLUSH_ENTRIES = 3_000_000
 SEGMENT_BYTES = 16 << 20                 # of text for each segment of the filter
+LOOKUP_BYTES = 16 << 20                  # of keys looked up in a segment by one task
 
 
 def _tokens(column: pa.Array) -> Words:
@@ -92,18 +96,24 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(float))[1], LEVELS)
 
 
+def _middle(levels: np.ndarray) -> np.ndarray:
+    """The count that stands for each level; 0 for level 0, which unseen entries have."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+
+
 @dataclass
 class CountFilter:
     """Segments of a Bloom filter, each as many bits as its entries need."""
 
     bits: np.ndarray                         # of all segments, one after the other
     starts: np.ndarray                       # first bit of each segment
+    least: int                               # lowest level of the entries put in
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count stored for each key, as the middle of its level; 0 if it isn't there."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level stored for each key; 0 if it isn't there."""
         segment = segment_of(keys, len(self.starts) - 1)
         start, size = self.starts[segment], np.diff(self.starts)[segment].astype(np.uint64)
-        found = np.zeros(len(keys))
+        found = np.zeros(len(keys), np.int64)
         todo = np.arange(len(keys))
         for level in range(1, LEVELS + 1):
             for probe in range(PROBES):
@@ -111,8 +121,8 @@ class CountFilter:
                 todo = todo[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
             if not len(todo):
                 break
-            found[todo] = 1 if level == 1 else 1.5 * 2.0 ** (level - 1)
-        return found
+            found[todo] = level
+        return np.where(found >= self.least, found, 0)
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -125,19 +135,27 @@ def bit_of(keys: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.nda
     return (mix((keys & np.uint64(0xFFFFFFFF)) + salt) % size).astype(np.int64)
 
 
-def build_filter(docs: DataFrame, segments: int) -> CountFilter:
-    """Count all words and pairs of the texts and put them in a filter.
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that sorted keys fall in, and the bounds of each one's keys."""
+    cuts = np.searchsorted(segment_of(keys, segments), np.arange(segments + 1))
+    filled = np.flatnonzero(np.diff(cuts))
+    return filled, np.append(cuts[filled], len(keys))
+
+
+def build_filter(docs: DataFrame, segments: int) -> tuple[CountFilter, DataFrame]:
+    """Count all words and pairs of the texts and put them in a filter, as far as they fit.
+
+    Also returns all of them by segment: keys, from the highest level down, and sizes, the number
+    of keys of each level.
 
     Tasks exchange sorted blocks of 32-bit keys for each segment, so a frequent word is one
     entry of a block, and segments, picked by hash, stay even.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _counted(lambda t: np.concatenate([t.hash, _pairs(t)]), batches):
-            segment = segment_of(keys, segments)
-            cuts = np.searchsorted(segment, np.arange(segments + 1))
-            filled = np.flatnonzero(np.diff(cuts))
+            filled, cuts = _by_segment(keys, segments)
             short, counts = keys.astype("<u4"), np.minimum(counts, 2**31).astype("<u4")
-            cells = [[x[cuts[s]:cuts[s + 1]].tobytes() for s in filled] for x in (short, counts)]
+            cells = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (short, counts)]
             yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(c, pa.binary()) for c in cells)],
                                              ["segment", "keys", "counts"])
 
@@ -177,7 +195,73 @@ def build_filter(docs: DataFrame, segments: int) -> CountFilter:
 
     parts = {r.segment: r.bits for r in counted.mapInPandas(fill, "segment long, bits binary").collect()}
     cells = [np.frombuffer(parts.get(s, bytes(8)), np.uint8) for s in range(segments)]
-    return CountFilter(np.concatenate(cells), 8 * np.concatenate([[0], np.cumsum([len(c) for c in cells])]))
+    starts = 8 * np.concatenate([[0], np.cumsum([len(c) for c in cells])])
+    return CountFilter(np.concatenate(cells), starts, least), counted
+
+
+def _looked_up(filter_: CountFilter, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all tokens, then of all pairs, and their levels in the filter."""
+    distinct, inverse = np.unique(tokens.hash, return_inverse=True)
+    pairs = _pairs(tokens)
+    return (np.concatenate([tokens.hash, pairs]),
+            np.concatenate([filter_.levels(distinct)[inverse], filter_.levels(pairs)]))
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _with_asked(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Chunks of the rows, with the distinct keys of each chunk that the filter lacks.
+
+    A chunk is one row: chunk, rows (packed, since they are written and shuffled) and asked
+    (segment, keys).
+    """
+    asked_type = pa.list_(pa.struct([("segment", pa.int64()), ("keys", pa.binary())]))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filter_, first = shared.value[2], TaskContext.get().partitionId() << 33
+        for chunk, batch in enumerate(text_chunks(batches), first):
+            keys, levels = _looked_up(filter_, _tokens(batch["text"]))
+            keys = np.unique(keys[levels == 0])
+            filled, cuts = _by_segment(keys, len(filter_.starts) - 1)
+            short = keys.astype("<u4")
+            asked = [{"segment": s, "keys": short[a:b].tobytes()} for s, a, b in zip(filled.tolist(), cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), pa.array([_packed(batch)], pa.binary()), pa.array([asked], asked_type)],
+                ["chunk", "rows", "asked"])
+
+    return stored(docs.mapInArrow(ask, "chunk long, rows binary, asked array<struct<segment:long,keys:binary>>"),
+                  "ngram-asked")
+
+
+def _answers(asked: DataFrame, counted: DataFrame, segments: int) -> DataFrame:
+    """Levels of the keys asked for (chunk, segment, keys), a byte for each: chunk, segment, levels."""
+    size = asked.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
+    slices = 1 + size // (segments * LOOKUP_BYTES)
+
+    def answer(entries: pa.Table, asked: pa.Table) -> pa.Table:
+        keys, levels = np.zeros(0, "<u4"), np.zeros(0, np.uint8)
+        if len(entries) and len(asked):
+            keys = np.frombuffer(entries["keys"][0].as_py(), "<u4")
+            sizes = np.array(entries["sizes"][0].as_py())
+            order = np.argsort(keys)
+            keys, levels = keys[order], np.repeat(np.arange(len(sizes), dtype=np.uint8)[::-1], sizes[::-1])[order]
+        found = []
+        for cell in asked["keys"].to_pylist():
+            wanted = np.frombuffer(cell, "<u4")
+            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            found.append((np.where(keys[at] == wanted, levels[at], 0).astype(np.uint8) if len(keys)
+                          else np.zeros(len(wanted), np.uint8)).tobytes())
+        return pa.table({"chunk": asked["chunk"], "segment": asked["segment"], "levels": pa.array(found, pa.binary())})
+
+    entries = counted.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).groupBy("segment", "slice")
+    sliced = asked.withColumn("slice", F.pmod(F.xxhash64("chunk"), F.lit(slices)).cast("int")).groupBy("segment", "slice")
+    return entries.cogroup(sliced).applyInArrow(answer, "chunk long, segment long, levels binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -185,7 +269,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns the other columns of `docs` and: n_tokens (words and one end), n_known (tokens that
     occur in training), train_tokens, base_score (exact unigrams with ADDED on every count) and
-    score (words given the word before, from the filter).  Null and empty texts consist of the
+    score (words given the word before, from counts rounded to levels).  Null and empty texts consist of the
     end alone.  Repeated rows are scored each; an empty training table makes every word unseen.
     """
     spark = docs.sparkSession
@@ -202,44 +286,56 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.filter(F.col("n") >= least).toPandas().sort_values("token")
     norm = np.log10(total + ADDED * (distinct + 1))
     segments = 1 << max(4, int(total * 6 / SEGMENT_BYTES).bit_length())
-    shared = spark.sparkContext.broadcast((frequent["token"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-                                           build_filter(training, segments)))
+    built, counted = build_filter(training, segments)
+    shared = spark.sparkContext.broadcast((frequent["token"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), built))
     others = [c for c in docs.columns if c != "text"]
     made = "n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batch: pa.RecordBatch, answers: np.ndarray | None = None) -> pa.RecordBatch:
+        """Scores of a chunk; `answers` are the levels of its distinct keys outside the filter, in order."""
         known, n, filter_ = shared.value
-        for batch in text_chunks(batches):
-            tokens = _tokens(batch["text"])
-            starts, key = tokens.bounds[:-1], tokens.hash.view(np.int64)
-            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-            is_known = known[at] == key if len(known) else np.zeros(len(key), bool)
-            logs = np.zeros(len(key))
-            logs[is_known] = np.log10(n[at[is_known]] + ADDED) - norm
-
-            distinct_, inverse = np.unique(tokens.hash, return_inverse=True)
-            single = filter_.counts(distinct_)[inverse]
-            before = np.empty_like(single)
-            before[1:] = single[:-1]
-            before[starts] = filter_.counts(np.array([END]))[0]
-            pair = filter_.counts(_pairs(tokens))
-            given = np.minimum(np.minimum(pair, single) / np.maximum(before, 1), 1.0)
-            alone = (single + ADDED) / 10 ** norm
-            smooth = np.log10(np.where(before > 0, PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone, alone))
-
-            rare = np.flatnonzero(~is_known)
-            offsets = np.searchsorted(rare, tokens.bounds).astype(np.int32)
-            added = [pa.array(np.diff(tokens.bounds)), pa.array(np.add.reduceat(is_known.astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(smooth, starts)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[rare]))]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *added], [*others, *names])
+        tokens = _tokens(batch["text"])
+        starts, key = tokens.bounds[:-1], tokens.hash.view(np.int64)
+        at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+        is_known = known[at] == key if len(known) else np.zeros(len(key), bool)
+        logs = np.zeros(len(key))
+        logs[is_known] = np.log10(n[at[is_known]] + ADDED) - norm
+
+        keys, levels = _looked_up(filter_, tokens)
+        if answers is not None:
+            outside = levels == 0
+            levels[outside] = answers[np.unique(keys[outside], return_inverse=True)[1]]
+        single, pair = np.split(_middle(levels), 2)
+        before = np.empty_like(single)
+        before[1:] = single[:-1]
+        before[starts] = single[tokens.bounds[1:] - 1]      # of the end, which every text has
+        given = np.minimum(np.minimum(pair, single) / np.maximum(before, 1), 1.0)
+        alone = (single + ADDED) / 10 ** norm
+        smooth = np.log10(np.where(before > 0, PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone, alone))
+
+        rare = np.flatnonzero(~is_known)
+        offsets = np.searchsorted(rare, tokens.bounds).astype(np.int32)
+        added = [pa.array(np.diff(tokens.bounds)), pa.array(np.add.reduceat(is_known.astype(np.int64), starts)),
+                 pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(smooth, starts)),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[rare]))]
+        return pa.RecordBatch.from_arrays([*(batch[c] for c in others), *added], [*others, *names])
+
+    def score_answered(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = b"".join(answers.sort_by("segment")["levels"].to_pylist())
+        batch = pa.ipc.open_stream(chunk["rows"][0].as_py()).read_next_batch()
+        return pa.Table.from_batches([score(batch, np.frombuffer(levels, np.uint8))])
 
     names = [c.split()[0] for c in made.split(", ")]
     kept = docs.select(*others, "text")
-    schema = kept.drop("text").schema
-    for field in spark.createDataFrame([], made).schema:
-        schema = schema.add(field)
-    scored = stored(kept.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    schema = StructType([*kept.drop("text").schema.fields, *StructType.fromDDL(made).fields])
+    if built.least == 1:
+        scores = kept.mapInArrow(lambda batches: map(score, text_chunks(batches)), schema)
+    else:
+        chunks = _with_asked(kept, shared)
+        answers = _answers(chunks.select("chunk", F.inline("asked")), counted, segments)
+        scores = chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+            score_answered, schema)
+    scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
             .join(counts.filter(F.col("n") < least), "token", "left")
             .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"),

@@ -149,6 +149,32 @@ def test_language_model(docs, texts, empty):
     assert {r.n_known for r in language_model.score_texts(docs, empty).collect()} == {0}
 
 
+@pytest.mark.parametrize("room", [0, 1500])
+def test_language_model_counts_what_the_filter_has_no_room_for(spark, docs, texts, monkeypatch, room):
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", room)
+    monkeypatch.setattr(language_model, "LOOKUP_BYTES", 1000)
+    training = [[None, *words(t[1]), None] for t in texts if t[0] % 2 == 0]
+    single = Counter(w for t in training for w in t[1:])
+    pairs = Counter(pair for t in training for pair in zip(t, t[1:]))
+    norm = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def rounded(n: int) -> float:
+        return n if n < 2 else 1.5 * 2 ** (n.bit_length() - 1)
+
+    wanted = {}
+    for doc_id, text, *_ in texts:
+        tokens, wanted[doc_id] = [None, *words(text), None], 0
+        for before, word in zip(tokens, tokens[1:]):
+            n, of = rounded(single[word]), rounded(single[before])
+            alone = (n + 0.1) / norm
+            given = min(rounded(pairs[before, word]), n) / of if of else 0
+            wanted[doc_id] += math.log10(0.4 * min(given, 1) + 0.6 * alone if of else alone)
+    got = language_model.score_texts(docs.select("doc_id", "text"), docs.filter("doc_id % 2 = 0")).collect()
+    assert len(got) == len(texts)
+    # An empty filter finds nothing by mistake; one in use takes a few entries for more frequent ones.
+    assert all(math.isclose(r.score, wanted[r.doc_id], rel_tol=0.03 if room else 1e-6) for r in got)
+
+
 @pytest.mark.parametrize("group", [2000, 5])
 def test_near_duplicates(docs, texts, empty, group, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP_SETS", group)
