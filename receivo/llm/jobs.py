@@ -74,7 +74,8 @@ def near_duplicates_job(spark: SparkSession, path: str) -> DataFrame:
     groups = near_duplicates.find_near_duplicates(spark.read.parquet(f"{path}/documents.parquet"))
     component = F.col("first.doc_id")
     return groups.select("doc_id", "n_shingles", component.alias("component_id"),
-                         (component == F.col("doc_id")).alias("kept"))
+                         F.when(F.col("doc_id").isNull(), F.col("first").eqNullSafe(F.struct("doc_id", "text_id")))
+                         .otherwise(component == F.col("doc_id")).alias("kept"))
 
 
 def exact_search_job(spark: SparkSession, path: str) -> DataFrame:

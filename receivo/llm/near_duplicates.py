@@ -180,13 +180,14 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     nothing, not even each other.
 
     `docs` has doc_id and text.  Returns a row for each of its rows: doc_id, text_id (a hash of
-    the text), n_shingles and first, the smallest (doc_id, text_id) of the group.
+    the text), n_shingles and first, the smallest (doc_id, text_id) of the group, in which rows
+    without a doc_id come last.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
     signed = stored(texts.mapInArrow(_signatures, "doc_id long, text_id long, n_shingles long, set_id long, "
                                                   "bands array<long>, bits binary"), "near-signatures")
     classes = stored(signed.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("first"), F.first("bands").alias("bands"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first"), F.first("bands").alias("bands"),
         F.first("bits").alias("bits")), "near-classes")
 
     banded = classes.select("set_id", F.explode("bands").alias("band"))
@@ -195,8 +196,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     families = components(banded.join(shared, "band").filter("set_id != hub").select("set_id", "hub").distinct())
 
     members = classes.join(families, classes.set_id == families.node).select(
-        F.col("root").alias("family"), "set_id", "bits", "first.*")
-    members = stored(texts.join(members, ["doc_id", "text_id"]).dropDuplicates(["set_id"])
+        F.col("root").alias("family"), "set_id", "bits", "first")
+    same = texts.doc_id.eqNullSafe(members["first.doc_id"]) & (texts.text_id == members["first.text_id"])
+    members = stored(texts.join(members, same).dropDuplicates(["set_id"])
                      .select("family", "set_id", "bits", "text")
                      .mapInArrow(_with_shingles, "family long, set_id long, bits binary, shingles binary"),
                      "near-members")
@@ -204,7 +206,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = classes.join(groups, classes.set_id == groups.node).groupBy("root").agg(F.min("first").alias("group_first"))
     linked = groups.join(firsts, "root").select(F.col("node").alias("set_id"), "group_first")
     named = classes.select("set_id", "first").join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("group_first", "first").alias("first"))
+        "set_id", F.coalesce("group_first", "first").dropFields("unnamed").alias("first"))
     return signed.join(named, "set_id", "left").select(
         "doc_id", "text_id", "n_shingles", F.coalesce("first", F.struct("doc_id", "text_id")).alias("first"))
 
@@ -212,10 +214,11 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest doc_id stays.
 
-    Of rows that repeat both doc_id and text, one stays.  All columns are kept.
+    One without a doc_id stays if no other of its group has one.  Of rows that repeat both doc_id
+    and text, one stays.  All columns are kept.
     """
     groups = find_near_duplicates(docs)
-    kept = groups.filter(F.col("first") == F.struct("doc_id", "text_id")).select(
+    kept = groups.filter(F.col("first").eqNullSafe(F.struct("doc_id", "text_id"))).select(
         F.col("doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).distinct()
-    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

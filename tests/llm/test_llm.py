@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from receivo.llm import (approximate_search, exact_search, language_model, line_templates, mixing, near_duplicates,
-                         packing, personal_data, repeated_text, toxicity)
+from receivo.llm import (approximate_search, exact_search, jobs, language_model, line_templates, mixing,
+                         near_duplicates, packing, personal_data, repeated_text, toxicity)
 from receivo.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string"
@@ -197,6 +197,19 @@ def test_near_duplicates(docs, texts, empty, group, monkeypatch):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_without_doc_id(spark, tmp_path):
+    copied, near, unnamed = prose(40, 60), prose(41, 60), prose(42, 60)
+    rows = [(None, copied), (5, copied), (4, copied), (None, near), (7, near + " end"), (None, unnamed),
+            (None, unnamed + " end"), (None, "one of its kind"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()}
+    rest = {(4, copied), (7, near + " end"), (None, "one of its kind"), (None, None)}
+    assert kept in (rest | {(None, unnamed)}, rest | {(None, unnamed + " end")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.near_duplicates_job(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == len(kept)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (7, 7)], "x long, y long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (60, 50)}
