@@ -8,7 +8,7 @@ the template, and any other line stands for itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receivo.session import stored
@@ -16,6 +16,7 @@ from receivo.session import stored
 LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_DOCUMENTS = 3
+LONG_WORDS = 50              # a line of more words is no chance repeat: two documents suffice
 AGREEMENT = 0.7
 VARIABLE = "#"
 
@@ -24,21 +25,31 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each line of at least MIN_WORDS words: row, pos, masked line, leaf and id of the exact wording.
 
     Words are what single spaces separate.  Digits count as one variable mark, so "item 12" and
-    "item 7" are worded alike.
+    "item 7" are worded alike.  Leaves and wordings of long lines have odd ids, others even ones.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.select("row", "pos", F.regexp_replace(F.trim("line"), "[0-9]+", VARIABLE).alias("masked"))
     words = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
+    is_long = (words > LONG_WORDS).cast("long")
+
+    def marked(hashed: Column) -> Column:
+        return hashed.bitwiseAND(F.lit(-2)).bitwiseOR(is_long)
+
     return (lines.filter(words >= MIN_WORDS)
-            .withColumn("leaf", F.xxhash64(words, F.substring_index("masked", " ", LEADING_WORDS)))
-            .withColumn("wording", F.xxhash64("masked", F.lit(1))))
+            .withColumn("leaf", marked(F.xxhash64(words, F.substring_index("masked", " ", LEADING_WORDS))))
+            .withColumn("wording", marked(F.xxhash64("masked", F.lit(1)))))
+
+
+def _least_documents(template: str) -> Column:
+    """In how many documents a line of this leaf or wording must occur to be dropped."""
+    return F.when(F.col(template).bitwiseAND(F.lit(1)) == 1, 2).otherwise(MIN_DOCUMENTS)
 
 
 def _instances(lines: DataFrame, wordings: DataFrame) -> DataFrame:
     """Wordings that are instances of their leaf's template: leaf, wording."""
     # Stored first, so that its measured size decides whether the lines must be shuffled to it.
     mixed = stored(wordings.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("lines").alias("lines"))
-                   .filter((F.col("n") > 1) & (F.col("lines") >= MIN_DOCUMENTS)).select("leaf"), "line-leaves")
+                   .filter((F.col("n") > 1) & (F.col("lines") >= _least_documents("leaf"))).select("leaf"), "line-leaves")
     texts = stored(lines.join(mixed, "leaf").groupBy("leaf", "wording")
                    .agg(F.count("*").alias("lines"), F.split(F.first("masked"), " ").alias("words")), "line-wordings")
     at_position = (texts.select("leaf", "lines", F.posexplode("words").alias("pos", "word"))
@@ -56,7 +67,7 @@ def _instances(lines: DataFrame, wordings: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """Cut lines whose template occurs in MIN_DOCUMENTS documents or more.
+    """Cut lines whose template occurs in MIN_DOCUMENTS documents or more, long lines from two on.
 
     The document with the smallest doc_id keeps its lines of the template, so nothing is lost
     from the corpus altogether, and a whole copy of every copied document stays.
@@ -79,7 +90,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                     .select("row", "pos", template.alias("template")), "line-templates")
     recurring = (placed.groupBy("template", "row").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("*").alias("documents"), F.min("row").alias("first"))
-                 .filter(F.col("documents") >= MIN_DOCUMENTS))
+                 .filter(F.col("documents") >= _least_documents("template")))
     dropped = (placed.join(recurring, "template").filter(F.col("row") != F.col("first"))
                .groupBy("row").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     return _without(source.join(dropped, "row", "left"), columns)

@@ -122,6 +122,13 @@ def test_recurring_lines(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    long_, short = prose(50, 51), prose(51, 50)
+    pages = [(i, f"{prose(60 + i, 12)}\n{long_}\n{short}") for i in range(2)]
+    cut = line_templates.drop_recurring_lines(spark.createDataFrame(pages, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: pages[0][1], 1: f"{prose(61, 12)}\n{short}"}
+
+
 def test_personal_data(docs, texts, empty):
     # Made-up personal data.
     text = "é ann.b@mail.example.com 10.0.0.256 10.0.0.25 +1 (555) 010-9999 or 4111 1111-1111 1111 password=ab12cd34 x"
