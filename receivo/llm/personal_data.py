@@ -26,7 +26,12 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL = re.compile(r"://[^\s<>\"']+")
-_ACCOUNT = re.compile(r"(?:[ _-]?(?:number|no|id|key)\b)?\.?\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})")
+_ACCOUNT = re.compile(r"(?:[ _-]?(?:number|no|id|key)\b)?\.?\s{0,3}[:=#]?\s{0,3}[\"']?(?=[A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5})")
+_RUN = re.compile(r"[A-Za-z0-9]+")
+_DIGIT = re.compile(r"[0-9]")
+_GROUP = re.compile(r"[ -]([0-9A-Z]{2,})")
+_CODE = re.compile(r"[A-Z]*[0-9]|[A-F]+$")
+GROUPED = 64                 # characters after which a group must look like part of a code, not a word in capitals
 
 # Words that announce an account, a document number or a secret.
 CUES = ("account", "api_key", "iban", "konto", "compte", "cuenta", "passport", "password", "secret", "ssn",
@@ -72,7 +77,7 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if _valid(kind, match[0]):
                 spans[kind].append(match.span())
 
-    digits_end = -1
+    digits_end, run_end, last_digits = -1, 0, []
     for last, (kind, length) in _ANCHORS.iter(text):
         if kind == "digit":
             if last != digits_end:      # within a run of digits, only the first can start a number
@@ -95,10 +100,17 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
                 spans["url"].append((start, match.end()))
                 done["url"] = match.end()
         elif last >= done["account"] and (match := _ACCOUNT.match(text, last + 1)):
-            value = re.match(r"[A-Za-z0-9]+(?:[ -][0-9A-Z]{2,})*", match[1])
-            if sum(c.isdigit() for c in value[0]) >= 4:
-                done["account"] = match.start(1) + value.end()
-                spans["account"].append((match.start(1), done["account"]))
+            start = match.end()
+            if start >= run_end:        # a long run with many cues in it is read once
+                run_end = _RUN.match(text, start).end()
+                last_digits = [digit.start() for digit in _DIGIT.finditer(text, start, run_end)][-4:]
+            end, size, digits = run_end, run_end - start, sum(at >= start for at in last_digits)
+            while (group := _GROUP.match(text, end)) and (size < GROUPED or _CODE.match(group[1])):
+                end, size = group.end(), size + len(group[1])
+                digits += sum(c.isdigit() for c in group[1])
+            if digits >= 4:
+                done["account"] = end
+                spans["account"].append((start, end))
     return spans
 
 

@@ -141,6 +141,17 @@ def test_personal_data(docs, texts, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_long_secrets_are_covered_whole():
+    # Made-up keys.
+    key = "0123456789abcdef" * 8
+    grouped = "-".join(["AB12", "CD34", "FADE", "7Q8R"] * 8)
+    for secret in (key, grouped):
+        assert personal_data.masked(f"my secret: {secret}, kept") == "my secret: [account], kept"
+    capitals = "TOKEN 12345 " + "WORDS IN CAPITALS " * 20
+    (start, end), = personal_data.find_spans(capitals)["account"]
+    assert end - start < 100
+
+
 def test_language_model(docs, texts, empty):
     got = language_model.score_texts(docs.select("doc_id", "text"), docs.filter("doc_id % 2 = 0")).collect()
     counts = Counter(w for t in texts if t[0] % 2 == 0 for w in [*words(t[1]), None])
