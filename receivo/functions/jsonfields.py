@@ -23,11 +23,13 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def parse(body: Column) -> Column:
     """VARIANT of the body, NULL when it is not valid JSON.
 
-    Spark's parser stops after the first value and ignores what follows it.  Inside a wrapper
-    the whole text has to be one value, or the wrapper itself is no longer valid.
+    Spark's parser stops after the first value and ignores what follows it.  So the text is parsed
+    inside two different wrappers.  Text that goes on after its value may close one of them, but
+    then it breaks the other.
     """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    return F.variant_get(wrapped, "$[0].body", "variant")
+    return F.when(listed.isNotNull(), F.variant_get(wrapped, "$[0].body", "variant"))
 
 
 def field(doc: Column, name: str) -> Column:

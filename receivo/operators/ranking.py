@@ -21,18 +21,21 @@ def with_position(df: DataFrame, id_column: str, day_column: str | None = None,
     Without ``day_column`` the order is by id alone.  Ids must be unique; a
     missing day comes last.
     """
-    day = (F.coalesce(F.unix_date(F.col(day_column)), F.lit(-2**31)) if day_column
-           else F.lit(0)).cast("int")
-    grouped = df.withColumn("_day", day).withColumn(
-        "_range", F.floor(F.col(id_column) / IDS_PER_GROUP))
-    sizes = grouped.groupBy("_day", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    in_day = Window.partitionBy("_day").orderBy("_range")
-    # One row per day.
-    days = sizes.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
-    later = F.sum("_day_n").over(Window.orderBy(F.desc("_day"))) - F.col("_day_n")
-    offsets = sizes.join(days.select("_day", later.alias("_later")), "_day").select(
-        "_day", "_range", (F.col("_later") + F.sum("_n").over(in_day) - F.col("_n")).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("_day", "_range").orderBy(id_column))
-    return (grouped.withColumn("_inside", inside).join(offsets, ["_day", "_range"])
+    keys, grouped = ["_range"], df.withColumn("_range", F.floor(F.col(id_column) / IDS_PER_GROUP))
+    if day_column:
+        keys = ["_day", "_range"]
+        grouped = grouped.withColumn("_day", F.coalesce(F.unix_date(F.col(day_column)), F.lit(-2**31)))
+    sizes = grouped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if day_column:
+        in_day = Window.partitionBy("_day").orderBy("_range")
+        # One row per day.
+        days = sizes.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+        later = F.sum("_day_n").over(Window.orderBy(F.desc("_day"))) - F.col("_day_n")
+        sizes = sizes.join(days.select("_day", later.alias("_later")), "_day")
+        before = F.col("_later") + F.sum("_n").over(in_day) - F.col("_n")
+    else:
+        before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column))
+    return (grouped.withColumn("_inside", inside).join(sizes.select(*keys, before.alias("_before")), keys)
             .withColumn(name, F.col("_before") + F.col("_inside"))
-            .drop("_day", "_range", "_inside", "_before"))
+            .drop(*keys, "_inside", "_before"))

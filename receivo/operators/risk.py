@@ -42,7 +42,8 @@ def parse_risk_reports(replies: DataFrame) -> DataFrame:
     score_text = F.variant_get(doc, "$.score", "string")
     numeric = F.coalesce(score_type.isin("BIGINT", "INT", "DOUBLE", "FLOAT")
                          | score_type.startswith("DECIMAL"), F.lit(False))
-    score = F.when(numeric | (score_type == "STRING"), score_text.try_cast("double"))
+    numeric_text = (score_type == "STRING") & score_text.rlike(J.NUMERIC_TEXT)
+    score = F.when(numeric | numeric_text, score_text.try_cast("double"))
 
     def strings(name: str) -> Column:
         return F.coalesce(F.try_variant_get(doc, f"$.{name}", "array<string>"),

@@ -323,7 +323,9 @@ def test_risk_reply_parsing(spark):
         (2, 'Segue:\n```json\n{"score": "41"}\n```'),
         (3, "sem dados"),
         (4, "{bad}"),
-        (5, '{"Score": 80}')], "reply_id bigint, text string") \
+        (5, '{"Score": 80}'),
+        (6, '{"score": "80d"}'),
+        (7, '{"score": "NaN"}')], "reply_id bigint, text string") \
         .withColumn("kind", F.lit("risk"))
     rows = {r.reply_id: r for r in risk.parse_risk_reports(replies).collect()}
     assert (rows[1].score, rows[1].band, rows[1].insights, rows[1].high_risk_customers) == \
@@ -332,7 +334,7 @@ def test_risk_reply_parsing(spark):
     assert (rows[3].score, rows[3].headline, rows[3].recommendation) == \
         (50.0, "Análise indisponível", "")
     assert rows[4].parse_error and rows[4].score is None
-    assert rows[5].score is None and rows[5].band is None
+    assert all(rows[n].score is None and rows[n].band is None for n in (5, 6, 7))
 
 
 def test_issue_links_keeps_id_and_created_at(spark):
@@ -352,7 +354,8 @@ def test_issue_links_keeps_id_and_created_at(spark):
 def test_only_a_whole_text_is_json(spark):
     # Bodies made up for the test: valid, followed by other text, cut short, empty or missing.
     bodies = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} lixo', '{"a": 1}}', '{"a": 1}, {"a": 2}', '72 {"a": 1}',
-              '{"a"', "", None]
+              '{"a": 1},"x":1', '{"a": 1},"x":{"a": 1}', '{"a": 1},{"c":2', '{"a": 1}},{"c":{"a": 1}',
+              '{"a": 1}}] [{"x":2', '{"a": 1}] [{"a": 1}', '{"a"', "", None]
     df = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
     found = df.select("n", F.variant_get(J.parse(F.col("body")), "$.a", "string").alias("a")).collect()
     assert {r.n for r in found if r.a == "1"} == {0, 1}
