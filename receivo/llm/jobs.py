@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivo.llm import (approximate_search, exact_search, language_model, line_templates, mixing, near_duplicates,
-                         packing, personal_data, repeated_text, toxicity, vectors)
+from receivo.llm import (approximate_search, exact_search, language_model, line_templates, merkle, mixing,
+                         near_duplicates, packing, personal_data, repeated_text, toxicity, vectors)
 
 
 def source_mix_job(spark: SparkSession, path: str) -> DataFrame:
@@ -96,3 +96,10 @@ def repeated_text_job(spark: SparkSession, path: str) -> DataFrame:
     """What stays of every document once strings of 200 bytes that repeat anywhere are removed."""
     cut = repeated_text.remove_repeated(spark.read.parquet(f"{path}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_job(spark: SparkSession, path: str) -> DataFrame:
+    """The hash-tree manifest of all documents, checked against texts of which half lost their line feeds."""
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.prove_rows(spark.read.parquet(f"{path}/documents.parquet"), received).drop("row_no")
