@@ -113,9 +113,9 @@ class Words:
         return mix(total[inside]), self.row[:count][inside]
 
 
-def words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
-    """Maximal runs of bytes outside `separators`, with A-Z taken as a-z."""
-    data, offsets = text_bytes(column)
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray,
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each maximal run of bytes outside `separators`."""
     inner = ~separators[data]
     rows = offsets[:-1][offsets[:-1] < len(data)]
     joined = inner.copy()
@@ -126,6 +126,12 @@ def words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
     last = inner.copy()
     last[:-1] &= ~joined[1:]
     end = np.flatnonzero(last) + 1
-    row = np.searchsorted(offsets, start, side="right") - 1
+    return start, end, np.searchsorted(offsets, start, side="right") - 1
+
+
+def words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
+    """Maximal runs of bytes outside `separators`, with A-Z taken as a-z."""
+    data, offsets = text_bytes(column)
+    start, end, row = word_spans(data, offsets, separators)
     hashes = ByteHashes(LOWER[data]).of(start, end)
     return Words(row, hashes, np.searchsorted(row, np.arange(len(offsets))))

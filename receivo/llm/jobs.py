@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.llm import (approximate_search, exact_search, language_model, line_templates, merkle, mixing,
-                         near_duplicates, packing, personal_data, repeated_text, toxicity, vectors)
+                         near_duplicates, packing, personal_data, phrases, repeated_text, toxicity, vectors)
 
 
 def source_mix_job(spark: SparkSession, path: str) -> DataFrame:
@@ -103,3 +103,8 @@ def manifest_job(spark: SparkSession, path: str) -> DataFrame:
     damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
     received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return merkle.prove_rows(spark.read.parquet(f"{path}/documents.parquet"), received).drop("row_no")
+
+
+def phrases_job(spark: SparkSession, path: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(spark.read.parquet(f"{path}/documents.parquet"))
