@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.llm import (approximate_search, exact_search, language_model, line_templates, merkle, mixing,
-                         near_duplicates, packing, personal_data, phrases, repeated_text, toxicity, vectors)
+                         near_duplicates, packing, personal_data, phrases, repeated_text,
+                         similar_sets, toxicity, vectors)
 
 
 def source_mix_job(spark: SparkSession, path: str) -> DataFrame:
@@ -108,3 +109,9 @@ def manifest_job(spark: SparkSession, path: str) -> DataFrame:
 def phrases_job(spark: SparkSession, path: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def similar_documents_job(spark: SparkSession, path: str) -> DataFrame:
+    """The group of documents with four fifths of their wording in common that each document belongs to."""
+    groups = similar_sets.join_similar(spark.read.parquet(f"{path}/documents.parquet"))
+    return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))

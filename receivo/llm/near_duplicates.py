@@ -18,51 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivo.llm.components import components
-from receivo.llm.hashing import mix, seeds, text_chunks, words
+from receivo.llm.families import distinct_sets, group_documents, identified, set_ids, shingle_sets
+from receivo.llm.hashing import mix, seeds, text_chunks
 from receivo.session import stored
 
-SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 ROWS = 5                     # minima in a band
 BANDS = 51                   # a pair at the threshold misses all bands once in a million
 MARGIN = 5.0                 # standard errors that an estimate may lie below the threshold
-GROUP_SETS = 2_000           # sets compared in one task
-HUBS = 32
 
 _FLIP = (seeds(ROWS * BANDS, 11) >> np.uint64(32)).astype(np.uint32)
 _FACTOR = (seeds(ROWS * BANDS, 12) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all rows, sorted within each row, and the bounds of the rows."""
-    found = words(column)
-    lengths = np.diff(found.bounds)
-    hashes, rows = found.ngrams(SHINGLE_WORDS)
-    short = np.flatnonzero((lengths > 0) & (lengths < SHINGLE_WORDS))
-    if len(short):
-        whole = [mix(np.array([sum(int(h) * pow(31, i + 1) for i, h in enumerate(
-            found.hash[found.bounds[r]:found.bounds[r + 1]])) % 2**64], dtype=np.uint64))[0] for r in short]
-        hashes, rows = np.append(hashes, np.array(whole, np.uint64)), np.append(rows, short)
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    if len(hashes):
-        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])])
-        hashes, rows = hashes[new], rows[new]
-    return hashes, np.searchsorted(rows, np.arange(len(column) + 1))
-
-
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
         hashes, bounds = shingle_sets(batch["text"])
         sizes = np.diff(bounds)
         full = np.flatnonzero(sizes)
-        set_id = np.zeros(len(sizes), np.uint64)
+        set_id = set_ids(hashes, bounds)
         bands = np.zeros((len(sizes), BANDS), np.uint64)
         bits = np.zeros((len(sizes), -(-ROWS * BANDS // 64) * 64), bool)      # filled up to whole words
         if len(full):
             starts = bounds[:-1][full]
-            set_id[full] = mix(np.add.reduceat(mix(hashes + np.uint64(77)), starts) + sizes[full].astype(np.uint64))
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             for k, (flip, factor) in enumerate(zip(_FLIP, _FACTOR)):
                 least = np.minimum.reduceat((short ^ flip) * factor, starts)
@@ -125,53 +103,6 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """Groups among stored members of families (family, set_id, bits, shingles), on full sets: node, root.
-
-    A family over GROUP_SETS is cut into parts that share some hubs.  Its sets that don't end up
-    in its largest component are then compared with every part, so no link is missed.
-    """
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    members = (members.join(sizes, "family").withColumn("parts", F.ceil(F.col("n") / GROUP_SETS).cast("int"))
-               .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")))
-
-    def compared(rows: DataFrame, *key: str) -> DataFrame:
-        return stored(rows.groupBy("family", *key).applyInPandas(_linked, "a long, b long"), "near-links")
-
-    is_hub = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("n")) < HUBS
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    shared = F.when(is_hub & (F.col("parts") > 1), every_part).otherwise(F.array("part"))
-    links = compared(members.withColumn("part", F.explode(shared)), "part")
-    large = members.filter("parts > 1")
-    groups = links.union(links.select("b", "b").distinct()).toDF("node", "root")
-    if large.isEmpty():
-        return groups
-
-    in_large = large.select(F.col("set_id").alias("node"))
-    found = components(groups.join(in_large, "node", "left_semi"))
-    placed = (large.select("family", "set_id").join(found, large.set_id == found.node, "left")
-              .select("family", "set_id", F.coalesce("root", "set_id").alias("root")))
-    main = (placed.groupBy("family", "root").agg(F.count("*").alias("n"))
-            .groupBy("family").agg(F.max(F.struct("n", "root")).root.alias("main")))
-    apart = stored(placed.join(main, "family").filter("root != main").select("family", "set_id"), "near-apart")
-    blocks = apart.groupBy("family").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("blocks"))
-    large = large.join(blocks, "family")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    alone = large.join(apart, ["family", "set_id"], "left_semi").withColumn(
-        "block", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("blocks")).cast("int"))
-    pairs = large.withColumn("block", every_block).unionByName(alone.withColumn("part", F.explode(every_part)))
-    more = compared(pairs, "part", "block").toDF("node", "root")
-    return groups.join(in_large, "node", "left_anti").union(components(found.union(more)))
-
-
-def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches):
-        hashes, bounds = shingle_sets(batch["text"])
-        cells = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["family"], batch["set_id"], batch["bits"], cells],
-                                         ["family", "set_id", "bits", "shingles"])
-
-
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents that are linked, directly or through others, by similar texts.
 
@@ -183,32 +114,15 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     the text), n_shingles and first, the smallest (doc_id, text_id) of the group, in which rows
     without a doc_id come last.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
+    texts = identified(docs)
     signed = stored(texts.mapInArrow(_signatures, "doc_id long, text_id long, n_shingles long, set_id long, "
                                                   "bands array<long>, bits binary"), "near-signatures")
-    classes = stored(signed.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first"), F.first("bands").alias("bands"),
-        F.first("bits").alias("bits")), "near-classes")
-
+    classes = distinct_sets(signed, F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     banded = classes.select("set_id", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
               .filter("hub < other").select("band", "hub"))
-    families = components(banded.join(shared, "band").filter("set_id != hub").select("set_id", "hub").distinct())
-
-    members = classes.join(families, classes.set_id == families.node).select(
-        F.col("root").alias("family"), "set_id", "bits", "first")
-    same = texts.doc_id.eqNullSafe(members["first.doc_id"]) & (texts.text_id == members["first.text_id"])
-    members = stored(texts.join(members, same).dropDuplicates(["set_id"])
-                     .select("family", "set_id", "bits", "text")
-                     .mapInArrow(_with_shingles, "family long, set_id long, bits binary, shingles binary"),
-                     "near-members")
-    groups = _groups(members)
-    firsts = classes.join(groups, classes.set_id == groups.node).groupBy("root").agg(F.min("first").alias("group_first"))
-    linked = groups.join(firsts, "root").select(F.col("node").alias("set_id"), "group_first")
-    named = classes.select("set_id", "first").join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("group_first", "first").dropFields("unnamed").alias("first"))
-    return signed.join(named, "set_id", "left").select(
-        "doc_id", "text_id", "n_shingles", F.coalesce("first", F.struct("doc_id", "text_id")).alias("first"))
+    candidates = banded.join(shared, "band").filter("set_id != hub").select("set_id", "hub").distinct()
+    return group_documents(texts, signed, classes.drop("bands"), candidates, _linked)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -220,5 +134,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     groups = find_near_duplicates(docs)
     kept = groups.filter(F.col("first").eqNullSafe(F.struct("doc_id", "text_id"))).select(
         F.col("doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_text"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from receivo.llm import (approximate_search, exact_search, jobs, language_model, line_templates, mixing,
-                         near_duplicates, packing, personal_data, repeated_text, toxicity)
+from receivo.llm import (approximate_search, exact_search, families, jobs, language_model, line_templates,
+                         mixing, near_duplicates, packing, personal_data, repeated_text, toxicity)
 from receivo.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string"
@@ -195,8 +195,8 @@ def test_language_model_counts_what_the_filter_has_no_room_for(spark, docs, text
 
 @pytest.mark.parametrize("group", [2000, 5])
 def test_near_duplicates(docs, texts, empty, group, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "GROUP_SETS", group)
-    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    monkeypatch.setattr(families, "GROUP_SETS", group)
+    monkeypatch.setattr(families, "HUBS", 1)
     sets = {}
     for doc_id, text, *_ in texts:
         w = words(text)
