@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receivo.llm.bitmaps import id_bitmap
 from receivo.llm.components import components
 from receivo.llm.hashing import mix, text_chunks, words
 from receivo.session import stored
@@ -22,6 +23,7 @@ from receivo.session import stored
 SHINGLE_WORDS = 5
 GROUP_SETS = 2_000           # sets compared in one task
 HUBS = 32
+SALTS = 64
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +76,12 @@ def _groups(members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame])
     of its own.  Its sets that don't end up in its largest component are then compared with every
     part, so no link is missed.
     """
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    members = (members.join(sizes, "family").withColumn("parts", F.ceil(F.col("n") / GROUP_SETS).cast("int"))
+    # Only large families are looked up, and the members of each are spread over SALTS partitions.
+    sizes = members.groupBy("family").agg(F.count("*").alias("n")).filter(F.col("n") > GROUP_SETS)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    members = (members.withColumn("salt", F.pmod(F.xxhash64("set_id", F.lit(3)), F.lit(SALTS)).cast("int"))
+               .join(sizes.withColumn("salt", salts), ["family", "salt"], "left").drop("salt")
+               .withColumn("parts", F.coalesce(F.ceil(F.col("n") / GROUP_SETS), F.lit(1)).cast("int"))
                .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")))
 
     def compared(rows: DataFrame, *key: str) -> DataFrame:
@@ -108,12 +114,23 @@ def _groups(members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame])
     return groups.join(in_large, "node", "left_anti").union(components(found.union(more)))
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches with a binary column of sorted shingles instead of the text, which comes last."""
-    for batch in text_chunks(batches):
-        hashes, bounds = shingle_sets(batch["text"])
-        cells = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], cells], [*batch.schema.names[:-1], "shingles"])
+def _shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of at least those texts whose (doc_id, text_id) are `wanted`: doc_id, text_id, shingles.
+
+    A bitmap leaves out most others, so that only few texts are shuffled for the join that follows.
+    """
+    row_id = F.xxhash64("doc_id", "text_id").alias("id")
+    may_be_wanted = texts.sparkSession.sparkContext.broadcast(id_bitmap(wanted.select(row_id)))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = may_be_wanted.value.holds(batch["id"].to_numpy().view(np.uint64))
+            for part in text_chunks([batch.filter(pa.array(chosen))]):
+                hashes, bounds = shingle_sets(part["text"])
+                cells = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_id"], cells], ["doc_id", "text_id", "shingles"])
+    return texts.select(row_id, "doc_id", "text_id", "text").mapInArrow(
+        shingles, "doc_id long, text_id long, shingles binary")
 
 
 def group_documents(texts: DataFrame, signed: DataFrame, classes: DataFrame, candidates: DataFrame,
@@ -126,12 +143,12 @@ def group_documents(texts: DataFrame, signed: DataFrame, classes: DataFrame, can
     linked set with the smallest set_id of its group: a, b.
     """
     families = components(candidates)
-    members = classes.join(families, classes.set_id == families.node).withColumnRenamed("root", "family").drop("node")
-    same = texts.doc_id.eqNullSafe(members["first.doc_id"]) & (texts.text_id == members["first.text_id"])
-    columns = [name for name in members.columns if name != "first"]
-    schema = ", ".join(f"{name} {members.schema[name].dataType.simpleString()}" for name in columns)
-    members = stored(texts.join(members, same).dropDuplicates(["set_id"]).select(*columns, "text")
-                     .mapInArrow(_with_shingles, f"{schema}, shingles binary"), "family-members")
+    places = stored(classes.join(families, classes.set_id == families.node).withColumnRenamed("root", "family")
+                    .drop("node"), "family-places")
+    found = _shingles_of(texts, places.select("first.doc_id", "first.text_id"))
+    same = found.doc_id.eqNullSafe(places["first.doc_id"]) & (found.text_id == places["first.text_id"])
+    members = stored(places.join(found, same).dropDuplicates(["set_id"]).drop("first", "doc_id", "text_id"),
+                     "family-members")
     groups = _groups(members, compare)
     firsts = classes.join(groups, classes.set_id == groups.node).groupBy("root").agg(F.min("first").alias("group_first"))
     linked = groups.join(firsts, "root").select(F.col("node").alias("set_id"), "group_first")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from receivo.llm.bitmaps import id_bitmap
 from receivo.llm.hashing import LOWER, ByteHashes, byte_set, mix, text_bytes, text_chunks, word_spans
 from receivo.session import stored
 
@@ -32,7 +33,6 @@ TOP = 2_000
 SCALE = 2_000_000                                # the score of a phrase whose parts never occur apart is half of it
 FLUSH_ENTRIES = 2_000_000
 BUCKET_WORDS = 1_000_000
-BITMAP_BITS = 28                                 # at most 2 ** 28 bits, 32 MB
 
 
 def joined(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -60,29 +60,6 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array(ids.view(np.int64)), pa.array(counts)], ["lang", "word", "id", "a"])
 
 
-@dataclass
-class Bitmap:
-    """Which phrase ids may be frequent: a bit for all ids that begin with the same bits."""
-
-    cells: np.ndarray
-    bits: int
-
-    def holds(self, ids: np.ndarray) -> np.ndarray:
-        at = ids >> np.uint64(64 - self.bits)
-        return (self.cells[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _bitmap(frequent: DataFrame) -> Bitmap:
-    bits = int(np.clip(np.ceil(np.log2(16 * frequent.count() + 1)), 10, BITMAP_BITS))
-    at = F.shiftrightunsigned("id", 64 - bits)
-    found = frequent.select(F.shiftrightunsigned("id", 70 - bits).alias("cell"), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int")).alias("bit")).groupBy("cell").agg(
-        F.bit_or("bit").alias("bits")).toArrow()
-    cells = np.zeros(1 << (bits - 6), np.uint64)
-    cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return Bitmap(cells, bits)
-
-
 @dataclass
 class Stripes:
     """Counters of next words for many prefixes, as one array each of all entries' prefixes, words and counts."""
@@ -131,7 +108,7 @@ class Stripes:
 
 def _extended(texts: DataFrame, frequent: DataFrame, size: int, buckets: int, least: int) -> DataFrame:
     """Frequent phrases of `size` words, from the frequent ones with one word less: prefix, word, id, a."""
-    may_be_frequent = texts.sparkSession.sparkContext.broadcast(_bitmap(frequent))
+    may_be_frequent = texts.sparkSession.sparkContext.broadcast(id_bitmap(frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, entries = [], 0

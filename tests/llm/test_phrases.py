@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from receivo.llm import phrases
+from receivo.llm import bitmaps, phrases
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -44,7 +44,7 @@ def corpus() -> list[tuple]:
     return rows + [rows[3]] * 5 + [(None, "en"), ("", None), ("...", "xx"), ("a b " * 5_000, "pt"), ("w" * 100_000, "en")]
 
 
-def test_collocations(spark, monkeypatch):
+def test_collocations(spark):
     rows = corpus()
     docs = spark.createDataFrame([(*row, 1, "-") for row in rows], "text string, lang string, id int, word string")
     for top, least in ((2_000, 5), (7, 3), (3, 30)):
@@ -56,7 +56,7 @@ def test_collocations(spark, monkeypatch):
 def test_many_buckets_and_a_full_bitmap(spark, monkeypatch):
     rows = corpus()
     monkeypatch.setattr(phrases, "BUCKET_WORDS", 100)
-    monkeypatch.setattr(phrases, "BITMAP_BITS", 10)
+    monkeypatch.setattr(bitmaps, "MOST_BITS", 10)
     found = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), 50, 4).collect()
     assert sorted(map(tuple, found)) == expected(rows, 50, 4)
 
