@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivo.operators import audit, history, late_model, reports, risk
+from receivo.operators import audit, cash_forecast, history, late_model, reports, risk
 from receivo.plans import defaults as D
 from receivo.plans.changes import valid_status_changes
 from receivo.sources.ledger import load_ledger, read_table
@@ -132,3 +132,13 @@ def recurring_revenue_forecast_job(spark: SparkSession, path: str, as_of: dt.dat
     """What active plans will bill in each coming month."""
     return audit.recurring_revenue_forecast(read_table(spark, path, "recurrences"), as_of,
                                             months)
+
+
+def cash_forecast_job(spark: SparkSession, path: str, as_of: dt.date = D.FORECAST_DAY) -> DataFrame:
+    """For every charge open on a past day, the chance of payment within 30, 60 and 90 days."""
+    return cash_forecast.payment_chances(read_table(spark, path, "payments"), as_of)
+
+
+def expected_cash_job(spark: SparkSession, path: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Money to expect from open charges in the next 30, 60 and 90 days."""
+    return cash_forecast.expected_cash(cash_forecast_job(spark, path, as_of))
