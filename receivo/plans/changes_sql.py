@@ -6,7 +6,7 @@ SELECT * REPLACE (CASE WHEN status = 'pending' AND due_date < DATE '2025-06-30'
 FROM payments
 """
 
-_RECEIVED = """
+RECEIVED_PAYMENTS = """
 SELECT received_at, TRY_CAST(NULLIF(regexp_extract(ref, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS payment_id,
   TRY_CAST(json_extract_string(body, '$.payment.value') AS DECIMAL(38,2)) AS value
 FROM (
@@ -18,7 +18,7 @@ WHERE json_extract_string(body, '$.event') = 'PAYMENT_RECEIVED'
 """
 
 SETTLE_GATEWAY_EVENTS = f"""
-WITH e AS (SELECT payment_id, max(received_at) AS at FROM ({_RECEIVED}) WHERE payment_id IS NOT NULL
+WITH e AS (SELECT payment_id, max(received_at) AS at FROM ({RECEIVED_PAYMENTS}) WHERE payment_id IS NOT NULL
            GROUP BY payment_id)
 SELECT p.* REPLACE (CASE WHEN e.at IS NULL THEN p.status ELSE 'paid' END AS status,
                     CASE WHEN e.at IS NULL THEN p.paid_at ELSE e.at END AS paid_at)
@@ -26,7 +26,7 @@ FROM payments p LEFT JOIN e ON e.payment_id = p.id
 """
 
 GATEWAY_SETTLEMENT_RECONCILIATION = f"""
-WITH e AS (SELECT * FROM ({_RECEIVED}) WHERE payment_id IS NOT NULL),
+WITH e AS (SELECT * FROM ({RECEIVED_PAYMENTS}) WHERE payment_id IS NOT NULL),
 g AS (SELECT payment_id, count(*) AS events, min(received_at) AS first_received_at,
         max(received_at) AS last_received_at FROM e GROUP BY payment_id)
 SELECT g.payment_id, g.events, g.first_received_at, g.last_received_at,

@@ -23,6 +23,7 @@ class CycleResult:
 
     payments: DataFrame     # the payments table with late charges flagged
     links: DataFrame        # the links table with reissued links upserted
+    reminders: DataFrame    # one row per charge to remind of, with its type
     outbox: DataFrame       # one row per (payment, type, day, channel)
     counts: DataFrame       # one row: flagged, pending_reminders, overdue_reminders
 
@@ -57,7 +58,7 @@ def dunning_cycle(ledger: Ledger, now: dt.datetime, replies: DataFrame | None =
                                        missing_url=reissued)
     outbox = dunning.build_outbox(messages, company, as_of)
     counts = cycle_counts(ledger.payments, candidates, as_of)
-    return CycleResult(flagged, new_links, outbox, counts)
+    return CycleResult(flagged, new_links, candidates, outbox, counts)
 
 
 def write_cycle(spark: SparkSession, result: CycleResult, out_dir: str) -> str:

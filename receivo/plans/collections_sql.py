@@ -1,5 +1,7 @@
 """Expected results as SQL (DuckDB dialect) for the deterministic collections jobs."""
 
+from receivo.plans.changes_sql import RECEIVED_PAYMENTS
+
 _FLAGGED = """
 SELECT * REPLACE (CASE WHEN status = 'pending' AND due_date < DATE '2025-06-30'
                        THEN 'overdue' ELSE status END AS status)
@@ -84,6 +86,32 @@ SELECT k.channel, count(s.payment_id) AS messages, count(*) FILTER (best = 2) AS
 FROM (VALUES ('whatsapp'), ('email')) k(channel) LEFT JOIN s ON s.channel = k.channel GROUP BY 1
 """
 
+COLLECTIONS_DAY = f"""
+WITH e AS (SELECT DISTINCT payment_id FROM ({RECEIVED_PAYMENTS}) WHERE received_at <= TIMESTAMP '2025-07-01 23:00:00'),
+plans AS (SELECT *, make_date(2025, 7, day_of_month) AS due FROM recurrences r WHERE active AND NOT EXISTS (
+  SELECT 1 FROM payments p WHERE p.recurrence_id = r.id AND date_trunc('month', p.due_date) = DATE '2025-07-01')),
+after AS (
+  SELECT 'payments' AS table_name, id, customer_id, amount, due_date, status AS old_status,
+    CASE WHEN status <> 'paid' AND id IN (SELECT payment_id FROM e WHERE payment_id IS NOT NULL) THEN 'paid'
+         WHEN status = 'pending' AND due_date < DATE '2025-07-01' THEN 'overdue' ELSE status END AS status, id AS charge
+  FROM payments
+  UNION ALL SELECT 'recurrences', id, customer_id, amount, due, NULL, 'pending', NULL FROM plans),
+sent AS (SELECT payment_id, type FROM message_logs WHERE CAST(sent_at AS DATE) = DATE '2025-07-01'
+  UNION ALL SELECT payment_id, type FROM delivery_receipts
+  WHERE status IN ('sent', 'mock') AND CAST(sent_at AS DATE) = DATE '2025-07-01'),
+due AS (SELECT *, CASE WHEN status = 'pending' AND due_date = DATE '2025-07-03' THEN 'reminder_before'
+    WHEN status = 'pending' AND due_date = DATE '2025-07-01' THEN 'due_today'
+    WHEN status = 'overdue' THEN 'overdue' END AS type FROM after
+  WHERE customer_id IN (SELECT id FROM customers))
+SELECT 'settled' AS action, table_name, id, customer_id, amount, due_date FROM after
+WHERE old_status <> 'paid' AND status = 'paid'
+UNION ALL SELECT 'billed', table_name, id, customer_id, amount, due_date FROM after WHERE old_status IS NULL
+UNION ALL SELECT 'flagged', table_name, id, customer_id, amount, due_date FROM after
+WHERE old_status = 'pending' AND status = 'overdue'
+UNION ALL SELECT type, table_name, id, customer_id, amount, due_date FROM due WHERE type IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sent WHERE sent.payment_id = due.charge AND sent.type = due.type)
+"""
+
 ORACLES = {
     "dunning_outbox_receipts_roundtrip": DELIVERY_ROUNDTRIP,
     "dunning_candidates": DUNNING_CANDIDATES,

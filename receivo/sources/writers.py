@@ -16,18 +16,39 @@ from receivo.sources.ledger import PARTITIONS, Ledger, load_ledger, partition_va
 MARKER = "_COMMITTED"
 
 
+class SnapshotWriter:
+    """The tables of one snapshot, written one after the other into a new folder.
+
+    Later tables can build on earlier ones, which are read back from their files.  Until
+    :meth:`commit`, readers take the folder for incomplete; a run that breaks off leaves it so, and
+    the next one takes another folder.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir, self.names = spark, out_dir, []
+
+    def add(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        path = f"{self.out_dir}/{name}.parquet"
+        writer.parquet(path)
+        self.names.append(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> str:
+        self.spark.createDataFrame([(",".join(sorted(self.names)),)], "tables string") \
+            .coalesce(1).write.mode("errorifexists").text(f"{self.out_dir}/{MARKER}")
+        return self.out_dir
+
+
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                    partition_by: dict[str, list[str]] | None = None) -> str:
     """Write every table below ``out_dir`` and then the commit marker."""
+    writer = SnapshotWriter(spark, out_dir)
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{out_dir}/{name}.parquet")
-    spark.createDataFrame([(",".join(sorted(tables)),)], "tables string") \
-        .coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{MARKER}")
-    return out_dir
+        writer.add(name, df, (partition_by or {}).get(name))
+    return writer.commit()
 
 
 def write_ledger(spark: SparkSession, ledger: Ledger, out_dir: str) -> str:
