@@ -1,10 +1,11 @@
 """Keep the dashboard totals current as status changes stream in.
 
 A plain streaming sum would count a charge twice once its status changes.
-Instead the last valid change per charge is kept in checkpointed streaming
-state; each micro-batch merges the updated charges into the change table and
-recomputes the totals from the payments with those changes applied.  The
-payments table itself is rewritten by the status-change job, not per batch.
+Instead the totals are kept by differences: a micro-batch takes out what its
+charges added before and adds what they add now.  Their last known status is
+kept by ranges of ids, so a batch reads and rewrites only the ranges its
+charges are in, never all payments.  Totals and statuses are committed
+together, so a batch that is repeated after a restart finds no difference.
 """
 
 from __future__ import annotations
@@ -14,16 +15,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from receivo import schemas
 from receivo.functions import jsonfields as J
 from receivo.functions import predicates as P
-from receivo.operators.maintenance import apply_status_changes
 from receivo.operators.reports import portfolio_summary
 from receivo.sources import requests as R
-from receivo.streaming import versions
+from receivo.streaming.versions import START, PartedTable, Version, is_started
 
 REFRESH = "60 seconds"
+IDS_PER_PART = 1_000_000
+CHARGES = StructType([schemas.PAYMENTS[name] for name in ("id", "amount", "due_date", "status")])
+SUMMARY = ("total_payments long, total_to_receive decimal(28,2), total_received decimal(28,2), "
+           "total_overdue decimal(28,2), total_pending decimal(28,2), count_paid long, count_overdue long, "
+           "count_pending long")
 
 
 def last_valid_changes(api_requests: DataFrame) -> DataFrame:
@@ -41,36 +47,64 @@ def last_valid_changes(api_requests: DataFrame) -> DataFrame:
             .select("id", "_c.seq", "_c.new_status", "_c.received_at"))
 
 
-def summary_batch(spark: SparkSession, payments: DataFrame, out_root: str, as_of: dt.date):
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        known = updated.join(payments.select("id"), "id", "left_semi")
-        previous = versions.read_latest(spark, out_root, "changes")
-        merged = known if previous is None else (
-            previous.join(known.select("id"), "id", "left_anti").unionByName(known))
-        merged = versions.write_table(out_root, batch_id, "changes", merged)
-        summary = portfolio_summary(apply_status_changes(payments, merged), as_of)
-        versions.write_table(out_root, batch_id, "summary", summary)
-        versions.commit(spark, out_root, batch_id)
+def charges_by_id(spark: SparkSession, out_root: str, ids_per_part: int = IDS_PER_PART) -> PartedTable:
+    return PartedTable(spark, out_root, "charges", CHARGES, f"id div {ids_per_part}")
 
-    return apply
+
+def totals(spark: SparkSession, out_root: str) -> PartedTable:
+    return PartedTable(spark, out_root, "summary", StructType.fromDDL(SUMMARY), "'all'")
+
+
+def _added(summaries: DataFrame) -> DataFrame:
+    """One row with the sums of every total, in the schema of the totals."""
+    fields = StructType.fromDDL(SUMMARY).fields
+    return summaries.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def summary_batch(charges: PartedTable, updated: DataFrame, batch_id: int, as_of: dt.date) -> None:
+    """Apply the last valid status change of each updated charge to the totals."""
+    spark, root = charges.spark, charges.root
+    updated = updated.persist()
+    parts = {r[0] for r in updated.select(F.expr(charges.part).cast("string")).distinct().collect()}
+    rows = charges.read(parts).join(updated.select("id", "new_status"), "id", "left")
+    changed = rows.where("new_status is not null")
+    if not changed.isEmpty():
+        before = portfolio_summary(changed, as_of)
+        after = portfolio_summary(changed.withColumn("status", F.col("new_status")), as_of)
+        taken_out = before.select(*[(-F.col(name)).alias(name) for name in before.columns])
+        kept = totals(spark, root)
+        version = Version(spark, root, batch_id)
+        version.write(kept, _added(kept.read().unionByName(taken_out).unionByName(after)))
+        version.write(charges, rows.withColumn("status", F.coalesce("new_status", "status")))
+        version.commit()
+    updated.unpersist()
 
 
 def start_live_summary_stream(spark: SparkSession, requests_dir: str, payments: DataFrame,
                               out_root: str, checkpoint: str, as_of: dt.date,
-                              available_now: bool = False,
-                              files_per_trigger: int | None = None) -> StreamingQuery:
+                              available_now: bool = False, files_per_trigger: int | None = None,
+                              ids_per_part: int = IDS_PER_PART) -> StreamingQuery:
+    """Start keeping the totals over Parquet files of change requests in ``requests_dir``.
+
+    The first start reads all ``payments`` once; later ones go on from ``out_root``.
+    """
+    charges = charges_by_id(spark, out_root, ids_per_part)
+    if not is_started(spark, out_root):
+        version = Version(spark, out_root, START)
+        version.write(charges, payments)
+        version.write(totals(spark, out_root), _added(portfolio_summary(payments, as_of)))
+        version.commit()
     reader = spark.readStream.schema(schemas.API_REQUESTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     writer = (last_valid_changes(reader.parquet(requests_dir)).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(summary_batch(spark, payments, out_root, as_of)))
+              .foreachBatch(lambda updated, batch_id: summary_batch(charges, updated, batch_id, as_of)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=REFRESH))
     return writer.start()
 
 
-def current_summary(spark: SparkSession, payments: DataFrame, out_root: str,
-                    as_of: dt.date) -> DataFrame:
-    latest = versions.read_latest(spark, out_root, "summary")
-    return portfolio_summary(payments, as_of) if latest is None else latest
+def current_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    """The totals after the latest version: one row."""
+    return totals(spark, out_root).read()

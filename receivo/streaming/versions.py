@@ -1,46 +1,82 @@
-"""Versioned tables written by streaming jobs, one version per micro-batch.
+"""Tables that streaming jobs keep as parts, of which each micro-batch replaces only those it touches.
 
-Version ``n`` lives in ``{root}/v{n}/``; a small append-only Parquet log
-``{root}/_versions`` records committed versions and is written last, so a
-reader never sees a half-written version.  Rewriting a version for the same
-batch id (a replayed micro-batch) overwrites it with the same content.
+A part is all rows with one value of a column, such as a due month.  Its rows lie in a folder of
+their own, and the small log ``{root}/_versions`` says which folder is the part's latest.  A
+micro-batch writes new folders and then adds one file to the log, so readers see all its changes,
+in every table, or none.  Folders are never overwritten: a batch that is repeated after a crash
+writes new ones, and the log's later lines count.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+LOG = "batch_id long, written_at timestamp, table_name string, part string, folder string"
+START = -1
+
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        value = spark.read.parquet(f"{root}/_versions").agg(F.max("batch_id")).first()[0]
+        return spark.read.schema(LOG).parquet(f"{root}/_versions")
     except AnalysisException:
         return None
-    return None if value is None else int(value)
 
 
-def version_path(root: str, batch_id: int, name: str) -> str:
-    return f"{root}/v{batch_id}/{name}.parquet"
+@dataclass(frozen=True)
+class PartedTable:
+    """One such table below ``root``, cut by the values of the column expression ``part``."""
 
+    spark: SparkSession
+    root: str
+    name: str
+    schema: StructType
+    part: str
 
-def write_table(root: str, batch_id: int, name: str, df: DataFrame) -> DataFrame:
-    """Write one table of a version (before the version is committed) and
-    return it read back, so later steps of the batch start from the files."""
-    path = version_path(root, batch_id, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    def folders(self) -> dict[str, str]:
+        """The latest folder of every part; one entry per part, empty before the first version."""
+        log = _log(self.spark, self.root)
+        if log is None:
+            return {}
+        latest = (log.where(F.col("table_name") == self.name).groupBy("part")
+                  .agg(F.max_by("folder", F.struct("batch_id", "written_at")).alias("folder")))
+        return {r.part: r.folder for r in latest.collect()}
 
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The latest rows, of some parts only if ``parts`` is given; other folders aren't opened."""
+        chosen = [folder for part, folder in self.folders().items() if parts is None or part in parts]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*sorted(chosen))
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Record a version whose tables are all written."""
-    (spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
-     .write.mode("append").parquet(f"{root}/_versions"))
 
+@dataclass
+class Version:
+    """What one micro-batch writes; nothing of it counts before :meth:`commit`."""
 
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    version = latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.parquet(version_path(root, version, name))
+    spark: SparkSession
+    root: str
+    batch_id: int
+    lines: list[tuple[str, str, str]] = field(default_factory=list)
+
+    def write(self, table: PartedTable, rows: DataFrame) -> None:
+        """Replace the parts that ``rows`` belong to; they must hold all rows of each."""
+        folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        rows.select(*table.schema.fieldNames(), F.expr(table.part).cast("string").alias("_part")) \
+            .repartition("_part").write.partitionBy("_part").parquet(folder)
+        written = self.spark.read.schema("_part string").option("basePath", folder).parquet(folder)
+        self.lines += [(table.name, r[0], f"{folder}/_part={r[0]}") for r in written.distinct().collect()]
+
+    def commit(self) -> None:
+        lines = self.spark.createDataFrame(self.lines, "table_name string, part string, folder string")
+        lines.select(F.lit(self.batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("written_at"), "*") \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
+
+
+def is_started(spark: SparkSession, root: str) -> bool:
+    return _log(spark, root) is not None
