@@ -63,8 +63,12 @@ def _products(queries: pd.DataFrame, data: pd.DataFrame, count: int) -> pd.DataF
     """Each query's `count` largest products within one block."""
     size = max(queries["vector"].map(len).max(), data["vector"].map(len).max())
     a, b = matrix(queries["vector"], size, np.int64), matrix(data["vector"], size, np.int64)
-    exact = float(abs(a).max(initial=0)) * float(abs(b).max(initial=0)) * size < 2**53
-    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if exact else a @ b.T
+    # The largest value that any sum on the way to a product can have.
+    most = size * abs(a.astype(float)).max(axis=1)[:, None] * abs(b.astype(float)).max(axis=1)
+    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if most.max() < 2**53 else a @ b.T
+    for i, j in np.argwhere(most >= 2**62).tolist():
+        product = sum(x * y for x, y in zip(a[i].tolist(), b[j].tolist()))
+        scores[i, j] = min(max(product, -2**63 + 1), 2**63 - 1)
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     other = query_ids[:, None] != ids
     if len(ids) > count + 1:
@@ -80,11 +84,11 @@ def largest_products(queries: DataFrame, data: DataFrame, count: int) -> DataFra
 
     Both tables have vec_id and vector, an array of whole numbers.  Returns query_id, rank, vec_id
     and score; ties go to the smaller vec_id.  Rows with the query's own vec_id are no candidates.
-    Null and empty vectors, and those with a null or so long that a product might not fit 64
-    bits, take no part.  Shorter vectors count as filled up with zeros.
+    Null and empty vectors, and those with a null, take no part.  Shorter vectors count as filled
+    up with zeros.  A product that doesn't fit 64 bits counts as the nearest number that does.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    usable = F.coalesce(F.size("vector") > 0, F.lit(False)) & (length < 2.0**31)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    usable = F.coalesce(F.size("vector") > 0, F.lit(False)) & length.isNotNull()
     queries, data = (t.select("vec_id", "vector").filter(usable) for t in (queries, data))
     rows, longest, size = data.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
     asked, size_asked = queries.agg(F.count("*"), F.max(F.size("vector"))).first()

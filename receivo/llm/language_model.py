@@ -6,6 +6,10 @@ last one found as the count.  The filter never outgrows MAX_FILTER_BYTES: the le
 entries stay outside, by a count threshold that follows from the corpus.  Their levels are looked
 up in the stored counts instead, so every entry counts alike, however large the corpus is.
 
+A word's probability mixes its share of the corpus with its share of what follows the word before.
+Pairs count with the least that their level stands for and the word before with its exact count,
+or the most that its level stands for, so the probabilities of all words never add up to more than 1.
+
 The plain unigram score beside it rests on exact counts of all words.
 """
 
@@ -96,9 +100,9 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(float))[1], LEVELS)
 
 
-def _middle(levels: np.ndarray) -> np.ndarray:
-    """The count that stands for each level; 0 for level 0, which unseen entries have."""
-    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+def _least(levels: np.ndarray) -> np.ndarray:
+    """The smallest count of each level; 0 for level 0, which unseen entries have."""
+    return np.where(levels > 0, 2.0 ** (levels - 1), 0)
 
 
 @dataclass
@@ -269,7 +273,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns the other columns of `docs` and: n_tokens (words and one end), n_known (tokens that
     occur in training), train_tokens, base_score (exact unigrams with ADDED on every count) and
-    score (words given the word before, from counts rounded to levels).  Null and empty texts consist of the
+    score (words given the word before, see above).  Null and empty texts consist of the
     end alone.  Repeated rows are scored each; an empty training table makes every word unseen.
     """
     spark = docs.sparkSession
@@ -305,11 +309,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if answers is not None:
             outside = levels == 0
             levels[outside] = answers[np.unique(keys[outside], return_inverse=True)[1]]
-        single, pair = np.split(_middle(levels), 2)
-        before = np.empty_like(single)
-        before[1:] = single[:-1]
-        before[starts] = single[tokens.bounds[1:] - 1]      # of the end, which every text has
-        given = np.minimum(np.minimum(pair, single) / np.maximum(before, 1), 1.0)
+        single, pair = np.split(_least(levels), 2)
+        # Exact where known; else at least and at most what the level says.
+        exact = n[at] if len(known) else np.zeros(len(key))
+        single, most = np.where(is_known, exact, single), np.where(is_known, exact, np.maximum(2 * single - 1, 0))
+        before = np.empty_like(most)
+        before[1:] = most[:-1]
+        before[starts] = most[tokens.bounds[1:] - 1]      # of the end, which every text has
+        given = np.minimum(pair, before) / np.maximum(before, 1)
         alone = (single + ADDED) / 10 ** norm
         smooth = np.log10(np.where(before > 0, PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone, alone))
 

@@ -1,7 +1,7 @@
 """Dropping lines whose template recurs across documents.
 
 Lines go down a tree of fixed depth: first by their number of words, then by their leading words,
-with numbers taken as variable.  In a leaf, the word that most lines share at a
+with every word that holds a digit taken as variable.  In a leaf, the word that most lines share at a
 position is part of the leaf's template; a line that agrees with enough of it is an instance of
 the template, and any other line stands for itself.
 """
@@ -19,16 +19,19 @@ MIN_DOCUMENTS = 3
 LONG_WORDS = 50              # a line of more words is no chance repeat: two documents suffice
 AGREEMENT = 0.7
 VARIABLE = "#"
+WHITE_SPACE = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"           # all but single spaces
+WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"                # tried once per word, however long it is
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line of at least MIN_WORDS words: row, pos, masked line, leaf and id of the exact wording.
 
-    Words are what single spaces separate.  Digits count as one variable mark, so "item 12" and
-    "item 7" are worded alike.  Leaves and wordings of long lines have odd ids, others even ones.
+    Words are what white space separates.  A word with a digit is a variable mark, so "id 12" and "id
+    a7-f" are worded alike.  Leaves and wordings of long lines have odd ids, others even ones.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.select("row", "pos", F.regexp_replace(F.trim("line"), "[0-9]+", VARIABLE).alias("masked"))
+    lines = lines.select("row", "pos", F.regexp_replace(
+        F.trim(F.regexp_replace("line", WHITE_SPACE, " ")), WITH_DIGIT, VARIABLE).alias("masked"))
     words = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
     is_long = (words > LONG_WORDS).cast("long")
 
@@ -66,11 +69,12 @@ def _instances(lines: DataFrame, wordings: DataFrame) -> DataFrame:
             .select("leaf", "wording"))
 
 
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_own: float = 0.0) -> DataFrame:
     """Cut lines whose template occurs in MIN_DOCUMENTS documents or more, long lines from two on.
 
     The document with the smallest doc_id keeps its lines of the template, so nothing is lost
-    from the corpus altogether, and a whole copy of every copied document stays.
+    from the corpus altogether, and a whole copy of every copied document stays.  A document that
+    would keep less than `least_own` of its characters stays whole.
 
     Returns every column of `docs` with the new text, and n_lines and n_dropped, which replace
     columns of these names.  Lines end at line feeds.  Lines under MIN_WORDS words always stay;
@@ -93,17 +97,21 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                  .filter(F.col("documents") >= _least_documents("template")))
     dropped = (placed.join(recurring, "template").filter(F.col("row") != F.col("first"))
                .groupBy("row").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
-    return _without(source.join(dropped, "row", "left"), columns)
+    return _without(source.join(dropped, "row", "left"), columns, least_own)
 
 
-def _without(docs: DataFrame, columns: list[str]) -> DataFrame:
+def _without(docs: DataFrame, columns: list[str], least_own: float) -> DataFrame:
     """The documents without the lines listed in `dropped`, whose positions ascend."""
     lines = F.split("text", "\n")
     # Kept stretches lie between dropped lines; each is cut out once, however long the text is.
     starts = F.concat(F.array(F.lit(0)), F.transform("dropped", lambda pos: pos + 1))
     ends = F.concat("dropped", F.array(F.size(lines)))
     kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    docs = docs.withColumn("cut", F.when(F.col("dropped").isNotNull(), F.array_join(kept, "\n")))
+    if least_own:
+        enough = F.length("cut") >= least_own * F.length("text")
+        docs = docs.withColumn("cut", F.when(enough, F.col("cut"))).withColumn("dropped", F.when(enough, F.col("dropped")))
+    text = F.coalesce("cut", "text")
     return docs.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in columns],
                        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
                        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,12 @@ class CachedTokenizer:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> CachedTokenizer:
+    """The tokenizer of a worker process, which keeps it and its cache from task to task."""
+    return CachedTokenizer(vocabulary)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                      keep_ids: bool = False) -> DataFrame:
     """Token ids of every text plus an end id, cut only where longer than `capacity`.
@@ -88,7 +95,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(vocabulary.value)
+        tokenizer = _tokenizer(vocabulary.value)
         for batch in text_chunks(batches):
             out = defaultdict(list)
             texts = [text or "" for text in batch["text"].to_pylist()]

@@ -122,6 +122,25 @@ def test_recurring_lines(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_codes_and_spacing_are_variable(spark):
+    pages = [(i, f"{prose(80 + i, 12)}\nsession {code} closed by{gap}the night shift") for i, (code, gap) in enumerate(
+        [("7f3a-b2", " "), ("a90", "  "), ("c4", "\t"), ("00d1ee", " ")])]
+    cut = line_templates.drop_recurring_lines(spark.createDataFrame(pages, "doc_id long, text string"))
+    assert {r.doc_id: r.n_dropped for r in cut.collect()} == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
+def test_near_copies_stay_whole_for_later_stages(spark):
+    lines = [prose(90 + i, 20) for i in range(10)]
+    near = "\n".join([*lines[:9], prose(120, 20)])
+    footer = "\n".join([*(prose(130 + i, 20) for i in range(9)), lines[0]])
+    docs = spark.createDataFrame(list(enumerate(["\n".join(lines), near, near + "\n" + prose(121, 3), footer])),
+                                 "doc_id long, text string")
+    cut = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs, least_own=0.75).collect()}
+    assert [cut[i].n_dropped for i in range(4)] == [0, 0, 0, 1] and cut[1].text == near
+    kept = near_duplicates.keep_one_of_each(line_templates.drop_recurring_lines(docs, least_own=0.75))
+    assert {r.doc_id for r in kept.collect()} == {0, 3}
+
+
 def test_long_lines_recur_from_two_documents_on(spark):
     long_, short = prose(50, 51), prose(51, 50)
     pages = [(i, f"{prose(60 + i, 12)}\n{long_}\n{short}") for i in range(2)]
@@ -176,23 +195,33 @@ def test_language_model_counts_what_the_filter_has_no_room_for(spark, docs, text
     pairs = Counter(pair for t in training for pair in zip(t, t[1:]))
     norm = sum(single.values()) + 0.1 * (len(single) + 1)
 
-    def rounded(n: int) -> float:
-        return n if n < 2 else 1.5 * 2 ** (n.bit_length() - 1)
+    def least(n: int) -> float:
+        return 2 ** (n.bit_length() - 1) if n else 0
 
     wanted = {}
     for doc_id, text, *_ in texts:
         tokens, wanted[doc_id] = [None, *words(text), None], 0
         for before, word in zip(tokens, tokens[1:]):
-            n, of = rounded(single[word]), rounded(single[before])
-            alone = (n + 0.1) / norm
-            given = min(rounded(pairs[before, word]), n) / of if of else 0
-            wanted[doc_id] += math.log10(0.4 * min(given, 1) + 0.6 * alone if of else alone)
+            alone, of = (single[word] + 0.1) / norm, single[before]
+            wanted[doc_id] += math.log10(0.4 * least(pairs[before, word]) / of + 0.6 * alone if of else alone)
     got = language_model.score_texts(docs.select("doc_id", "text"), docs.filter("doc_id % 2 = 0")).collect()
     assert len(got) == len(texts)
     # An empty filter finds nothing by mistake; one in use takes a few entries for more frequent ones.
     assert all(math.isclose(r.score, wanted[r.doc_id], rel_tol=0.03 if room else 1e-6) for r in got)
 
 
+@pytest.mark.parametrize("frequent", [1 << 17, 3])
+def test_probabilities_add_up_to_at_most_one(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", frequent)
+    vocabulary = [f"w{i}" for i in range(60)]
+    training = [(w,) for i, w in enumerate(vocabulary) for _ in range(1 + i * i % 17)] + [("",)] * 3
+    # All texts of one word, and the empty one, with words that are no part of the training.
+    texts = [(w,) for w in ["", *vocabulary, "unseen"]]
+    scores = language_model.score_texts(spark.createDataFrame(texts, "text string"),
+                                        spark.createDataFrame(training, "text string")).collect()
+    assert 0.4 < sum(10 ** r.score for r in scores) <= 1
+
+
 @pytest.mark.parametrize("group", [2000, 5])
 def test_near_duplicates(docs, texts, empty, group, monkeypatch):
     monkeypatch.setattr(families, "GROUP_SETS", group)
