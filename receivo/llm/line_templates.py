@@ -8,6 +8,9 @@ the template, and any other line stands for itself.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +33,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     a7-f" are worded alike.  Leaves and wordings of long lines have odd ids, others even ones.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.select("row", "pos", F.regexp_replace(
-        F.trim(F.regexp_replace("line", WHITE_SPACE, " ")), WITH_DIGIT, VARIABLE).alias("masked"))
-    words = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
-    is_long = (words > LONG_WORDS).cast("long")
+    # Most lines need neither pattern, and finding that out is much cheaper than applying them.
+    spaced = reduce(or_, [F.contains("line", F.lit(white)) for white in ("  ", "\t", "\x0b", "\f", "\r")])
+    line = F.when(spaced, F.regexp_replace("line", WHITE_SPACE, " ")).otherwise(F.col("line"))
+    lines = lines.select("row", "pos", F.trim(line).alias("line"))
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    lines = lines.filter(words >= MIN_WORDS).withColumn("n_words", words)
+    masked = F.when(F.rlike("line", F.lit("[0-9]")), F.regexp_replace("line", WITH_DIGIT, VARIABLE))
+    lines = lines.select("row", "pos", "n_words", F.coalesce(masked, "line").alias("masked"))
+    is_long = (F.col("n_words") > LONG_WORDS).cast("long")
 
     def marked(hashed: Column) -> Column:
         return hashed.bitwiseAND(F.lit(-2)).bitwiseOR(is_long)
 
-    return (lines.filter(words >= MIN_WORDS)
-            .withColumn("leaf", marked(F.xxhash64(words, F.substring_index("masked", " ", LEADING_WORDS))))
-            .withColumn("wording", marked(F.xxhash64("masked", F.lit(1)))))
+    return (lines.withColumn("leaf", marked(F.xxhash64("n_words", F.substring_index("masked", " ", LEADING_WORDS))))
+            .withColumn("wording", marked(F.xxhash64("masked", F.lit(1)))).drop("n_words"))
 
 
 def _least_documents(template: str) -> Column:
