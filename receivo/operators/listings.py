@@ -9,8 +9,9 @@ partitions of a very large customer (skew join).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo import schemas
@@ -20,6 +21,10 @@ from receivo.functions.text import contains_term, phone_digits, phone_display, w
 from receivo.operators.ranking import with_position
 
 
+LEADING = 4              # rows looked at for each row wanted, at first
+WIDENING = 16
+
+
 def _customer_contact(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("id").alias("customer_id"),
                             F.col("name").alias("customer_name"),
@@ -55,8 +60,7 @@ def payment_ledger(payments: DataFrame, customers: DataFrame, links: DataFrame,
         out = out.where(contains_term(F.col("customer_name"), search)
                         | contains_term(F.col("description"), search))
     out = out.join(_link_urls(links), F.col("id") == F.col("payment_id"), "left")
-    return (out.select(*schemas.PAYMENT_COLUMNS, "customer_name", "customer_phone", "pix_url")
-            .orderBy("due_date", "id"))
+    return out.select(*schemas.PAYMENT_COLUMNS, "customer_name", "customer_phone", "pix_url")
 
 
 def customer_statement(customers: DataFrame, payments: DataFrame,
@@ -101,11 +105,28 @@ def message_history(logs: DataFrame, payments: DataFrame, customers: DataFrame)
                     "customer_name", "customer_phone", "amount", "due_date"))
 
 
+def first_complete(rows: DataFrame, complete: Callable[[DataFrame], DataFrame], order: list[Column],
+                   k: int) -> DataFrame:
+    """The first k rows, in ``order``, that ``complete`` keeps when it joins what they refer to.
+
+    Only a few leading rows are joined at first.  Where too many of them refer to deleted rows,
+    ever more are taken.  The large tables are scanned for them, but never joined as a whole.
+    ``order`` leaves no ties, and k is a number of rows that fits a screen.
+    """
+    leading = LEADING * k
+    while True:
+        found = complete(rows.orderBy(*order).limit(leading)).orderBy(*order).limit(k)
+        top = found.collect()
+        if len(top) == k or rows.limit(leading + 1).count() <= leading:
+            return rows.sparkSession.createDataFrame(top, found.schema)
+        leading *= WIDENING
+
+
 def recent_messages(logs: DataFrame, payments: DataFrame, customers: DataFrame,
                     k: int = 10) -> DataFrame:
     """The k latest log rows by sent_at (ties to the lower id), ranked."""
     order = [F.col("sent_at").desc_nulls_last(), F.col("id").asc()]
-    top = message_history(logs, payments, customers).orderBy(*order).limit(k)
+    top = first_complete(logs, lambda rows: message_history(rows, payments, customers), order, k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "id", "payment_id", "type", "status", "sent_at", "customer_name",
                       "customer_phone", "amount")
@@ -114,8 +135,7 @@ def recent_messages(logs: DataFrame, payments: DataFrame, customers: DataFrame,
 def latest_payments(payments: DataFrame, customers: DataFrame, k: int = 20) -> DataFrame:
     """The k charges with the latest due dates (ties to the lower id)."""
     order = [F.col("due_date").desc(), F.col("id").asc()]
-    top = (payments.join(_customer_contact(customers), "customer_id")
-           .orderBy(*order).limit(k))
+    top = first_complete(payments, lambda rows: rows.join(_customer_contact(customers), "customer_id"), order, k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "id", "customer_name", "amount", "due_date", "status", "description")
 

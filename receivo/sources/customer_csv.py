@@ -7,8 +7,9 @@ its last position); each value is trimmed and loses one leading and one
 trailing quote mark.
 
 Each file is one row, so its header is parsed in that row and carried with
-every line when the file is exploded: no join back to a header table, even
-when one file holds a large share of all lines.
+every line when the file is exploded: no join back to a header table.  The
+numbered lines are then spread over all tasks before their values are parsed,
+since one file may hold a large share of all lines.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
               .where(F.size("_lines") >= 2)
               .select("file_id", header.alias("_header"),
                       F.posexplode(F.slice(F.col("_lines"), 2, 2147483647))
-                      .alias("_i", "_line")))
+                      .alias("_i", "_line"))
+              .repartition("file_id", "_i"))
     values = F.transform(F.split(F.col("_line"), SEPARATORS, -1),
                          lambda v: F.regexp_replace(full_trim(v), "^[\"']|[\"']$", ""))
     staged = staged.withColumn("_vals", values)

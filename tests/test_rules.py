@@ -211,6 +211,31 @@ def test_customer_csv_rules(spark):
     assert len(set(ids)) == 2 and min(ids) > 100
 
 
+def test_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
+    body = "nome;telefone\n" + "\n".join(f"c{i};11{i:09}" for i in range(5_000))
+    parsed = customer_csv.parse_lines(spark.createDataFrame([(1, "a.csv", body)], "file_id long, file_name string, body string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 5_000 and len(sizes) == 8 and max(sizes) < 1_000
+
+
+def test_latest_rows_are_found_behind_many_orphans(spark):
+    ledger = small_ledger(spark)
+    orphans = [payment(100 + i, 99, "1.00", D(2030, 1, 1), "pending") for i in range(90)]
+    payments = ledger.payments.union(frame(spark, "payments", orphans))
+    for k in (1, 5, 20):
+        got = [(r["rank"], r.id) for r in listings.latest_payments(payments, ledger.customers, k).collect()]
+        assert got == list(enumerate([7, 6, 2, 4, 5, 3, 1], 1))[:k]
+    logs = frame(spark, "message_logs", [(i, 1000 if i > 3 else i, "overdue", "sent", None, TS(2024, 3, 1) + dt.timedelta(i))
+                                         for i in range(1, 80)])
+    found = listings.recent_messages(logs, payments, ledger.customers, 2).collect()
+    assert [(r["rank"], r.id, r.customer_name) for r in found] == [(1, 3, "Oficina Trevo"), (2, 2, "Padaria Aurora")]
+    assert listings.latest_payments(payments.limit(0), ledger.customers).count() == 0
+
+
 def test_export_quoting(spark):
     customers = frame(spark, "customers", [(1, "Ana", "1", None, None, None, None)])
     payments = frame(spark, "payments", [payment(1, 1, "1234.5", D(2024, 1, 1), "paid",
