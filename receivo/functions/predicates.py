@@ -55,8 +55,11 @@ def sum_if(cond: Column, value: str = "amount") -> Column:
                       F.lit(0).cast("decimal(28,2)"))
 
 
-def count_if(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
+def count_if(cond: Column, weight: str | None = None) -> Column:
+    """Number of rows where ``cond`` holds, or of the charges they stand for (column ``weight``)."""
+    if weight is None:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
 
 
 def zero_money() -> Column:

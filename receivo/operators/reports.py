@@ -19,23 +19,24 @@ from receivo.functions.text import contains_term
 
 
 def portfolio_summary(payments: DataFrame, as_of: dt.date,
-                      overdue: str = "lapsed") -> DataFrame:
+                      overdue: str = "lapsed", weight: str | None = None) -> DataFrame:
     """Dashboard totals as of a day: one row, zeros on an empty ledger.
 
     ``total_overdue``/``count_overdue`` cover LAPSED charges (still pending,
     due before ``as_of``) by default; ``overdue='late'`` counts flagged ones
-    too.
+    too.  ``weight`` names the column that says how many charges a row
+    stands for, when rows are totals.
     """
     late = P.lapsed(as_of) if overdue == "lapsed" else P.late(as_of)
     return payments.agg(
-        F.count(F.lit(1)).alias("total_payments"),
+        P.count_if(F.lit(True), weight).alias("total_payments"),
         P.sum_if(P.billed()).alias("total_to_receive"),
         P.sum_if(P.paid()).alias("total_received"),
         P.sum_if(late).alias("total_overdue"),
         P.sum_if(P.current(as_of)).alias("total_pending"),
-        P.count_if(P.paid()).alias("count_paid"),
-        P.count_if(late).alias("count_overdue"),
-        P.count_if(P.current(as_of)).alias("count_pending"),
+        P.count_if(P.paid(), weight).alias("count_paid"),
+        P.count_if(late, weight).alias("count_overdue"),
+        P.count_if(P.current(as_of), weight).alias("count_pending"),
     )
 
 
@@ -79,13 +80,13 @@ def period_summary(payments: DataFrame, start: dt.date | None = None,
 
 
 def period_monthly(payments: DataFrame, start: dt.date | None = None,
-                   end: dt.date | None = None) -> DataFrame:
-    """Per due month: received, open and the number of charges."""
+                   end: dt.date | None = None, weight: str | None = None) -> DataFrame:
+    """Per due month: received, open and the number of charges (``weight``: see above)."""
     return (in_period(payments, start, end)
             .groupBy(fmt.month_key(F.col("due_date")).alias("month"))
             .agg(P.sum_if(P.paid()).alias("received"),
                  P.sum_if(P.open_()).alias("pending"),
-                 F.count(F.lit(1)).alias("total"))
+                 P.count_if(F.lit(True), weight).alias("total"))
             .orderBy("month"))
 
 

@@ -45,7 +45,7 @@ class PartedTable:
             return {}
         latest = (log.where(F.col("table_name") == self.name).groupBy("part")
                   .agg(F.max_by("folder", F.struct("batch_id", "written_at")).alias("folder")))
-        return {r.part: r.folder for r in latest.collect()}
+        return {r.part: r.folder for r in latest.collect() if r.folder}
 
     def read(self, parts: set[str] | None = None) -> DataFrame:
         """The latest rows, of some parts only if ``parts`` is given; other folders aren't opened."""
@@ -72,11 +72,22 @@ class Version:
         written = self.spark.read.schema("_part string").option("basePath", folder).parquet(folder)
         self.lines += [(table.name, r[0], f"{folder}/_part={r[0]}") for r in written.distinct().collect()]
 
+    def clear(self, table: PartedTable, parts: set[str]) -> None:
+        """Leave no rows in some parts."""
+        self.lines += [(table.name, part, "") for part in sorted(parts)]
+
     def commit(self) -> None:
         lines = self.spark.createDataFrame(self.lines, "table_name string, part string, folder string")
         lines.select(F.lit(self.batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("written_at"), "*") \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
 
 
+def next_number(spark: SparkSession, root: str) -> int:
+    """A number above those of all versions so far."""
+    log = _log(spark, root)
+    last = None if log is None else log.agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def is_started(spark: SparkSession, root: str) -> bool:
     return _log(spark, root) is not None
