@@ -29,7 +29,7 @@ from receivo.session import stored
 
 LINK_PERCENT = 80
 FANOUT = 8
-TABLE_BITS = 26                  # at most 2 ** 26 cells of one byte
+TABLE_BITS = 25                  # at most 2 ** 25 cells of one byte
 CELLS_PER_SHINGLE = 4
 SEGMENT_SHINGLES = 2_000_000
 FLUSH_ENTRIES = 4_000_000
@@ -132,6 +132,7 @@ def _candidates(texts: DataFrame, rarity: Rarity) -> DataFrame:
                                              ["shingle", "set_id"])
 
     keys = stored(texts.select("text").mapInArrow(rarest, "shingle long, set_id long"), "rare-shingles")
+    table.destroy()                                    # the driver and all tasks are done with it
     shared = (keys.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
               .filter("hub < other").select("shingle", "hub"))
     return keys.join(shared, "shingle").filter("set_id != hub").select("set_id", "hub").distinct()
@@ -238,5 +239,6 @@ def join_similar(docs: DataFrame) -> DataFrame:
     """
     texts = identified(docs)
     signed = stored(texts.mapInArrow(_signed, "doc_id long, text_id long, n_shingles long, set_id long"), "similar-sets")
-    rarity = count_shingles(texts, signed.agg(F.sum("n_shingles")).first()[0] or 0)
-    return group_documents(texts, signed, distinct_sets(signed), _candidates(texts, rarity), _linked)
+    shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    candidates = _candidates(texts, count_shingles(texts, shingles))
+    return group_documents(texts, signed, distinct_sets(signed), candidates, _linked)
