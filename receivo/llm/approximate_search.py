@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivo.llm.vectors import BLOCK_QUERIES, BLOCK_ROWS, best, block, is_finite, matrix, sample, solved
+from receivo.llm.vectors import BLOCK_QUERIES, BLOCK_ROWS, best, each_of, is_finite, matrix, one_of, sample, solved
+from receivo.session import stored
 
 PROJECTIONS = 8              # even, for the closed form of the chi-square distribution
 CONFIDENCE = 0.97
@@ -135,29 +136,30 @@ def nearest(queries: DataFrame, data: DataFrame, count: int, seed: int = 3) -> D
     low, high = (boxes[[f"{name}{i}" for i in range(PROJECTIONS)]].to_numpy() for name in ("low", "high"))
     numbers, parts = boxes["cell"].to_numpy(), -(-boxes["n"].to_numpy() // BLOCK_ROWS)
 
-    @F.pandas_udf("bound double, parts array<struct<cell:int,part:int>>")
+    @F.pandas_udf("bound double, cells array<int>")
     def route(own: pd.Series, vectors: pd.Series) -> pd.DataFrame:
-        """A first bound from the sample, and every part that the test doesn't rule out."""
+        """A first bound from the sample, and every cell that the test doesn't rule out."""
         asked_ = matrix(vectors, size)
         bounds, targets = [], []
         for query, id_, squares in zip(asked_, own, _box_squares(asked_ @ directions, low, high)):
             scores = np.sqrt(((known_vectors[known_ids != id_] - query)**2).sum(1))
             bound = np.partition(scores, count - 1)[count - 1] if len(scores) >= count else np.inf
-            near = np.flatnonzero(squares <= STOP_RATIO * bound**2)
             bounds.append(bound)
-            targets.append([{"cell": int(numbers[c]), "part": p} for c in near for p in range(parts[c])])
-        return pd.DataFrame({"bound": bounds, "parts": targets})
-
-    blocks = -(-asked // BLOCK_QUERIES)
-    in_parts = data.sparkSession.createDataFrame(
-        [(int(c), int(p)) for c, p in zip(numbers, parts)], "cell int, parts int")
-    sent = (placed.join(F.broadcast(in_parts), "cell")
-            .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .select("vec_id", "vector", "cell", "part", "block"))
-    routed = (queries.withColumn("to", route("vec_id", "vector"))
-              .select("vec_id", "vector", "to.bound", F.explode("to.parts").alias("target"),
-                      block("vec_id", F.lit(asked), BLOCK_QUERIES).alias("block"))
-              .select("vec_id", "vector", "bound", "target.*", "block"))
-    found = solved(routed, sent, ["cell", "part", "block"], lambda q, d: _search(q, d, directions, count), schema)
+            targets.append(numbers[squares <= STOP_RATIO * bound**2])
+        return pd.DataFrame({"bound": bounds, "cells": targets})
+
+    routed = stored(queries.withColumn("to", route("vec_id", "vector")).select("vec_id", "vector", "to.*"), "search-routes")
+    visits = routed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).collect()
+    # Vectors are copied only for the queries that visit their cell.
+    blocks = {r.cell: -(-r.n // BLOCK_QUERIES) for r in visits}
+    layout = F.broadcast(data.sparkSession.createDataFrame(
+        [(int(c), int(p), blocks[c]) for c, p in zip(numbers, parts) if c in blocks], "cell int, parts int, blocks int"))
+
+    columns = ["cell", "part", "block"]
+    sent = (placed.join(layout, "cell").withColumn("part", one_of("parts")).withColumn("block", each_of("blocks"))
+            .select("vec_id", "vector", *columns))
+    asked_for = (routed.withColumn("cell", F.explode("cells")).join(layout, "cell")
+                 .withColumn("part", each_of("parts")).withColumn("block", one_of("blocks"))
+                 .select("vec_id", "vector", "bound", *columns))
+    found = solved(asked_for, sent, columns, lambda q, d: _search(q, d, directions, count), schema)
     return best(found, count, largest=False)

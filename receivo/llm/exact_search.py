@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivo.llm.vectors import BLOCK_QUERIES, BLOCK_ROWS, best, block, matrix, sample, solved
+from receivo.llm.vectors import BLOCK_QUERIES, BLOCK_ROWS, best, each_of, matrix, one_of, sample, solved
 
 PIVOTS = 64
 GROUPS = 32                  # groups of queries at most; larger ones are searched in blocks
@@ -123,18 +123,20 @@ def largest_products(queries: DataFrame, data: DataFrame, count: int) -> DataFra
     # One more than asked for, since a query may be among the data itself.
     needed = _needed_rings(_distances(centres, pivots), reach, counts, width, count + 1, SLACK * longest)
 
+    # Each group cuts what it needs into slabs of its own, so its queries are copied to those alone.
+    slabs = [max(1, -(-int(counts[rings].sum()) // BLOCK_ROWS)) for rings in needed]
     spark = data.sparkSession
     routes = spark.createDataFrame(
-        [(int(cell), int(ring), [(int(g), b) for g in np.flatnonzero(needed[:, cell, ring]) for b in range(blocks[g])])
+        [(int(cell), int(ring), [(int(g), int(blocks[g]), slabs[g]) for g in np.flatnonzero(needed[:, cell, ring]) if blocks[g]])
          for cell, ring in zip(*np.nonzero(counts))],
-        "cell int, ring int, targets array<struct<group:int,block:int>>")
-    slabs = -(-rows // BLOCK_ROWS)
-    sent = (placed.join(F.broadcast(routes), ["cell", "ring"]).withColumn("target", F.explode("targets"))
-            .select("vec_id", "vector", "target.*", block("vec_id", F.lit(rows), BLOCK_ROWS).alias("slab")))
-    in_group = spark.createDataFrame([(g, int(b)) for g, b in enumerate(blocks)], "group int, blocks int")
-    asked_for = (grouped.join(F.broadcast(in_group), "group")
-                 .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-                 .withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))))
-                 .select("vec_id", "vector", "group", "block", "slab"))
-    found = solved(asked_for, sent, ["group", "block", "slab"], lambda q, d: _products(q, d, count), schema)
+        "cell int, ring int, targets array<struct<group:int,blocks:int,slabs:int>>")
+    columns = ["group", "block", "slab"]
+    sent = (placed.join(F.broadcast(routes), ["cell", "ring"])
+            .select("vec_id", "vector", F.explode("targets").alias("target")).select("vec_id", "vector", "target.*")
+            .withColumn("block", each_of("blocks")).withColumn("slab", one_of("slabs")).select("vec_id", "vector", *columns))
+    in_group = spark.createDataFrame([(g, int(b), s) for g, (b, s) in enumerate(zip(blocks, slabs))],
+                                     "group int, blocks int, slabs int")
+    asked_for = (grouped.join(F.broadcast(in_group), "group").withColumn("block", one_of("blocks"))
+                 .withColumn("slab", each_of("slabs")).select("vec_id", "vector", *columns))
+    found = solved(asked_for, sent, columns, lambda q, d: _products(q, d, count), schema)
     return best(found, count, largest=True)

@@ -33,9 +33,14 @@ def sample(rows: DataFrame, size: int) -> pd.DataFrame:
     return rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toPandas()
 
 
-def block(key: str, rows: Column | int, size: int) -> Column:
-    """A hashed block number that leaves about `size` of `rows` in each block."""
-    return F.pmod(F.xxhash64(key), F.greatest(F.ceil(rows / F.lit(float(size))), F.lit(1)).cast("long")).cast("int")
+def one_of(number: str) -> Column:
+    """One of as many blocks as the column `number` says, by a hash of vec_id."""
+    return F.pmod(F.xxhash64("vec_id"), F.col(number)).cast("int")
+
+
+def each_of(number: str) -> Column:
+    """A row for each of as many blocks as the column `number` says, which is 1 or more."""
+    return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
 
 def best(found: DataFrame, count: int, largest: bool) -> DataFrame:
