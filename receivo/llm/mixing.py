@@ -9,6 +9,7 @@ by block number finds the words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
 DOCS_PER_BUCKET = 5_000
 MAX_SOURCES = 100_000
-EXACT_DRAW_LIMIT = 10**9
+NUMPY_DRAW_LIMIT = 10**9
 
 
 def target_sizes(sizes: list[int], weights: list[float], most: float = 3.0) -> list[float]:
@@ -48,15 +49,39 @@ def target_sizes(sizes: list[int], weights: list[float], most: float = 3.0) -> l
     return targets
 
 
+def _log_chance(n: int, k: int, p: float) -> float:
+    """Log of the chance of k hits in n tries."""
+    return (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+            + k * math.log(p) + (n - k) * math.log1p(-p))
+
+
+def _hits(marked: int, others: int, drawn: int, draw: np.random.Generator) -> int:
+    """How many of `drawn` slots out of all are marked, at sizes that numpy's own draw refuses.
+
+    Two binomial counts, given that they add up to `drawn`, have this distribution: the smaller side
+    is drawn freely and kept as often as the other side is likely to have the rest.
+    """
+    few, many = sorted((marked, others))
+    if not few or not drawn or drawn == few + many:
+        return marked * drawn // max(few + many, 1)
+    share = drawn / (few + many)
+    likeliest = _log_chance(many, min(many, int((many + 1) * share)), share)
+    while True:
+        hits = int(draw.binomial(few, share))
+        if 0 <= drawn - hits <= many and math.log(1 - draw.random()) <= _log_chance(many, drawn - hits, share) - likeliest:
+            return hits if few == marked else drawn - hits
+
+
 def _split(counts: np.ndarray, first: int, draw: np.random.Generator) -> np.ndarray:
     """How many of each source's slots fall among the first `first` of all."""
     total = int(counts.sum())
-    if total < EXACT_DRAW_LIMIT:
+    if total < NUMPY_DRAW_LIMIT:
         return draw.multivariate_hypergeometric(counts, first, method="marginals")
-    exact = counts * (first / total)       # at this size the random spread is below 0.01 %
-    part = np.floor(exact).astype(np.int64)
-    rest = np.argsort(part - exact, kind="stable")[:first - int(part.sum())]
-    part[rest] += 1
+    part = np.zeros_like(counts)
+    for source in np.flatnonzero(counts):
+        total -= int(counts[source])
+        part[source] = _hits(int(counts[source]), total, first, draw)
+        first -= int(part[source])
     return part
 
 
