@@ -141,47 +141,26 @@ def _exact_fill(gap: int, counts: np.ndarray) -> tuple[int, ...]:
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Pack counts[n] pieces of each length n into sequences of len(counts) - 1 tokens.
 
+    The longest piece left opens a sequence.  Pieces that fill its gap exactly come next; where there
+    are none, the longest that fits goes in and what then remains is tried again.
+
     Returns (lengths in a sequence, number of such sequences), using every piece once.
     """
-    counts, capacity = counts.copy(), len(counts) - 1
-    plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
-    counts[capacity] = 0
-    rest = []
-    for length in range(capacity - 1, 0, -1):
+    counts, capacity, plan = counts.copy(), len(counts) - 1, []
+    for length in range(capacity, 0, -1):
         while counts[length]:
-            counts[length] -= 1
-            filled = _exact_fill(capacity - length, counts)
-            counts[length] += 1
-            if not filled:
-                rest.append((length, int(counts[length])))
-                counts[length] = 0
-                break
-            used = (length, *filled)
+            used, gap, left = [length], capacity - length, counts.copy()
+            left[length] -= 1
+            while gap and left[:gap + 1].any():
+                for n in _exact_fill(gap, left) or (int(np.flatnonzero(left[:gap])[-1]),):
+                    used.append(n)
+                    left[n] -= 1
+                    gap -= n
             times = min(int(counts[n]) // used.count(n) for n in used)
             for n in used:
                 counts[n] -= times
-            plan.append((used, times))
-
-    open_ = defaultdict(list)       # gap -> groups of equally filled sequences
-    for length, left in rest:
-        while left:
-            gap = next((g for g in range(length, capacity) if open_[g]), None)
-            if gap is None:
-                fits = capacity // length
-                if left >= fits:
-                    open_[capacity - fits * length].append(((length,) * fits, left // fits))
-                    left %= fits
-                else:
-                    open_[capacity - left * length].append(((length,) * left, 1))
-                    left = 0
-                continue
-            used, times = open_[gap].pop()
-            put = min(times, left)
-            if times > put:
-                open_[gap].append((used, times - put))
-            open_[gap - length].append(((*used, length), put))
-            left -= put
-    return plan + [group for groups in open_.values() for group in groups]
+            plan.append((tuple(used), times))
+    return plan
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]], capacity: int) -> dict[int, np.ndarray]:
