@@ -211,6 +211,20 @@ def _looked_up(filter_: CountFilter, tokens: Words) -> tuple[np.ndarray, np.ndar
             np.concatenate([filter_.levels(distinct)[inverse], filter_.levels(pairs)]))
 
 
+def _distinct(tokens: Words, wanted: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The distinct ones among the wanted tokens of each text, and how often each occurs in it."""
+    row, token = tokens.row[wanted], tokens.hash[wanted]
+    order = np.lexsort((token, row))
+    row, token = row[order], token[order]
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (token[1:] != token[:-1]))[:len(row)])
+    times = np.diff(np.append(first, len(row)))
+    return Words(row[first], token[first], np.searchsorted(row[first], np.arange(len(tokens.bounds)))), times
+
+
+def _lists(tokens: Words, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(tokens.bounds.astype(np.int32)), pa.array(values))
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
@@ -293,7 +307,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     built, counted = build_filter(training, segments)
     shared = spark.sparkContext.broadcast((frequent["token"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), built))
     others = [c for c in docs.columns if c != "text"]
-    made = "n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"
+    made = "n_tokens long, n_frequent long, frequent_score double, score double, token array<long>, times array<long>"
 
     def score(batch: pa.RecordBatch, answers: np.ndarray | None = None) -> pa.RecordBatch:
         """Scores of a chunk; `answers` are the levels of its distinct keys outside the filter, in order."""
@@ -320,11 +334,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         alone = (single + ADDED) / 10 ** norm
         smooth = np.log10(np.where(before > 0, PAIR_WEIGHT * given + (1 - PAIR_WEIGHT) * alone, alone))
 
-        rare = np.flatnonzero(~is_known)
-        offsets = np.searchsorted(rare, tokens.bounds).astype(np.int32)
+        rare, times = _distinct(tokens, ~is_known)
         added = [pa.array(np.diff(tokens.bounds)), pa.array(np.add.reduceat(is_known.astype(np.int64), starts)),
                  pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(smooth, starts)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[rare]))]
+                 _lists(rare, rare.hash.view(np.int64)), _lists(rare, times)]
         return pa.RecordBatch.from_arrays([*(batch[c] for c in others), *added], [*others, *names])
 
     def score_answered(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -343,7 +356,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         scores = chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
             score_answered, schema)
     scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
+    rare = (scored.select("row", F.inline(F.arrays_zip("token", "times")))
             .join(counts.filter(F.col("n") < least), "token", "left")
             .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"),
                                 F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + ADDED) - float(norm)))
