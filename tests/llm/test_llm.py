@@ -73,7 +73,9 @@ def test_permutation_hits_every_index_once():
         assert sorted(mixing.permuted(np.arange(size), size, 9)) == list(range(size))
 
 
-def test_shard_draws_add_up(monkeypatch):
+@pytest.mark.parametrize("limit", [10**9, 0])
+def test_shard_draws_add_up(monkeypatch, limit):
+    monkeypatch.setattr(mixing, "NUMPY_DRAW_LIMIT", limit)
     monkeypatch.setattr(mixing, "SHARD_SLOTS", 10)
     quotas = np.array([7, 0, 50, 38])
     draws = [mixing.shard_draws(quotas, i, 10, 1) for i in range(10)]
@@ -81,6 +83,14 @@ def test_shard_draws_add_up(monkeypatch):
     assert all((np.sum([d[1] for d in draws[:i]], axis=0) == draws[i][0]).all() for i in range(1, 10))
 
 
+@pytest.mark.parametrize("marked,others,drawn", [(300, 700, 400), (5000, 5, 4000), (3 * 10**9, 10**10, 7 * 10**9)])
+def test_draws_of_any_size_spread_as_they_should(marked, others, drawn):
+    draw, total = np.random.default_rng(1), marked + others
+    hits = [mixing._hits(marked, others, drawn, draw) for _ in range(4000)]
+    spread = math.sqrt(drawn * marked / total * others / total * (total - drawn) / (total - 1))
+    assert abs(np.mean(hits) - drawn * marked / total) < 0.08 * spread and 0.95 < np.std(hits) / spread < 1.05
+
+
 def test_packing(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path).toPandas().sort_values(["sequence_id", "offset"])
@@ -96,8 +106,12 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_plan_uses_every_piece_once_and_fills_gaps():
-    counts = np.random.default_rng(4).integers(0, 9, 101)
+@pytest.mark.parametrize("kind,most", [("even", 1.01), ("like texts", 1), ("all long", 1), ("none", 1)])
+def test_plan_uses_every_piece_once_and_fills_gaps(kind, most):
+    draw = np.random.default_rng(4)
+    counts = {"even": draw.integers(0, 9, 101), "none": np.zeros(101, int),
+              "like texts": np.bincount(np.clip(draw.lognormal(2, 1, 20_000).astype(int) + 1, 1, 100), minlength=101),
+              "all long": np.bincount(draw.integers(51, 101, 500), minlength=101)}[kind]
     counts[0] = 0
     plan, used = packing.plan_sequences(counts), Counter()
     for lengths, times in plan:
@@ -106,7 +120,7 @@ def test_plan_uses_every_piece_once_and_fills_gaps():
             used[n] += times
     assert used == Counter({n: int(c) for n, c in enumerate(counts) if c})
     least = max(math.ceil((counts * np.arange(101)).sum() / 100), counts[51:].sum())
-    assert sum(times for _, times in plan) <= 1.03 * least
+    assert sum(times for _, times in plan) <= most * least
 
 
 def test_recurring_lines(spark, empty):
