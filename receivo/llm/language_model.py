@@ -2,8 +2,8 @@
 
 The filter holds word and word-pair counts rounded to powers of two: an entry that occurs c times
 is put in once for each level up to log2(c).  A reader probes level after level and takes the
-last one found as the count.  The filter never outgrows MAX_FILTER_BYTES: the least frequent
-entries stay outside, by a count threshold that follows from the corpus.  Their levels are looked
+last one found as the count.  Entries that occur once, most of all, stay outside.  So that the
+filter never outgrows MAX_FILTER_BYTES, a large corpus raises this threshold.  Levels below it are looked
 up in the stored counts instead, so every entry counts alike, however large the corpus is.
 
 A word's probability mixes its share of the corpus with its share of what follows the word before.
@@ -32,6 +32,7 @@ from receivo.session import stored
 END = np.uint64(0x5BD1E9955BD1E995)      # stands for the end of a text
 LEVELS = 40
 PROBES = 3
+LEAST_LEVEL = 2                          # of entries that occur twice
 BITS_PER_ENTRY = 8
 MAX_FILTER_BYTES = 64 << 20
 MAX_FREQUENT = 1 << 17
@@ -175,12 +176,12 @@ def build_filter(docs: DataFrame, segments: int) -> tuple[CountFilter, DataFrame
     counted = stored(docs.select("text").mapInArrow(blocks, "segment long, keys binary, counts binary")
                      .groupBy("segment").applyInPandas(levels, "segment long, keys binary, sizes array<long>"),
                      "ngram-levels")
-    # An entry of level n takes n insertions; drop the lowest levels until the rest fits.
+    # An entry of level n takes n insertions; leave out the lowest levels until the rest fits.
     sizes = [r["n"] or 0 for r in counted.select(F.posexplode("sizes").alias("level", "n"))
              .groupBy("level").agg(F.sum("n").alias("n")).orderBy("level").collect()]
     wanted = [BITS_PER_ENTRY * sum(level * n for level, n in enumerate(sizes) if level >= least)
-              for least in range(1, LEVELS + 2)]
-    least = 1 + next(i for i, bits in enumerate(wanted) if bits <= 8 * MAX_FILTER_BYTES)
+              for least in range(LEAST_LEVEL, LEVELS + 2)]
+    least = LEAST_LEVEL + next(i for i, bits in enumerate(wanted) if bits <= 8 * MAX_FILTER_BYTES)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -309,7 +310,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     made = "n_tokens long, n_frequent long, frequent_score double, score double, token array<long>, times array<long>"
 
-    def score(batch: pa.RecordBatch, answers: np.ndarray | None = None) -> pa.RecordBatch:
+    def score(batch: pa.RecordBatch, answers: np.ndarray) -> pa.RecordBatch:
         """Scores of a chunk; `answers` are the levels of its distinct keys outside the filter, in order."""
         known, n, filter_ = shared.value
         tokens = _tokens(batch["text"])
@@ -320,9 +321,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         logs[is_known] = np.log10(n[at[is_known]] + ADDED) - norm
 
         keys, levels = _looked_up(filter_, tokens)
-        if answers is not None:
-            outside = levels == 0
-            levels[outside] = answers[np.unique(keys[outside], return_inverse=True)[1]]
+        outside = levels == 0
+        levels[outside] = answers[np.unique(keys[outside], return_inverse=True)[1]]
         single, pair = np.split(_least(levels), 2)
         # Exact where known; else at least and at most what the level says.
         exact = n[at] if len(known) else np.zeros(len(key))
@@ -348,13 +348,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     names = [c.split()[0] for c in made.split(", ")]
     kept = docs.select(*others, "text")
     schema = StructType([*kept.drop("text").schema.fields, *StructType.fromDDL(made).fields])
-    if built.least == 1:
-        scores = kept.mapInArrow(lambda batches: map(score, text_chunks(batches)), schema)
-    else:
-        chunks = _with_asked(kept, shared)
-        answers = _answers(chunks.select("chunk", F.inline("asked")), counted, segments)
-        scores = chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-            score_answered, schema)
+    chunks = _with_asked(kept, shared)
+    answers = _answers(chunks.select("chunk", F.inline("asked")), counted, segments)
+    scores = chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score_answered, schema)
     scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("row", F.inline(F.arrays_zip("token", "times")))
             .join(counts.filter(F.col("n") < least), "token", "left")
