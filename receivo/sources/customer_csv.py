@@ -6,10 +6,10 @@ the columns (trimmed, lower-cased, quote marks removed, a repeated name takes
 its last position); each value is trimmed and loses one leading and one
 trailing quote mark.
 
-Each file is one row, so its header is parsed in that row and carried with
-every line when the file is exploded: no join back to a header table.  The
-numbered lines are then spread over all tasks before their values are parsed,
-since one file may hold a large share of all lines.
+Each file is one row.  Where its header puts each field is found in that row
+and handed to every line by the explode itself, so a line carries neither a join
+nor its file with it.  The numbered lines are then spread over all tasks before
+their values are parsed, since one file may hold a large share of all lines.
 """
 
 from __future__ import annotations
@@ -47,21 +47,20 @@ def parse_lines(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split(body, "\r?\n", -1), lambda x: x != "")
     header = F.transform(F.split(F.element_at(F.col("_lines"), 1), SEPARATORS, -1),
                          lambda h: F.regexp_replace(F.lower(full_trim(h)), "['\"]", ""))
-    staged = (files.select("file_id", lines.alias("_lines"))
-              .where(F.size("_lines") >= 2)
-              .select("file_id", header.alias("_header"),
-                      F.posexplode(F.slice(F.col("_lines"), 2, 2147483647))
-                      .alias("_i", "_line"))
-              .repartition("file_id", "_i"))
-    values = F.transform(F.split(F.col("_line"), SEPARATORS, -1),
+    aliases = [alias for names in ALIASES.values() for alias in names]
+    staged = files.select("file_id", lines.alias("_lines")).where(F.size("_lines") >= 2)
+    staged = staged.select("file_id", F.slice("_lines", 2, 2147483647).alias("_lines"), header.alias("_header"))
+    staged = staged.select("file_id", "_lines", F.array(*[_last_index(F.col("_header"), a) for a in aliases]).alias("_at"))
+    # Only what is inside the exploded array goes with a line; a column of the file would be copied whole for each.
+    line = F.transform("_lines", lambda x: F.struct(x.alias("text"), F.col("_at").alias("at")))
+    staged = staged.select("file_id", F.posexplode(line).alias("_i", "_line")).repartition("file_id", "_i")
+    values = F.transform(F.split(F.col("_line.text"), SEPARATORS, -1),
                          lambda v: F.regexp_replace(full_trim(v), "^[\"']|[\"']$", ""))
     staged = staged.withColumn("_vals", values)
 
     def pick(field: str) -> Column:
-        found = [F.when(F.get(F.col("_vals"), _last_index(F.col("_header"), a)) != "",
-                        F.get(F.col("_vals"), _last_index(F.col("_header"), a)))
-                 for a in ALIASES[field]]
-        return F.coalesce(*found, F.lit(""))
+        found = [F.get(F.col("_vals"), F.get(F.col("_line.at"), F.lit(aliases.index(a)))) for a in ALIASES[field]]
+        return F.coalesce(*[F.when(value != "", value) for value in found], F.lit(""))
 
     return staged.select("file_id", (F.col("_i") + 2).cast("int").alias("line_no"),
                          *[pick(f).alias(f) for f in ALIASES])

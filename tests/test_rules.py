@@ -1,6 +1,7 @@
 """Rule tests on small ledgers built here (expected values from the rules)."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -222,6 +223,12 @@ def test_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
     assert sum(sizes) == 5_000 and len(sizes) == 8 and max(sizes) < 1_000
 
 
+def test_a_line_leaves_its_file_behind(spark):
+    files = spark.createDataFrame([(1, "a.csv", "nome;telefone\nx;1\ny;2")], "file_id long, file_name string, body string")
+    plan = customer_csv.parse_lines(files)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate posexplode\(.*\), \[file_id#\d+L\], ", plan), plan
+
+
 def test_latest_rows_are_found_behind_many_orphans(spark):
     ledger = small_ledger(spark)
     orphans = [payment(100 + i, 99, "1.00", D(2030, 1, 1), "pending") for i in range(90)]
