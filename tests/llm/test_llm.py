@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from receivo.llm import (approximate_search, exact_search, families, jobs, language_model, line_templates,
                          mixing, near_duplicates, packing, personal_data, repeated_text, toxicity)
 from receivo.operators.components import components
@@ -349,6 +351,19 @@ def test_toxicity(spark, docs, texts, empty):
     assert toxicity.score_toxicity(empty, untrained).count() == 0
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up labels: "zzgrr" marks a toxic text, and only the last documents by a hash of their ids have it.
+    rows = spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.row_number().over(
+        Window.orderBy(F.xxhash64("id"), "id")).alias("place"))
+    rows = rows.withColumn("label", (F.col("place") > 20_000).cast("int")).withColumn("text", F.concat_ws(
+        " ", F.lit("some words"), F.hex("doc_id"), F.when(F.col("label") == 1, "zzgrr")))
+    asked = spark.createDataFrame([(1, "en", "some words zzgrr"), (2, "en", "some words")], "doc_id long, lang string, text string")
+    for size in ({}, {"words_per_part": 20_000}):
+        model = toxicity.train_on(rows.drop("label"), rows.select("doc_id", "label"), **size)
+        bad, good = toxicity.score_toxicity(asked, model).orderBy("doc_id").collect()
+        assert bad.toxicity > 0.5 > good.toxicity and bad.is_toxic and not good.is_toxic
+
+
 def test_cached_ids_equal_those_of_whole_texts():
     # Texts made up for the test, with control characters, combining marks and odd spaces.
     texts = ["", " ", "It's don't \x01 a\x01b \x01\x01", "e\u0301 \u0301x a\u00a0b\u2003c\x1cd\x85e", "<|endoftext|> x",
