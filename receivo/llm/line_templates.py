@@ -76,12 +76,13 @@ def _instances(lines: DataFrame, wordings: DataFrame) -> DataFrame:
             .select("leaf", "wording"))
 
 
-def drop_recurring_lines(docs: DataFrame, least_own: float = 0.0) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_own: float = 0.0, whole: str | None = None) -> DataFrame:
     """Cut lines whose template occurs in MIN_DOCUMENTS documents or more, long lines from two on.
 
     The document with the smallest doc_id keeps its lines of the template, so nothing is lost
     from the corpus altogether, and a whole copy of every copied document stays.  A document that
-    would keep less than `least_own` of its characters stays whole.
+    would keep less than `least_own` of its characters stays whole.  With `whole`, a new column of
+    that name holds every text as it was.
 
     Returns every column of `docs` with the new text, and n_lines and n_dropped, which replace
     columns of these names.  Lines end at line feeds.  Lines under MIN_WORDS words always stay;
@@ -104,10 +105,10 @@ def drop_recurring_lines(docs: DataFrame, least_own: float = 0.0) -> DataFrame:
                  .filter(F.col("documents") >= _least_documents("template")))
     dropped = (placed.join(recurring, "template").filter(F.col("row") != F.col("first"))
                .groupBy("row").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
-    return _without(source.join(dropped, "row", "left"), columns, least_own)
+    return _without(source.join(dropped, "row", "left"), columns, least_own, whole)
 
 
-def _without(docs: DataFrame, columns: list[str], least_own: float) -> DataFrame:
+def _without(docs: DataFrame, columns: list[str], least_own: float, whole: str | None) -> DataFrame:
     """The documents without the lines listed in `dropped`, whose positions ascend."""
     lines = F.split("text", "\n")
     # Kept stretches lie between dropped lines; each is cut out once, however long the text is.
@@ -121,4 +122,5 @@ def _without(docs: DataFrame, columns: list[str], least_own: float) -> DataFrame
     text = F.coalesce("cut", "text")
     return docs.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in columns],
                        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+                       *([F.col("text").alias(whole)] if whole else []))

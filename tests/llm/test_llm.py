@@ -157,6 +157,18 @@ def test_near_copies_stay_whole_for_later_stages(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 3}
 
 
+def test_recurring_lines_go_even_where_they_are_most_of_a_text(spark):
+    common = "\n".join(prose(140 + i, 20) for i in range(3))
+    copied = "\n".join(prose(150 + i, 20) for i in range(10))
+    texts = [common + "\n" + prose(160 + i, 20) for i in range(4)] + [copied, copied + "\n" + prose(170, 4)]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.drop_recurring_lines(spark, docs, "")
+    kept = {r.doc_id: r for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()}
+    assert {i: r.text for i, r in kept.items()} == {
+        0: texts[0], **{i: prose(160 + i, 20) for i in (1, 2, 3)}, 4: copied}
+    assert all(r.asDict().keys() == {"doc_id", "text", "n_chars"} and r.n_chars == len(r.text) for r in kept.values())
+
+
 def test_long_lines_recur_from_two_documents_on(spark):
     long_, short = prose(50, 51), prose(51, 50)
     pages = [(i, f"{prose(60 + i, 12)}\n{long_}\n{short}") for i in range(2)]
