@@ -68,7 +68,7 @@ class Version:
         """Replace the parts that ``rows`` belong to; they must hold all rows of each."""
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         rows.select(*table.schema.fieldNames(), F.expr(table.part).cast("string").alias("_part")) \
-            .repartition("_part").write.partitionBy("_part").parquet(folder)
+            .hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
         written = self.spark.read.schema("_part string").option("basePath", folder).parquet(folder)
         self.lines += [(table.name, r[0], f"{folder}/_part={r[0]}") for r in written.distinct().collect()]
 
