@@ -2,10 +2,11 @@
 
 A plain streaming sum would count a charge twice once its status changes.
 Instead the totals are kept by differences: a micro-batch takes out what its
-charges added before and adds what they add now.  Their last known status is
-kept by ranges of ids, so a batch reads and rewrites only the ranges its
-charges are in, never all payments.  Totals and statuses are committed
-together, so a batch that is repeated after a restart finds no difference.
+charges added before and adds what they add now.  Charges are kept by ranges
+of ids, and beside them the last change of each charge that had one.  A batch
+reads only the ranges its charges are in and writes only changes, never the
+charges themselves.  Totals and changes are committed together, so a batch
+that is repeated after a restart finds no difference.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from receivo.streaming.versions import START, PartedTable, Version, is_started
 REFRESH = "60 seconds"
 IDS_PER_PART = 1_000_000
 CHARGES = StructType([schemas.PAYMENTS[name] for name in ("id", "amount", "due_date", "status")])
+CHANGES = StructType().add("id", "long").add("seq", "long").add("status", "string")
 SUMMARY = ("total_payments long, total_to_receive decimal(28,2), total_received decimal(28,2), "
            "total_overdue decimal(28,2), total_pending decimal(28,2), count_paid long, count_overdue long, "
            "count_pending long")
@@ -51,6 +53,11 @@ def charges_by_id(spark: SparkSession, out_root: str, ids_per_part: int = IDS_PE
     return PartedTable(spark, out_root, "charges", CHARGES, f"id div {ids_per_part}")
 
 
+def changes_by_id(charges: PartedTable) -> PartedTable:
+    """The last change of every charge that had one, in the same ranges as the charges."""
+    return PartedTable(charges.spark, charges.root, "changes", CHANGES, charges.part)
+
+
 def totals(spark: SparkSession, out_root: str) -> PartedTable:
     return PartedTable(spark, out_root, "summary", StructType.fromDDL(SUMMARY), "'all'")
 
@@ -62,12 +69,20 @@ def _added(summaries: DataFrame) -> DataFrame:
 
 
 def summary_batch(charges: PartedTable, updated: DataFrame, batch_id: int, as_of: dt.date) -> None:
-    """Apply the last valid status change of each updated charge to the totals."""
-    spark, root = charges.spark, charges.root
-    updated = updated.persist()
+    """Apply one status change for each updated charge (id, new_status) to the totals.
+
+    With a column seq, changes that are older than the last one of their charge don't count.
+    """
+    spark, root, changes = charges.spark, charges.root, changes_by_id(charges)
+    seq = F.col("seq") if "seq" in updated.columns else F.lit(None).cast("long")
+    updated = updated.select("id", "new_status", seq.alias("new_seq")).persist()
     parts = {r[0] for r in updated.select(F.expr(charges.part).cast("string")).distinct().collect()}
-    rows = charges.read(parts).join(updated.select("id", "new_status"), "id", "left")
-    changed = rows.where("new_status is not null")
+    known = changes.read(parts)
+    # The stored updates come first: Spark knows their size, so it need not shuffle the charges to them.
+    changed = (charges.read(parts).join(updated, "id")
+               .join(known.withColumnRenamed("status", "last_status"), "id", "left")
+               .where("new_seq is null or seq is null or new_seq > seq")
+               .withColumn("status", F.coalesce("last_status", "status")).persist())
     if not changed.isEmpty():
         before = portfolio_summary(changed, as_of)
         after = portfolio_summary(changed.withColumn("status", F.col("new_status")), as_of)
@@ -75,8 +90,10 @@ def summary_batch(charges: PartedTable, updated: DataFrame, batch_id: int, as_of
         kept = totals(spark, root)
         version = Version(spark, root, batch_id)
         version.write(kept, _added(kept.read().unionByName(taken_out).unionByName(after)))
-        version.write(charges, rows.withColumn("status", F.coalesce("new_status", "status")))
+        new = changed.select("id", F.coalesce("new_seq", "seq").alias("seq"), F.col("new_status").alias("status")).distinct()
+        version.write(changes, known.join(new, "id", "left_anti").unionByName(new))
         version.commit()
+    changed.unpersist()
     updated.unpersist()
 
 
@@ -97,9 +114,10 @@ def start_live_summary_stream(spark: SparkSession, requests_dir: str, payments:
     reader = spark.readStream.schema(schemas.API_REQUESTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    writer = (last_valid_changes(reader.parquet(requests_dir)).writeStream
-              .outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda updated, batch_id: summary_batch(charges, updated, batch_id, as_of)))
+    # The last change of each charge is kept with the totals, so the stream needs no state of its own.
+    writer = (reader.parquet(requests_dir).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda requests, batch_id: summary_batch(
+                  charges, last_valid_changes(requests), batch_id, as_of)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=REFRESH))
     return writer.start()

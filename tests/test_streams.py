@@ -95,3 +95,19 @@ def test_totals_by_differences_equal_a_full_scan(spark, tmp_path):
     repeated = spark.createDataFrame([(5, "paid")], "id long, new_status string")
     portfolio.summary_batch(charges, repeated, 3, as_of)
     assert portfolio.current_summary(spark, root).collect() == expected.collect()
+
+
+def test_status_changes_leave_the_stored_charges_alone_and_older_ones_do_not_count(spark, tmp_path):
+    payments, as_of, root = small_ledger(spark).payments, TS(2024, 3, 15).date(), str(tmp_path / "out")
+    folders = []
+    # Made-up change requests; the second one arrives late.
+    for seq, status in ((5, "paid"), (4, "cancelled"), (6, "overdue")):
+        frame(spark, "api_requests", [(seq, "PATCH /payments/:id/status", 2, f'{{"status": "{status}"}}', TS(2024, 3, 15))]) \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        portfolio.start_live_summary_stream(spark, f"{tmp_path}/in", payments, root, f"{tmp_path}/checkpoint", as_of,
+                                            available_now=True, ids_per_part=2).awaitTermination()
+        folders.append(portfolio.charges_by_id(spark, root, 2).folders())
+        last = "paid" if seq < 6 else status
+        expected = portfolio_summary(payments.withColumn("status", F.when(F.col("id") == 2, last).otherwise(F.col("status"))), as_of)
+        assert portfolio.current_summary(spark, root).collect() == expected.collect()
+    assert folders[0] == folders[1] == folders[2]
