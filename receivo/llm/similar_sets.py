@@ -29,7 +29,8 @@ from receivo.session import stored
 
 LINK_PERCENT = 80
 FANOUT = 8
-TABLE_BITS = 25                  # at most 2 ** 25 cells of one byte
+TABLE_BITS = 24                  # at most 2 ** 24 cells of one byte
+MARKS_PER_CELL = 4               # as a power of two: 16 marks of one bit beside each cell
 CELLS_PER_SHINGLE = 4
 SEGMENT_SHINGLES = 2_000_000
 FLUSH_ENTRIES = 4_000_000
@@ -40,17 +41,21 @@ NOT_COUNTED = 255
 class Rarity:
     """In how many texts shingles occur, as powers of two: one cell for all that begin with the same bits.
 
-    A cell holds the level of its most frequent shingle, 0 if all of them occur once.  Only
-    shingles that begin with a 0 bit are counted, which is enough to put rare ones first.
+    A cell holds the level of its most frequent shingle.  Finer marks of one bit say where any
+    shingle occurs more than once, so those of a single text are still known, at level 0, when every
+    cell is in use.  Only shingles that begin with a 0 bit are counted, which is enough to put rare ones first.
     """
 
     cells: np.ndarray
+    marks: np.ndarray
     bits: int
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         counted = hashes >> np.uint64(63) == 0
         at = (hashes << np.uint64(1)) >> np.uint64(64 - self.bits)
-        return np.where(counted, self.cells[at], np.uint8(NOT_COUNTED))
+        mark = (hashes << np.uint64(1)) >> np.uint64(64 - self.bits - MARKS_PER_CELL)
+        repeated = (self.marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
+        return np.where(counted, self.cells[at] * repeated, np.uint8(NOT_COUNTED))
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +106,18 @@ def count_shingles(texts: DataFrame, shingles: int) -> Rarity:
         level = np.frexp(np.add.reduceat(counts, first) - 1.0)[1].astype(np.uint8)
         cells = np.zeros(1 << (bits - segment_bits), np.uint8)
         np.maximum.at(cells, keys[first] >> np.uint32(32 - bits + segment_bits), level)
-        return pd.DataFrame({"segment": group["segment"][:1], "cells": [cells.tobytes()]})
+        marks = np.zeros(len(cells) << MARKS_PER_CELL, bool)
+        marks[keys[first][level > 0] >> np.uint32(32 - bits - MARKS_PER_CELL + segment_bits)] = True
+        return pd.DataFrame({"segment": group["segment"][:1], "cells": [cells.tobytes()],
+                             "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
     blocks = texts.select("text").mapInArrow(count, "segment long, shingles binary, counts binary")
-    cells = np.zeros(1 << bits, np.uint8)
-    size = 1 << (bits - segment_bits)
-    for row in blocks.groupBy("segment").applyInPandas(levels, "segment long, cells binary").toLocalIterator():
-        cells[row.segment * size:(row.segment + 1) * size] = np.frombuffer(row.cells, np.uint8)
-    return Rarity(cells, bits)
+    cells, marks = np.zeros(1 << bits, np.uint8), np.zeros(1 << (bits + MARKS_PER_CELL - 3), np.uint8)
+    for row in blocks.groupBy("segment").applyInPandas(
+            levels, "segment long, cells binary, marks binary").toLocalIterator():
+        for table, part in (cells, row.cells), (marks, row.marks):
+            table[row.segment * len(part):(row.segment + 1) * len(part)] = np.frombuffer(part, np.uint8)
+    return Rarity(cells, marks, bits)
 
 
 def _candidates(texts: DataFrame, rarity: Rarity) -> DataFrame:

@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from receivo.llm import families, similar_sets
@@ -59,3 +60,15 @@ def test_join(spark, size, monkeypatch):
     assert len(found) == len(rows) and len(links) > 50
     assert {(r.doc_id, r.n_shingles, r["first"].doc_id) for r in found} == {(i, len(s), root[i]) for i, s in sets.items()}
     assert similar_sets.join_similar(docs.limit(0)).count() == 0
+
+
+def test_shingles_of_one_text_are_known_when_every_cell_is_in_use(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "TABLE_BITS", 16)
+    copied, own = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("c", 200_000), ("o", 10_000)))
+    texts = spark.createDataFrame([(copied,), (copied,), (own,)], "text string")
+    rarity = similar_sets.count_shingles(texts, 410_000)
+    hashes = families.shingle_sets(pa.array([own]))[0]
+    counted = hashes[hashes < 2**63]
+    assert (rarity.levels(counted) == 0).mean() > 0.8
+    repeated = families.shingle_sets(pa.array([copied]))[0]
+    assert (rarity.levels(repeated) > 0).all()
