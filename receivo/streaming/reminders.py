@@ -22,6 +22,11 @@ from receivo import schemas
 # dedup state keeps it from ever appearing twice.)
 WATERMARK = "2 days 23 hours"
 
+# Every micro-batch opens and commits each partition of the state, however few
+# candidates it gets, which costs more than the dedup itself.  The state holds
+# three days of keys, so it needs far fewer partitions than a batch job's shuffles.
+STATE_PARTITIONS = 24
+
 
 def reminder_dedup(candidates: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """(payment_id, type, sent_at) events to one row per (payment_id, type, day)."""
@@ -34,9 +39,13 @@ def reminder_dedup(candidates: DataFrame, delay: str = WATERMARK) -> DataFrame:
 
 def start_reminder_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                 checkpoint: str, available_now: bool = False,
-                                files_per_trigger: int | None = None) -> StreamingQuery:
+                                files_per_trigger: int | None = None,
+                                state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Dedup message-log shaped Parquet files arriving in ``source_dir`` into
-    Parquet files in ``out_dir`` (exactly once through the file sink's log)."""
+    Parquet files in ``out_dir`` (exactly once through the file sink's log).
+
+    ``state_partitions`` is fixed by a stream's first start; later ones keep
+    the number in its checkpoint."""
     reader = spark.readStream.schema(schemas.MESSAGE_LOGS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -44,4 +53,10 @@ def start_reminder_dedup_stream(spark: SparkSession, source_dir: str, out_dir: s
               .outputMode("append").format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # The stream copies the session's settings when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

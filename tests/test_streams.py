@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from receivo.operators.reports import portfolio_summary
 from receivo.streaming import portfolio, settlement, versions
-from receivo.streaming.reminders import start_reminder_dedup_stream
+from receivo.streaming.reminders import STATE_PARTITIONS, start_reminder_dedup_stream
 from tests.helpers import frame, small_ledger
 
 TS = dt.datetime
@@ -51,6 +51,21 @@ def test_one_reminder_per_charge_type_and_day(spark):
                    (5, "overdue", dt.date(2024, 3, 9))]
 
 
+def test_dedup_state_does_not_grow_with_shuffle_partitions(spark, tmp_path):
+    source, before = str(tmp_path / "source"), spark.conf.get("spark.sql.shuffle.partitions")
+    frame(spark, "message_logs", [(1, 1, "overdue", "sent", None, TS(2024, 3, 10, 10))]).write.parquet(source)
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = start_reminder_dedup_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+                                            available_now=True)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]} == {STATE_PARTITIONS}
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
 def _settle(spark, table, batch_id, *receipts):
     updated = spark.createDataFrame(receipts, "payment_id long, _settled_at timestamp_ntz")
     settlement.settle_batch(table, updated, batch_id)
