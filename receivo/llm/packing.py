@@ -8,6 +8,10 @@ packed best-fit.  Documents then take their places by their number among pieces
 
 from __future__ import annotations
 
+import json
+import re
+import string
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from receivo.llm.hashing import text_chunks
 from receivo.session import stored
@@ -28,9 +33,24 @@ END_ID = 1
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 20_000
 SEPARATOR = b"\x01"
+# Cuts between letters and punctuation, whatever stands around them.
+LETTERS_OR_MARKS = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+MARKS = string.punctuation.encode()
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
 PIECES_PER_BUCKET = 20_000
 
 
+def _cuts_at_marks(vocabulary: str) -> bool:
+    """Whether a tokenizer ignores case and takes letters and the punctuation after them one by one."""
+    parts = json.loads(vocabulary)
+    steps = (parts.get("normalizer") or {}).get("normalizers", [])
+    cuts = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return ([step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+            and steps[1]["pattern"] == {"Regex": "\\s+"} and [cut["type"] for cut in cuts] == ["Split", "ByteLevel"]
+            and cuts[0]["pattern"] == {"Regex": LETTERS_OR_MARKS} and cuts[0]["behavior"] == "Removed"
+            and cuts[0]["invert"] and not cuts[1]["add_prefix_space"] and not cuts[1]["use_regex"])
+
+
 class CachedTokenizer:
     """Token ids of whole texts, with the ids of words met before taken from a cache.
 
@@ -41,6 +61,10 @@ class CachedTokenizer:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.cuts_at_marks = _cuts_at_marks(vocabulary)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xC0, 0x180)}
         self.known: dict[bytes, bytes] = {}
         self.separator, = self._encoded(SEPARATOR)
 
@@ -48,12 +72,40 @@ class CachedTokenizer:
         found, = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found.ids, dtype="<u4")
 
+    def _learn_letters(self, new: list[bytes]) -> list[bytes]:
+        """Learn the words of Latin letters, with or without punctuation after them; return the others.
+
+        The letters go straight to the model, once for all ways to write and end a word.
+        """
+        known, others = self.known, []
+        for word in new:
+            letters = word.rstrip(MARKS)
+            text = letters.decode()
+            if not LATIN.fullmatch(text):
+                others.append(word)
+                continue
+            text = text.lower()
+            lower = text.encode()
+            ids = known.get(lower)
+            if ids is None:
+                found = [token.id for token in self.model.tokenize(text if text.isascii() else text.translate(self.letters))]
+                ids = known[lower] = struct.pack(f"<{len(found)}I", *found)
+            if len(letters) < len(word):
+                marks = word[len(letters):]
+                if marks not in known:
+                    known[marks] = self._encoded(marks).tobytes()
+                ids += known[marks]
+            known[word] = ids
+        return others
+
     def _learn(self, new: list[bytes]) -> None:
         """Encode many words as one text, which costs half as much as one by one.
 
         A control character, a token of its own, stands after each word; words that hold it
         themselves are encoded alone.
         """
+        if self.cuts_at_marks:
+            new = self._learn_letters(new)
         for word in [w for w in new if SEPARATOR in w]:
             self.known[word] = self._encoded(word).tobytes()
         plain = [w for w in new if SEPARATOR not in w]

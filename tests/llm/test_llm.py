@@ -388,3 +388,19 @@ def test_cached_ids_equal_those_of_whole_texts():
     for _ in range(2):
         found = [np.frombuffer(ids, "<u4").tolist() for ids in cached.ids(texts)]
         assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_letters_are_encoded_once_however_a_word_is_written(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        cached = packing.CachedTokenizer(file.read())
+    whole, full, encoded = Tokenizer.from_file(path), cached._encoded, []
+    monkeypatch.setattr(cached, "_encoded", lambda text: encoded.append(text) or full(text))
+    latin = [chr(n) for n in range(0xC0, 0x180)]
+    texts = ["Straße, STRASSE! straße... (sic) l'été D'accord,' it's' 'll x'S", *latin,
+             *[f"Ab{a}{b}c?!" for a, b in zip(latin, latin[7:])]]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in cached.ids(texts)]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded.clear()
+    list(cached.ids(["Rivière rivière, RIVIÈRE. River river; RIVER!"]))
+    assert not any(character.isalpha() for text in encoded for character in text.decode())
