@@ -68,6 +68,13 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def distinct_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
 def _counted(take: Callable[[Words], np.ndarray], batches: Iterator[pa.RecordBatch],
              ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct hashes and counts of a task's texts, merged as far as memory allows."""
@@ -76,15 +83,15 @@ def _counted(take: Callable[[Words], np.ndarray], batches: Iterator[pa.RecordBat
         waiting.append(take(_tokens(batch["text"])))
         size += len(waiting[-1])
         if size > FLUSH_ENTRIES:
-            new = np.concatenate(waiting)
-            keys, counts = merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            new, times = distinct_counts(np.concatenate(waiting))
+            keys, counts = merged(np.concatenate([keys, new]), np.concatenate([counts, times]))
             waiting, size = [], 0
             if len(keys) > FLUSH_ENTRIES:
                 yield keys, counts
                 keys, counts = keys[:0], counts[:0]
     if waiting or len(keys):
-        new = np.concatenate([keys[:0], *waiting])
-        yield merged(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+        new, times = distinct_counts(np.concatenate([keys[:0], *waiting]))
+        yield merged(np.concatenate([keys, new]), np.concatenate([counts, times]))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -206,10 +213,9 @@ def build_filter(docs: DataFrame, segments: int) -> tuple[CountFilter, DataFrame
 
 def _looked_up(filter_: CountFilter, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all tokens, then of all pairs, and their levels in the filter."""
-    distinct, inverse = np.unique(tokens.hash, return_inverse=True)
-    pairs = _pairs(tokens)
-    return (np.concatenate([tokens.hash, pairs]),
-            np.concatenate([filter_.levels(distinct)[inverse], filter_.levels(pairs)]))
+    keys = np.concatenate([tokens.hash, _pairs(tokens)])
+    distinct, inverse = np.unique(keys, return_inverse=True)      # frequent ones take the most probes
+    return keys, filter_.levels(distinct)[inverse]
 
 
 def _distinct(tokens: Words, wanted: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -246,7 +252,7 @@ def _with_asked(docs: DataFrame, shared: Broadcast) -> DataFrame:
         filter_, first = shared.value[2], TaskContext.get().partitionId() << 33
         for chunk, batch in enumerate(text_chunks(batches), first):
             keys, levels = _looked_up(filter_, _tokens(batch["text"]))
-            keys = np.unique(keys[levels == 0])
+            keys, _ = distinct_counts(keys[levels == 0])
             filled, cuts = _by_segment(keys, len(filter_.starts) - 1)
             short = keys.astype("<u4")
             asked = [{"segment": s, "keys": short[a:b].tobytes()} for s, a, b in zip(filled.tolist(), cuts, cuts[1:])]

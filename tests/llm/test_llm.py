@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -404,3 +405,13 @@ def test_letters_are_encoded_once_however_a_word_is_written(monkeypatch):
     encoded.clear()
     list(cached.ids(["Rivière rivière, RIVIÈRE. River river; RIVER!"]))
     assert not any(character.isalpha() for text in encoded for character in text.decode())
+
+
+def test_each_distinct_key_is_looked_up_once(monkeypatch):
+    filter_, asked = language_model.CountFilter(np.full(16, 255, np.uint8), np.array([0, 128]), 2), []
+    full = language_model.CountFilter.levels
+    monkeypatch.setattr(language_model.CountFilter, "levels", lambda self, keys: asked.append(keys) or full(self, keys))
+    tokens = language_model._tokens(pa.array(["a b a b a b", "a b", None]))
+    keys, levels = language_model._looked_up(filter_, tokens)
+    assert len(keys) == len(levels) == 2 * len(tokens.hash)
+    assert sum(map(len, asked)) == len(set(keys.tolist()))
