@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receivo.llm.families import distinct_sets, group_documents, identified, set_ids, shingle_sets
@@ -132,7 +132,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     and text, one stays.  All columns are kept.
     """
     groups = find_near_duplicates(docs)
-    kept = groups.filter(F.col("first").eqNullSafe(F.struct("doc_id", "text_id"))).select(
-        F.col("doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_text"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    key = ["_unnamed", "_id", "_text_id"]
+
+    def keyed(rows: DataFrame, text_id: Column) -> DataFrame:
+        return rows.withColumns({"_unnamed": F.col("doc_id").isNull(), "_text_id": text_id,
+                                 "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))})
+
+    kept = keyed(groups.filter(F.col("first").eqNullSafe(F.struct("doc_id", "text_id"))), F.col("text_id"))
+    # Repeated rows lie together after the join, so the texts are shuffled only once.
+    chosen = keyed(docs, F.xxhash64("text")).join(kept.select(*key).distinct(), key, "left_semi")
+    return chosen.dropDuplicates([*key, "doc_id", "text"]).select(*docs.columns)

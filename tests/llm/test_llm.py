@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -415,3 +416,20 @@ def test_each_distinct_key_is_looked_up_once(monkeypatch):
     keys, levels = language_model._looked_up(filter_, tokens)
     assert len(keys) == len(levels) == 2 * len(tokens.hash)
     assert sum(map(len, asked)) == len(set(keys.tolist()))
+
+
+def test_texts_are_shuffled_once_to_drop_near_copies(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x"), (1, "a b c d e f", "y"), (2, "a b c d e f", "z"),
+                                  (None, "g h i j k l", "x"), (None, "g h i j k l", "y"), (3, None, "x")],
+                                 "doc_id long, text string, note string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.keep_one_of_each(docs)
+        plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+        ids = Counter(r.doc_id for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("note#" in columns for columns in shuffles) == 1
+    assert ids == {1: 1, None: 1, 3: 1}
